@@ -184,4 +184,6 @@ def features_monthly_refresh(spark: SparkSession, data_dir: str, month: str = "2
     path = table_path or output_path(spark, data_dir, "features_by_month")
     replace_partitions(rows, path, ["feature_month"])
     month_rows = spark.read.parquet(path).filter(F.col("feature_month") == start)
-    return month_rows.select("feature_month", *FULL_COLUMNS)
+    return month_rows.select("feature_month", "duration_h", "distance_mi", "pu_location_id",
+                             "do_location_id", "fare_amount", "pickup_day",
+                             "pickup_minutes_after_midnight")

@@ -76,10 +76,7 @@ def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFram
     checkpoint_dir(spark)
     snap = feat.write_enriched(spark, data_dir)
     shuffled = seeded_permutation(snap, "trip_id", seed)
-    return shuffled.select("position", "pickup_ts", "dropoff_ts", "pu_location_id", "duration_h",
-                           *[c for c in feat.ENRICHED_COLUMNS
-                             if c not in ("pickup_ts", "dropoff_ts", "pu_location_id",
-                                          "duration_h")])
+    return shuffled.select("position", "pickup_ts", "dropoff_ts", "pu_location_id", "duration_h")
 
 
 def raw_trip_count(spark: SparkSession, data_dir: str) -> int:

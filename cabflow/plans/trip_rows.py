@@ -104,8 +104,8 @@ def join_weather_job(spark: SparkSession, data_dir: str, city: str = TRIP_CITY)
                       "visibility", "precipitation", "wind_speed_10m")
 
 
-def dense_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with ``trip_id`` 0..n-1 (stored names kept)."""
+def numbered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, all stored columns, with ``trip_id`` 0..n-1."""
     path = sources.table_path(data_dir, "taxi_trips")
     from cabflow.operators.ids import with_dense_ids
     from cabflow.schemas import TRIP_SCHEMA
@@ -114,11 +114,18 @@ def dense_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("trip_id", *[f.name for f in TRIP_SCHEMA.fields])
 
 
+def dense_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows numbered densely from 0 (ids stable across reruns)."""
+    return numbered_trips(spark, data_dir).select(
+        "trip_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
+        "DOLocationID", "fare_amount")
+
+
 def trip_at_position(spark: SparkSession, data_dir: str, position: int = 0) -> DataFrame:
     """The raw trip numbered ``position`` by ``dense_trip_ids``."""
-    return row_at(dense_trip_ids(spark, data_dir), "trip_id", position)
+    return row_at(numbered_trips(spark, data_dir), "trip_id", position)
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first n raw trips in stored order."""
-    return dense_trip_ids(spark, data_dir).orderBy("trip_id").limit(n)
+    return numbered_trips(spark, data_dir).orderBy("trip_id").limit(n)
