@@ -12,14 +12,14 @@ from cabflow.operators.approx import approx_distinct, approx_quantiles, heavy_hi
 from cabflow.operators.enrich import join_zones
 from cabflow.plans.common import boroughs, trip_weather
 
-PICKUP, DROPOFF = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+PICKUP_COL, DROPOFF_COL = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
 def validity_predicates() -> dict:
     """The profile's validity checks on raw trips, by name."""
     return {
         "negative_fare": F.col("fare_amount") < 0,
-        "negative_duration": DROPOFF < PICKUP,
+        "negative_duration": F.col(DROPOFF_COL) < F.col(PICKUP_COL),
         "missing_extra": F.col("extra").isNull() | F.isnan(F.col("extra")),
         "negative_extra": F.col("extra") < 0,
     }
@@ -41,7 +41,7 @@ def trip_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ungrouped profile metrics as (metric, subject, value) rows from a
     single aggregate over the raw table."""
     raw = sources.raw_trips(spark, data_dir)
-    seconds = micros_between(PICKUP, DROPOFF) / F.lit(1e6)
+    seconds = micros_between(F.col(PICKUP_COL), F.col(DROPOFF_COL)) / F.lit(1e6)
     metrics: list[tuple[str, str, F.Column]] = [
         ("row_count", "*", F.count(F.lit(1))),
         ("column_count", "*", F.lit(len(raw.columns))),
@@ -85,8 +85,8 @@ def top_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    us = micros_between(PICKUP, DROPOFF)
-    raw = sources.raw_trips(spark, data_dir).filter(PICKUP.isNotNull() & DROPOFF.isNotNull())
+    us = micros_between(F.col(PICKUP_COL), F.col(DROPOFF_COL))
+    raw = sources.raw_trips(spark, data_dir).filter(F.col(PICKUP_COL).isNotNull() & F.col(DROPOFF_COL).isNotNull())
     return raw.agg(F.count(F.lit(1)).alias("n"), F.avg(us).alias("mean_us"),
                    F.stddev_samp(us).alias("std_us"))
 
@@ -104,7 +104,7 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary(raw: DataFrame) -> DataFrame:
     """Per pickup date: trips, summed total amount, refunds, zero-distance trips."""
-    return raw.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
+    return raw.groupBy(F.to_date(F.col(PICKUP_COL)).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("total_amount_sum"),
         F.count_if(F.col("fare_amount") < 0).alias("refunds"),
@@ -126,7 +126,7 @@ def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     the aggregated rows meet the broadcast weather table.
     """
     raw = sources.raw_trips(spark, data_dir)
-    hourly = (raw.withColumn("pickup_hour_ts", round_to_hour(PICKUP))
+    hourly = (raw.withColumn("pickup_hour_ts", round_to_hour(F.col(PICKUP_COL)))
                  .groupBy(F.col("PULocationID").alias("pu_location_id"), "pickup_hour_ts")
                  .agg(F.count(F.lit(1)).alias("pickups"),
                       F.avg(sources.tables.nan_to_null(F.col("trip_distance")))
@@ -153,8 +153,8 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str,
                               qs=(0.5, 0.9, 0.99)) -> DataFrame:
-    raw = sources.raw_trips(spark, data_dir).filter(PICKUP.isNotNull() & DROPOFF.isNotNull())
-    hours = raw.select(duration_hours(PICKUP, DROPOFF).alias("duration_h"))
+    raw = sources.raw_trips(spark, data_dir).filter(F.col(PICKUP_COL).isNotNull() & F.col(DROPOFF_COL).isNotNull())
+    hours = raw.select(duration_hours(F.col(PICKUP_COL), F.col(DROPOFF_COL)).alias("duration_h"))
     values = approx_quantiles(hours, "duration_h", list(qs))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return values.select(F.inline(F.arrays_zip(qarr.alias("q"), F.col("_values").alias("value_h"))))

@@ -14,21 +14,21 @@ from cabflow.operators.enrich import join_weather, join_zones
 from cabflow.operators.ids import row_at
 from cabflow.plans.common import TRIP_CITY, trip_weather, zone_dim
 
-PICKUP, DROPOFF = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+PICKUP_COL, DROPOFF_COL = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
-    return raw.select(PICKUP.alias("pickup_ts"), DROPOFF.alias("dropoff_ts"),
-                      micros_between(PICKUP, DROPOFF).alias("duration_us"),
-                      duration_hours(PICKUP, DROPOFF).alias("duration_h"))
+    return raw.select(F.col(PICKUP_COL).alias("pickup_ts"), F.col(DROPOFF_COL).alias("dropoff_ts"),
+                      micros_between(F.col(PICKUP_COL), F.col(DROPOFF_COL)).alias("duration_us"),
+                      duration_hours(F.col(PICKUP_COL), F.col(DROPOFF_COL)).alias("duration_h"))
 
 
 def _speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
     dist = sources.tables.nan_to_null(F.col("trip_distance"))
-    hours = duration_hours(PICKUP, DROPOFF)
-    return raw.select(PICKUP.alias("pickup_ts"), dist.alias("distance_mi"),
+    hours = duration_hours(F.col(PICKUP_COL), F.col(DROPOFF_COL))
+    return raw.select(F.col(PICKUP_COL).alias("pickup_ts"), dist.alias("distance_mi"),
                       hours.alias("duration_h"),
                       round_half_even(F.try_divide(dist, hours), 2).alias("_rounded"),
                       average_speed(dist, hours).alias("speed_mph"))
@@ -52,18 +52,18 @@ def missing_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_hour_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
-    return raw.select(PICKUP.alias("pickup_ts"), round_to_hour(PICKUP).alias("pickup_hour_ts"))
+    return raw.select(F.col(PICKUP_COL).alias("pickup_ts"), round_to_hour(F.col(PICKUP_COL)).alias("pickup_hour_ts"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
-    cols = {**calendar_parts(PICKUP, "pickup_"), **calendar_parts(DROPOFF, "dropoff_")}
-    return raw.select(PICKUP.alias("pickup_ts"), *[c.alias(n) for n, c in cols.items()])
+    cols = {**calendar_parts(F.col(PICKUP_COL), "pickup_"), **calendar_parts(F.col(DROPOFF_COL), "dropoff_")}
+    return raw.select(F.col(PICKUP_COL).alias("pickup_ts"), *[c.alias(n) for n, c in cols.items()])
 
 
 def drop_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
-    kept = drop_where(raw, F.col("fare_amount") < 0, DROPOFF < PICKUP,
+    kept = drop_where(raw, F.col("fare_amount") < 0, F.col(DROPOFF_COL) < F.col(PICKUP_COL),
                       F.col("congestion_surcharge") < 0)
     return kept.select("tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount",
                        "congestion_surcharge", "PULocationID")
@@ -71,7 +71,7 @@ def drop_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_filter_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir).withColumn("duration_h",
-                                                       duration_hours(PICKUP, DROPOFF))
+                                                       duration_hours(F.col(PICKUP_COL), F.col(DROPOFF_COL)))
     kept = sigma_filter(raw.filter(F.col("duration_h").isNotNull()), "duration_h", 3.0)
     return kept.select("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                        "duration_h")
@@ -80,14 +80,14 @@ def sigma_filter_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_inversion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
     kept = hour_order_filter(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    return kept.select(PICKUP.alias("pickup_ts"), DROPOFF.alias("dropoff_ts"),
-                       round_to_hour(PICKUP).alias("pickup_hour_ts"),
-                       round_to_hour(DROPOFF).alias("dropoff_hour_ts"))
+    return kept.select(F.col(PICKUP_COL).alias("pickup_ts"), F.col(DROPOFF_COL).alias("dropoff_ts"),
+                       round_to_hour(F.col(PICKUP_COL)).alias("pickup_hour_ts"),
+                       round_to_hour(F.col(DROPOFF_COL)).alias("dropoff_hour_ts"))
 
 
 def join_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir).select(
-        PICKUP.alias("pickup_ts"), F.col("PULocationID").alias("pu_location_id"),
+        F.col(PICKUP_COL).alias("pickup_ts"), F.col("PULocationID").alias("pu_location_id"),
         F.col("DOLocationID").alias("do_location_id"))
     from cabflow.plans.common import MAX_BROADCAST_ROWS
     from cabflow.session import broadcast_checked
@@ -98,7 +98,7 @@ def join_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_weather_job(spark: SparkSession, data_dir: str, city: str = TRIP_CITY) -> DataFrame:
-    raw = sources.raw_trips(spark, data_dir).select(PICKUP.alias("pickup_ts"))
+    raw = sources.raw_trips(spark, data_dir).select(F.col(PICKUP_COL).alias("pickup_ts"))
     out = join_weather(raw, trip_weather(spark, data_dir, city), "pickup_ts")
     return out.select("pickup_ts", "weather_ts", "temperature", "snowfall", "showers", "rain",
                       "visibility", "precipitation", "wind_speed_10m")
