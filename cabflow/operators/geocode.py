@@ -111,10 +111,15 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
     which makes it exact; the rest go to a coarser grid, and whatever is
     still open is compared with every node of its region.
     """
+    from cabflow.session import checkpoint_dir
+    checkpoint_dir(points.sparkSession)
+    # Both inputs are small next to the trip tables (request ends, graph
+    # nodes); they are materialised once so every search level reads them
+    # instead of recomputing geocoding and edge extraction.
     remaining = points.select(*keys, "region", F.col("lat").alias("p_lat"),
-                              F.col("lon").alias("p_lon"))
+                              F.col("lon").alias("p_lon")).checkpoint(eager=True)
     node_pts = nodes.select("region", "node_id", F.col("lat").alias("n_lat"),
-                            F.col("lon").alias("n_lon"))
+                            F.col("lon").alias("n_lon")).checkpoint(eager=True)
     found = []
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     for size in cell_levels:
@@ -132,10 +137,12 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
         best = _closest(cands, keys)
         judged = (remaining.join(best, keys, "left")
                   .withColumn("_safe", _safe_radius_m(F.col("p_lat"), F.col("p_lon"),
-                                                      cy, cx, size)))
-        ok = F.col("node_id").isNotNull() & (F.col("distance_m") < F.col("_safe"))
-        found.append(judged.filter(ok).select(*keys, "node_id", "distance_m"))
-        remaining = judged.filter(~ok).select(*keys, "region", "p_lat", "p_lon")
+                                                      cy, cx, size))
+                  .withColumn("_ok", F.col("node_id").isNotNull()
+                              & (F.col("distance_m") < F.col("_safe")))
+                  .checkpoint(eager=True))
+        found.append(judged.filter(F.col("_ok")).select(*keys, "node_id", "distance_m"))
+        remaining = judged.filter(~F.col("_ok")).select(*keys, "region", "p_lat", "p_lon")
     rest = (remaining.join(node_pts, "region")
                      .withColumn("distance_m", haversine_m(F.col("p_lat"), F.col("p_lon"),
                                                            F.col("n_lat"), F.col("n_lon"))))

@@ -15,7 +15,8 @@ from cabflow.operators import geocode as geo
 from cabflow.operators import roads
 from cabflow.operators.paths import k_shortest_paths as search_paths
 from cabflow.plans.common import output_path
-from cabflow.sources.sinks import write_table
+from cabflow.session import checkpoint_dir
+from cabflow.sources.sinks import input_fingerprint, path_exists, write_table
 
 K_ROUTES = 3
 
@@ -82,11 +83,16 @@ def k_shortest_paths(spark: SparkSession, data_dir: str, k: int = K_ROUTES) -> D
 
 
 def _request_routes(spark: SparkSession, data_dir: str, k: int = K_ROUTES):
-    """(routes, snapped pairs) for all requests, sharing one edge table."""
-    from cabflow.session import checkpoint_dir
+    """(routes, pairs): ranked routes of every request whose both ends were
+    geocoded and snapped, and those snapped pairs.
+
+    The edge table and the snapped ends are materialised once (checkpoint),
+    so the path search, the route table and the status report all read the
+    same rows without recomputing geocoding or nearest-node search.
+    """
     checkpoint_dir(spark)
     e = edges(spark, data_dir).checkpoint(eager=True)
-    snapped = snapped_ends(spark, data_dir, e)
+    snapped = snapped_ends(spark, data_dir, e).checkpoint(eager=True)
     req = sources.route_requests(spark, data_dir).select("request_id", "region")
     o = snapped.filter(F.col("end") == "origin").select("request_id", F.col("node_id").alias("origin"))
     d = snapped.filter(F.col("end") == "destination").select(
@@ -97,17 +103,28 @@ def _request_routes(spark: SparkSession, data_dir: str, k: int = K_ROUTES):
     return routes, pairs
 
 
-def route_addresses(spark: SparkSession, data_dir: str, k: int = K_ROUTES) -> DataFrame:
-    """Write the ranked routes of every request and a report of requests
-    without a route (unresolved address or unreachable pair); return the
-    routes."""
-    routes, pairs = _request_routes(spark, data_dir, k)
-    table = write_table(routes.select(F.col("pair_id").alias("request_id"), "rank", "length_m",
-                                      "path"),
-                        output_path(spark, data_dir, "routes"))
-    write_table(_routing_status(spark, data_dir, pairs, table),
-                output_path(spark, data_dir, "routing_status"))
-    return table
+def _routes_root(spark: SparkSession, data_dir: str) -> str:
+    tables = [sources.table_path(data_dir, t) for t in ("route_requests", "place_names",
+                                                          "road_nodes", "road_ways")]
+    return output_path(spark, data_dir, f"routing/{input_fingerprint(spark, tables)}")
+
+
+def route_addresses(spark: SparkSession, data_dir: str, k: int = K_ROUTES,
+                    reuse: bool = True) -> DataFrame:
+    """Write the ranked routes of every request and a per-request status
+    report (unresolved address, unreachable pair, routed); return the routes.
+
+    Results are kept per fingerprint of the input files, so the geometry and
+    summary jobs reuse a finished search of the same inputs.
+    """
+    root = _routes_root(spark, data_dir)
+    routes_path, status_path = f"{root}/routes_k{k}", f"{root}/status_k{k}"
+    if not (reuse and path_exists(spark, status_path)):
+        routes, pairs = _request_routes(spark, data_dir, k)
+        table = write_table(routes.select(F.col("pair_id").alias("request_id"), "rank",
+                                          "length_m", "path"), routes_path)
+        write_table(_routing_status(spark, data_dir, pairs, table), status_path)
+    return spark.read.parquet(routes_path)
 
 
 def _routing_status(spark: SparkSession, data_dir: str, pairs: DataFrame,
@@ -137,7 +154,7 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: requests, unresolved, unreachable, routed, mean best length."""
     route_addresses(spark, data_dir)
-    status = spark.read.parquet(output_path(spark, data_dir, "routing_status"))
+    status = spark.read.parquet(f"{_routes_root(spark, data_dir)}/status_k{K_ROUTES}")
     return status.groupBy("region").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") == "unresolved").alias("unresolved"),
