@@ -12,13 +12,22 @@ def drop_where(df: DataFrame, *predicates: Column) -> DataFrame:
     """Drop rows where any predicate is true; a NULL predicate never drops."""
     out = df
     for p in predicates:
-        out = out.filter(~F.coalesce(p, F.lit(False)))
+        # Same as NOT coalesce(p, false), in a form the scan can push down.
+        out = out.filter(~p | p.isNull())
     return out
 
 
 def drop_negative(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop rows with a negative value in any of ``cols``; 0 and NULL stay."""
-    return drop_where(df, *[F.col(c) < 0 for c in cols])
+    """Drop rows with a negative value in any of ``cols``; 0 and NULL stay.
+
+    Written as ``c >= 0 OR c IS NULL`` so the condition is pushed into the
+    Parquet scan (NaN compares greater than every number in Spark, so it
+    stays too, as it is not negative).
+    """
+    out = df
+    for c in cols:
+        out = out.filter((F.col(c) >= 0) | F.col(c).isNull())
+    return out
 
 
 def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -235,16 +235,18 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
                       "test_score", "features", "params")
 
 
-def top_residuals(spark: SparkSession, data_dir: str, n: int = 800) -> DataFrame:
-    """The n largest signed residuals of the full model's test rows."""
+def top_residuals(spark: SparkSession, data_dir: str, n: int = 800,
+                  preset: str = "full") -> DataFrame:
+    """The n largest signed residuals of a model's test rows."""
     from cabflow.operators.profile import top_k
-    preds = _predictions(spark, data_dir, "full")
+    preds = _predictions(spark, data_dir, preset)
     best = top_k(preds, n, [F.col("residual_h").desc(), F.col("trip_id")])
     return best.select(F.col("rank").cast("int"), "actual", "predicted", "residual_h")
 
 
-def residuals_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = _predictions(spark, data_dir, "full")
+def residuals_by_borough(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+    """Test-row error per pickup borough: count, mean residual, RMSE, worst error."""
+    preds = _predictions(spark, data_dir, preset)
     err = F.col("actual") - F.col("predicted")
     return preds.groupBy("pu_borough").agg(
         F.count(F.lit(1)).alias("trips"), F.avg(err).alias("mean_residual_h"),

@@ -35,6 +35,18 @@ def _conform(df: DataFrame, schema: T.StructType, path: str,
     return df.select(*cols, *(extra or []))
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run in UTC session time.
+
+    Trip and weather times are naive local clock values.  Duration and
+    hour arithmetic on them goes through Spark's timestamp functions,
+    which interpret naive values in the session time zone; in UTC that
+    interpretation has no daylight-saving gaps, so results never shift.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                with_file_position: bool = False) -> DataFrame:
     """Read Parquet at ``path`` conformed to ``schema``.
@@ -43,6 +55,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     and ``row_index`` are kept; they give every stored row a stable identity
     even when rows repeat.
     """
+    use_utc(spark)
     df = spark.read.parquet(path)
     extra = None
     if with_file_position:
