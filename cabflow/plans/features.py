@@ -18,8 +18,8 @@ from cabflow.functions.numeric import average_speed
 from cabflow.functions.time import calendar_parts, duration_hours, round_to_hour
 from cabflow.operators.clean import drop_negative, sigma_bounds, sigma_filter, within_bounds
 from cabflow.operators.enrich import join_zones
-from cabflow.plans.common import (TRIP_CITY, TRIP_WEATHER, boroughs, output_path,
-                                  trip_weather)
+from cabflow.plans.common import (TRIP_CITY, TRIP_INPUTS, TRIP_WEATHER, boroughs,
+                                  materialized, output_path, trip_weather)
 from cabflow.sources.sinks import replace_partitions, write_table
 
 # Columns every prepared table shares (after the label).
@@ -76,8 +76,10 @@ def enriched(spark: SparkSession, data_dir: str, keep_id: bool = True) -> DataFr
 
 
 def write_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched snapshot (with ``trip_id``) and return it."""
-    return write_table(enriched(spark, data_dir), output_path(spark, data_dir, "trips_enriched"))
+    """The enriched snapshot (with ``trip_id``), written once per version of
+    the inputs and read back."""
+    return materialized(spark, data_dir, "trips_enriched", TRIP_INPUTS,
+                        lambda: enriched(spark, data_dir))
 
 
 def clean(enriched_rows: DataFrame) -> DataFrame:
@@ -106,17 +108,23 @@ def features_full(enriched_rows: DataFrame, keep: list[str] | None = None) -> Da
 def write_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched snapshot and the full feature table (both with
     ``trip_id``); returns the full feature table read back."""
-    snap = write_enriched(spark, data_dir)
-    full = features_full(snap, keep=["trip_id"])
-    return write_table(full, output_path(spark, data_dir, "trip_features_full"))
+    return materialized(
+        spark, data_dir, "trip_features_full", TRIP_INPUTS,
+        lambda: features_full(write_enriched(spark, data_dir), keep=["trip_id"]))
 
 
 # ---------------------------------------------------------------- jobs
 
+def write_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic feature table with ``trip_id``, written once per version of
+    the inputs."""
+    return materialized(spark, data_dir, "trip_features_basic", TRIP_INPUTS,
+                        lambda: features_basic(spark, data_dir, keep_id=True))
+
+
 def trip_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the basic feature table."""
-    path = output_path(spark, data_dir, "trip_features_basic")
-    return write_table(features_basic(spark, data_dir), path)
+    return write_features_basic(spark, data_dir).select(*BASIC_COLUMNS)
 
 
 def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,28 +151,32 @@ def duration_sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts per preparation stage (raw, basic, enriched, each rule)."""
+    """Row counts per preparation stage (raw, basic, enriched, each rule).
+
+    Counts come from the raw table and the materialised basic and enriched
+    tables (Parquet metadata), then one aggregate over the enriched
+    snapshot, joined with its one-row three-sigma statistics, counts the
+    rows left after each rule.
+    """
+    raw = sources.raw_trips(spark, data_dir).count()
+    basic = write_features_basic(spark, data_dir).count()
     snap = write_enriched(spark, data_dir)
-    after_fare = drop_negative(snap, "fare_amount")
-    after_sigma = sigma_filter(after_fare, "duration_h", 3.0)
-    after_duration = drop_negative(after_sigma, "duration_h")
-    after_surcharge = drop_negative(after_duration, "congestion_surcharge")
-    counts = [
-        ("raw", sources.raw_trips(spark, data_dir)),
-        ("basic_features", features_basic(spark, data_dir)),
-        ("enriched", snap),
-        ("after_fare_rule", after_fare),
-        ("after_sigma_rule", after_sigma),
-        ("after_duration_rule", after_duration),
-        ("after_surcharge_rule", after_surcharge),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), "row_count")
-             for i, (name, df) in enumerate(counts, start=1)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fare_ok = (F.col("fare_amount") >= 0) | F.col("fare_amount").isNull()
+    stats = sigma_bounds(snap.filter(fare_ok), "duration_h", 3.0)
+    in_sigma = fare_ok & within_bounds(F.col("duration_h"), F.col("lower"), F.col("upper"),
+                                       F.col("std"))
+    duration_ok = in_sigma & ((F.col("duration_h") >= 0) | F.col("duration_h").isNull())
+    surcharge_ok = duration_ok & ((F.col("congestion_surcharge") >= 0)
+                                  | F.col("congestion_surcharge").isNull())
+    rules = (snap.crossJoin(F.broadcast(stats))
+                 .agg(F.count(F.lit(1)).alias("enriched"), F.count_if(fare_ok).alias("fare"),
+                      F.count_if(in_sigma).alias("sigma"), F.count_if(duration_ok).alias("dur"),
+                      F.count_if(surcharge_ok).alias("sur")).first())
+    stages = [("raw", raw), ("basic_features", basic), ("enriched", rules["enriched"]),
+              ("after_fare_rule", rules["fare"]), ("after_sigma_rule", rules["sigma"]),
+              ("after_duration_rule", rules["dur"]), ("after_surcharge_rule", rules["sur"])]
+    return spark.createDataFrame([(i, name, int(n)) for i, (name, n) in enumerate(stages, 1)],
+                                 "stage_order int, stage string, row_count bigint")
 
 
 def features_monthly_refresh(spark: SparkSession, data_dir: str, month: str = "2026-01-01",

@@ -143,8 +143,7 @@ def _input_tables(data_dir: str) -> list[str]:
 def training_rows(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
     """Feature rows of a preset, with ``trip_id``."""
     if preset == "basic":
-        return write_table(feat.features_basic(spark, data_dir, keep_id=True),
-                           output_path(spark, data_dir, "trip_features_basic_ids"))
+        return feat.write_features_basic(spark, data_dir)
     full = feat.write_features_full(spark, data_dir)
     if preset == "pre_trip":
         return full.select("trip_id", feat.LABEL, *PRE_TRIP_FEATURES)
@@ -267,7 +266,7 @@ def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category code per distinct borough value, per column, in ascending
     binary order (the codes the models use)."""
-    basic = feat.features_basic(spark, data_dir)
+    basic = feat.write_features_basic(spark, data_dir)
     parts = []
     for c in CATEGORICAL:
         values = basic.select(F.col(c).alias("value")).distinct()

@@ -23,7 +23,7 @@ AIRPORT_SERVICE_ZONES = ("Airports", "Airfield")
 
 
 def hourly_speed_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    basic = feat.features_basic(spark, data_dir)
+    basic = feat.write_features_basic(spark, data_dir)
     return basic.groupBy("pu_borough", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("speed_mph").alias("mean_speed_mph"),
         F.avg("duration_h").alias("mean_duration_h"))
@@ -45,7 +45,7 @@ def weather_condition() -> F.Column:
 
 
 def weather_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = feat.enriched(spark, data_dir, keep_id=False)
+    rows = feat.write_enriched(spark, data_dir)
     return rows.groupBy(weather_condition().alias("condition")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("duration_h").alias("mean_duration_h"),
         F.avg("speed_mph").alias("mean_speed_mph"))
