@@ -75,7 +75,15 @@ def _best_path(adj: dict, h: dict, start_path: tuple, start_cost: float, target:
 
 
 def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k: int):
-    """Up to k loopless (cost, path) in ascending (cost, path) order."""
+    """Up to k loopless (cost, path) in ascending (cost, path) order.
+
+    Spur searches are skipped when they cannot matter: a spur path from
+    position i costs at least the root cost plus the cheapest allowed first
+    edge and its distance to the target (``h`` is a lower bound).  When at
+    least as many candidates as paths still needed are strictly cheaper
+    than that bound, no path of this spur can enter the result, ties
+    included, so the search is exact.
+    """
     if origin == target:
         return [(0.0, (origin,))]
     first = _best_path(adj, h, (origin,), 0.0, target, set(), set())
@@ -86,15 +94,27 @@ def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k
     candidates: list = []
     while len(found) < k:
         last = found[-1][1]
+        needed = k - len(found)
+        spurs = []
         root_cost = 0.0
         for i in range(len(last) - 1):
-            root = last[: i + 1]
             if i > 0:
                 root_cost += weight[(last[i - 1], last[i])]
+            root = last[: i + 1]
             banned_edges = {(p[i], p[i + 1]) for _, p in found
                             if len(p) > i + 1 and p[: i + 1] == root}
             banned_nodes = set(root[:-1])
-            res = _best_path(adj, h, root, root_cost, target, banned_nodes, banned_edges)
+            bound = min((w + h[y] for y, w in adj.get(last[i], ())
+                         if y in h and y not in banned_nodes and (last[i], y) not in banned_edges),
+                        default=math.inf)
+            if bound < math.inf:
+                spurs.append((root_cost + bound, i, root, root_cost, banned_nodes, banned_edges))
+        spurs.sort(key=lambda t: (t[0], t[1]))
+        for bound, _, root, rc, banned_nodes, banned_edges in spurs:
+            cheaper = sum(1 for c in candidates if c[0] < bound)
+            if cheaper >= needed:
+                break
+            res = _best_path(adj, h, root, rc, target, banned_nodes, banned_edges)
             if res is not None and res[1] not in seen:
                 seen.add(res[1])
                 heapq.heappush(candidates, res)

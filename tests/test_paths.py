@@ -56,16 +56,17 @@ def test_small_graph_order_and_tie():
     assert search(SMALL_GRAPH, 4, 4, 3) == [(0.0, (4,))]
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(1, 5)),
-                min_size=1, max_size=25),
-       st.integers(0, 6), st.integers(0, 6))
-def test_matches_exhaustive_enumeration(edges, origin, target):
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7), st.integers(1, 3)),
+                min_size=1, max_size=30),
+       st.integers(0, 7), st.integers(0, 7), st.integers(1, 5))
+def test_matches_exhaustive_enumeration(edges, origin, target, k):
+    # Small integer weights make many equal-length paths, so ties are tested.
     edges = [(u, v, x) for u, v, x in edges if u != v]
-    expected = brute_force(edges, origin, target, 3)
+    expected = brute_force(edges, origin, target, k)
     if origin != target and not any(u == origin for u, _, _ in edges):
         expected = []
-    got = search(edges, origin, target, 3)
+    got = search(edges, origin, target, k)
     assert [(float(c), tuple(p)) for c, p in got] == [(float(c), p) for c, p in expected]
 
 
