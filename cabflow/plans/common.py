@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow import sources
 from cabflow.operators.enrich import city_weather, zone_dimension
 from cabflow.operators.weather import check_responses, decode_responses, latest_hourly
-from cabflow.session import broadcast_checked, table_root
+from cabflow.session import broadcast_checked, code_version, table_root
 from cabflow.sources.sinks import input_fingerprint, path_exists, write_table
 
 # The city whose weather applies to the trip table.
@@ -38,13 +38,12 @@ def materialized(spark: SparkSession, data_dir: str, name: str, tables: list[str
     """Write ``build()`` once per version of its input tables and return it.
 
     The table lives below the job folder under a fingerprint of the input
-    files (names, sizes, modification times) and of the package version, so
+    files (names, sizes, modification times) and of the package code, so
     jobs that need the same intermediate table read it instead of
     recomputing it, and changed inputs or code produce a new table.
     """
-    from cabflow import __version__
     paths = [sources.table_path(data_dir, t) for t in tables]
-    key = input_fingerprint(spark, paths) + "-" + __version__
+    key = input_fingerprint(spark, paths) + "-" + code_version()
     path = output_path(spark, data_dir, f"{name}/{key}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         write_table(build(), path)

@@ -30,7 +30,7 @@ from cabflow.functions.numeric import round_half_even
 from cabflow.operators.ids import seeded_permutation
 from cabflow.plans import features as feat
 from cabflow.plans.common import output_path
-from cabflow.session import checkpoint_dir
+from cabflow.session import checkpoint_dir, code_version
 from cabflow.sources.sinks import input_fingerprint, path_exists, replace_partitions, write_table
 
 SPLIT_SEED = 123
@@ -155,7 +155,7 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
     """Train (or reuse) a run of ``preset`` ('basic', 'full' or 'pre_trip')."""
     checkpoint_dir(spark)
     params = PRESETS["full" if preset == "pre_trip" else preset]
-    run_id = f"{preset}-{input_fingerprint(spark, _input_tables(data_dir))}"
+    run_id = f"{preset}-{input_fingerprint(spark, _input_tables(data_dir))}-{code_version()}"
     paths = RunPaths(run_id, output_path(spark, data_dir, f"runs/{run_id}"))
     if not force and path_exists(spark, paths.summary):
         return paths

@@ -15,7 +15,7 @@ from cabflow.operators import geocode as geo
 from cabflow.operators import roads
 from cabflow.operators.paths import k_shortest_paths as search_paths
 from cabflow.plans.common import output_path
-from cabflow.session import checkpoint_dir
+from cabflow.session import checkpoint_dir, code_version
 from cabflow.sources.sinks import input_fingerprint, path_exists, write_table
 
 K_ROUTES = 3
@@ -106,7 +106,8 @@ def _request_routes(spark: SparkSession, data_dir: str, k: int = K_ROUTES):
 def _routes_root(spark: SparkSession, data_dir: str) -> str:
     tables = [sources.table_path(data_dir, t) for t in ("route_requests", "place_names",
                                                           "road_nodes", "road_ways")]
-    return output_path(spark, data_dir, f"routing/{input_fingerprint(spark, tables)}")
+    return output_path(spark, data_dir,
+                       f"routing/{input_fingerprint(spark, tables)}-{code_version()}")
 
 
 def route_addresses(spark: SparkSession, data_dir: str, k: int = K_ROUTES,
