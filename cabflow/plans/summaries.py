@@ -81,3 +81,64 @@ def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFram
 
 def raw_trip_count(spark: SparkSession, data_dir: str) -> int:
     return sources.raw_trips(spark, data_dir).count()
+
+
+def trip_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why raw trips are missing from the enriched table, counted by reason.
+
+    Every raw row gets the first reason that applies: 'missing_pickup_borough'
+    (zone id unknown or its borough is N/A), 'missing_dropoff_borough',
+    'missing_weather' (no complete weather row at the rounded pickup hour),
+    'no_speed' (zero or missing duration, zero speed), 'missing_value'
+    (another column of the enriched table is missing) or 'kept'.  Joins are
+    left joins against the broadcast dimensions, so every raw row is counted.
+    """
+    from cabflow.functions.time import round_to_hour
+    from cabflow.plans.common import TRIP_WEATHER, boroughs, trip_weather
+    t = feat.with_trip_measures(sources.trips(spark, data_dir))
+    b = boroughs(spark, data_dir)
+    t = (t.join(b.select(F.col("location_id").alias("pu_location_id"),
+                         F.col("borough").alias("pu_borough")), "pu_location_id", "left")
+          .join(b.select(F.col("location_id").alias("do_location_id"),
+                         F.col("borough").alias("do_borough")), "do_location_id", "left"))
+    w = trip_weather(spark, data_dir, measures=TRIP_WEATHER, complete_only=True) \
+        .withColumn("_has_weather", F.lit(True))
+    t = t.withColumn("weather_ts", round_to_hour(F.col("pickup_ts"))).join(w, "weather_ts", "left")
+    others = [c for c in feat.ENRICHED_COLUMNS
+              if c not in ("pu_borough", "do_borough", "speed_mph", *TRIP_WEATHER)]
+    any_missing = F.lit(False)
+    for c in others:
+        any_missing = any_missing | F.col(c).isNull()
+    reason = (F.when(F.col("pu_borough").isNull(), F.lit("missing_pickup_borough"))
+               .when(F.col("do_borough").isNull(), F.lit("missing_dropoff_borough"))
+               .when(F.col("_has_weather").isNull(), F.lit("missing_weather"))
+               .when(F.col("speed_mph").isNull(), F.lit("no_speed"))
+               .when(any_missing, F.lit("missing_value"))
+               .otherwise(F.lit("kept")))
+    return t.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded pickup hours that have no complete weather row for the trip
+    city, with the number of raw trips in each such hour.
+
+    reason is 'no_row' when the hour has no weather row at all and
+    'incomplete' when a row exists but one of the six trip measures is
+    missing.  Trips are counted per hour first (partial aggregation), so
+    only one row per hour meets the weather table.
+    """
+    from cabflow.functions.time import round_to_hour
+    from cabflow.plans.common import TRIP_WEATHER, trip_weather
+    raw = sources.raw_trips(spark, data_dir).filter(F.col("tpep_pickup_datetime").isNotNull())
+    hours = (raw.groupBy(round_to_hour(F.col("tpep_pickup_datetime")).alias("weather_ts"))
+                .agg(F.count(F.lit(1)).alias("trips")))
+    w = trip_weather(spark, data_dir, measures=TRIP_WEATHER)
+    complete = F.lit(True)
+    for c in TRIP_WEATHER:
+        complete = complete & F.col(c).isNotNull()
+    w = w.select("weather_ts", complete.alias("_complete"))
+    joined = hours.join(w, "weather_ts", "left")
+    gaps = joined.filter(F.col("_complete").isNull() | ~F.col("_complete"))
+    return gaps.select("weather_ts", "trips",
+                       F.when(F.col("_complete").isNull(), F.lit("no_row"))
+                        .otherwise(F.lit("incomplete")).alias("reason"))

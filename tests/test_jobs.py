@@ -144,3 +144,10 @@ def test_stream_ingest_restarts_without_loss_or_doubling(spark, sf0001):
         assert again.count() == after.count()
     finally:
         spark.conf.unset("spark.cabflow.warehouse")
+
+
+def test_exclusion_reasons_account_for_every_row(spark, sf001):
+    from cabflow.plans import features, summaries
+    got = {r.reason: r.trips for r in summaries.trip_exclusion_reasons(spark, sf001).collect()}
+    assert sum(got.values()) == sources.raw_trips(spark, sf001).count()
+    assert got["kept"] == features.trips_enriched(spark, sf001).count()
