@@ -34,6 +34,8 @@ from cabflow.session import checkpoint_dir, code_version
 from cabflow.sources.sinks import input_fingerprint, path_exists, replace_partitions, write_table
 
 SPLIT_SEED = 123
+# Size of the largest-residual report of the full preset.
+TOP_RESIDUALS = 800
 TRAIN_SHARE = 0.8
 CATEGORICAL = ["pu_borough", "do_borough"]
 
@@ -134,6 +136,10 @@ class RunPaths:
     def summary(self) -> str:
         return f"{self.root}/summary"
 
+    @property
+    def top_residuals(self) -> str:
+        return f"{self.root}/top_residuals"
+
 
 def _input_tables(data_dir: str) -> list[str]:
     return [sources.table_path(data_dir, t) for t in ("taxi_trips", "taxi_zones",
@@ -186,6 +192,12 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
                               F.abs(err).alias("abs_error")),
                 paths.predictions)
 
+    if preset == "full":
+        from cabflow.operators.profile import top_k
+        preds = spark.read.parquet(paths.predictions)
+        write_table(top_k(preds, TOP_RESIDUALS, [F.col("residual_h").desc(), F.col("trip_id")]),
+                    paths.top_residuals)
+
     summary = spark.createDataFrame([(
         run_id, preset, best, float(train_rmse[best]),
         _round4(train_rmse[last]),
@@ -234,7 +246,7 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
                       "test_score", "features", "params")
 
 
-def top_residuals(spark: SparkSession, data_dir: str, n: int = 800,
+def top_residuals(spark: SparkSession, data_dir: str, n: int = TOP_RESIDUALS,
                   preset: str = "full") -> DataFrame:
     """The n largest signed residuals of a model's test rows."""
     from cabflow.operators.profile import top_k

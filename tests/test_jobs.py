@@ -151,3 +151,11 @@ def test_exclusion_reasons_account_for_every_row(spark, sf001):
     got = {r.reason: r.trips for r in summaries.trip_exclusion_reasons(spark, sf001).collect()}
     assert sum(got.values()) == sources.raw_trips(spark, sf001).count()
     assert got["kept"] == features.trips_enriched(spark, sf001).count()
+
+
+def test_reader_fails_on_a_missing_column(spark):
+    folder = tempfile.mkdtemp(prefix="cabflow-missing-")
+    spark.createDataFrame([(1, 2.0)], "VendorID int, trip_distance double") \
+         .write.parquet(f"{folder}/taxi_trips.parquet")
+    with pytest.raises(ValueError, match="tpep_pickup_datetime"):
+        sources.raw_trips(spark, folder)
