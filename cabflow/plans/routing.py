@@ -130,10 +130,17 @@ def route_addresses(spark: SparkSession, data_dir: str, k: int = K_ROUTES,
 
 def _routing_status(spark: SparkSession, data_dir: str, pairs: DataFrame,
                     routes: DataFrame) -> DataFrame:
-    """Per request: 'unresolved', 'unreachable' or 'routed', with rank-1 length."""
+    """Per request: 'unresolved' (an end has no gazetteer point, or no text),
+    'unreachable' (both ends have points but no route was found, including
+    regions without a road graph) or 'routed', with the rank-1 length."""
     req = sources.route_requests(spark, data_dir).select("request_id", "region")
+    located = geo.geocode(geo.request_ends(sources.route_requests(spark, data_dir)),
+                          sources.place_names(spark, data_dir))
+    resolved = (located.groupBy("request_id")
+                       .agg(F.count_if(F.col("lat").isNotNull()).alias("_points"))
+                       .filter(F.col("_points") == 2)
+                       .select("request_id", F.lit(True).alias("_resolved")))
     best = routes.filter(F.col("rank") == 1).select("request_id", "length_m")
-    resolved = pairs.select(F.col("pair_id").alias("request_id"), F.lit(True).alias("_resolved"))
     status = (req.join(resolved, "request_id", "left").join(best, "request_id", "left")
                  .withColumn("status",
                              F.when(F.col("_resolved").isNull(), F.lit("unresolved"))
