@@ -83,3 +83,23 @@ def test_summary_adds_up(routed):
     for row in summary.itertuples():
         assert row.unresolved + row.unreachable + row.routed == row.requests
     assert summary.requests.sum() == len(requests)
+
+
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_region_paths_match_reachability(request, spark, name):
+    data_dir = request.getfixturevalue(name)
+    got = routing.k_shortest_paths(spark, data_dir).toPandas()
+    weights = roads.edge_weights(routing.edges(spark, data_dir)).toPandas()
+    for region, grp in weights.groupby("region"):
+        nodes = sorted(set(grp.u) | set(grp.v))
+        adj = defaultdict(list)
+        for u, v, x in zip(grp.u, grp.v, grp.weight):
+            adj[u].append((v, x))
+        d = dijkstra(adj, nodes[0]).get(nodes[-1])
+        mine = got[got.region == region].sort_values("rank")
+        if d is None:
+            assert mine.empty
+        else:
+            assert list(mine["rank"]) == list(range(1, len(mine) + 1))
+            assert mine.length_m.iloc[0] == pytest.approx(d, rel=1e-12)
+            assert (mine.origin == nodes[0]).all() and (mine.destination == nodes[-1]).all()
