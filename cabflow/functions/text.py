@@ -17,3 +17,8 @@ def normalize_name(c: Column) -> Column:
 def null_if_placeholder(c: Column, placeholders=("N/A", "")) -> Column:
     """NULL for the exact placeholder texts that mean "missing"."""
     return F.when(c.isin(*placeholders), F.lit(None).cast("string")).otherwise(c)
+
+
+def route_label(pickup: Column, dropoff: Column) -> Column:
+    """Text label of a directed zone pair, such as '7 - 21'."""
+    return F.concat_ws(" - ", pickup.cast("string"), dropoff.cast("string"))

@@ -23,6 +23,16 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def trip_interval(start: Column, end: Column) -> Column:
+    """``end - start`` as a day-time interval (may be zero or negative)."""
+    return end - start
+
+
+def parse_local_minute(text: Column) -> Column:
+    """Parse ``yyyy-MM-ddTHH:mm`` text as a naive local timestamp."""
+    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm"))
+
+
 def duration_hours(start: Column, end: Column) -> Column:
     """``end - start`` in fractional hours (same value as seconds / 3600)."""
     return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))

@@ -30,6 +30,15 @@ def drop_negative(df: DataFrame, *cols: str) -> DataFrame:
     return out
 
 
+def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
+    """Remove columns, failing on a name the table does not have (Spark's
+    own ``drop`` silently ignores unknown names)."""
+    unknown = [c for c in cols if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown column(s): {', '.join(unknown)}")
+    return df.drop(*cols)
+
+
 def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
     """Keep rows where every listed column is present (NaN counts as missing)."""
     return df.dropna(how="any", subset=cols)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions.time import parse_local_minute
 from cabflow.schemas import WEATHER_BODY_SCHEMA, WEATHER_MEASURES
 
 HOURLY_FIELDS = ["time"] + [api for api, _ in WEATHER_MEASURES]
@@ -60,8 +61,7 @@ def decode_responses(checked: DataFrame, within_request: bool = True) -> DataFra
     zipped = F.arrays_zip(*[F.col("hourly")[name].alias(name) for name in HOURLY_FIELDS])
     rows = valid.select("response_id", "city", "fetched_at", "start_date", "end_date",
                         F.inline(zipped))
-    rows = rows.withColumn("weather_ts",
-                           F.to_timestamp_ntz(F.col("time"), F.lit("yyyy-MM-dd'T'HH:mm")))
+    rows = rows.withColumn("weather_ts", parse_local_minute(F.col("time")))
     if within_request:
         day = F.to_date(F.col("weather_ts"))
         rows = rows.filter(day.between(F.to_date("start_date"), F.to_date("end_date")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import sources
+from cabflow.functions.text import route_label
 from cabflow.functions.time import duration_hours, micros_between, round_to_hour
 from cabflow.operators import profile
 from cabflow.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
@@ -78,8 +79,7 @@ def top_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     counts = _route_counts(sources.raw_trips(spark, data_dir))
     best = profile.top_k(counts, k, [F.col("trip_count").desc(), F.col("pu_location_id"),
                                      F.col("do_location_id")])
-    label = F.concat_ws(" - ", F.col("pu_location_id").cast("string"),
-                        F.col("do_location_id").cast("string"))
+    label = route_label(F.col("pu_location_id"), F.col("do_location_id"))
     return best.select(F.col("rank").cast("int"), "pu_location_id", "do_location_id",
                        label.alias("route"), "trip_count")
 

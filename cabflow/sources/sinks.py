@@ -39,6 +39,8 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("header", True)
        .option("nullValue", "")
        .option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import sources
+from cabflow.functions.text import route_label
 from cabflow.functions.time import round_to_hour
 from cabflow.operators.enrich import join_weather
 from cabflow.operators.profile import top_k
@@ -151,8 +152,7 @@ def stream_top_routes(spark: SparkSession, data_dir: str, k: int = 10,
     def finish(state: DataFrame) -> DataFrame:
         best = top_k(state, k, [F.col("trip_count").desc(), F.col("pu_location_id"),
                                 F.col("do_location_id")])
-        label = F.concat_ws(" - ", F.col("pu_location_id").cast("string"),
-                            F.col("do_location_id").cast("string"))
+        label = route_label(F.col("pu_location_id"), F.col("do_location_id"))
         return best.select(F.col("rank").cast("int"), "pu_location_id", "do_location_id",
                            label.alias("route"), "trip_count")
 

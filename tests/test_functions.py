@@ -150,3 +150,40 @@ def test_utm_is_conformal_off_the_central_meridian(spark):
         dN_dlam = (nq - nr) / dphi
         assert dE_dlam == pytest.approx(dN_dpsi, rel=1e-6)
         assert dN_dlam == pytest.approx(-dE_dpsi, rel=1e-5, abs=1e-3)
+
+
+def test_trip_interval_and_label(spark):
+    from cabflow.functions.text import route_label
+    from cabflow.functions.time import trip_interval
+    df = spark.createDataFrame([(ts("2026-01-01 10:00:00"), ts("2026-01-01 09:55:00"), 7, 21)],
+                               "a timestamp_ntz, b timestamp_ntz, p int, d int")
+    row = df.select(trip_interval(F.col("a"), F.col("b")).alias("i"),
+                    route_label(F.col("p"), F.col("d")).alias("r")).first()
+    assert row.i == dt.timedelta(minutes=-5) and row.r == "7 - 21"
+
+
+def test_drop_columns_rejects_unknown_names(spark):
+    from cabflow.operators.clean import drop_columns
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert drop_columns(df, "a").columns == ["b"]
+    with pytest.raises(ValueError, match="PUL"):
+        drop_columns(df, "a", "PUL")
+
+
+def test_lookup_csv_round_trip(spark, sf001):
+    import tempfile
+    from cabflow import sources
+    from cabflow.operators.enrich import zone_dimension
+    from cabflow.sources.csv import read_aliases_csv, read_zones_csv
+    folder = tempfile.mkdtemp(prefix="cabflow-csv-")
+    zones = sources.zones(spark, sf001)
+    aliases = sources.zone_aliases(spark, sf001)
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    zones.write.options(header=True, quoteAll=True, **keep_spaces).csv(f"{folder}/zones")
+    aliases.write.options(header=True, sep=";", quote="\u0000", **keep_spaces) \
+           .csv(f"{folder}/aliases")
+    z, a = read_zones_csv(spark, f"{folder}/zones"), read_aliases_csv(spark, f"{folder}/aliases")
+    assert a.exceptAll(aliases).count() == 0 and aliases.exceptAll(a).count() == 0
+    # The CSV reader already maps 'N/A' to NULL; the dimension is unchanged by it.
+    assert zone_dimension(z).exceptAll(zone_dimension(zones)).count() == 0
+    assert z.filter(F.col("Borough").isNull()).count() == zones.filter(F.col("Borough") == "N/A").count()
