@@ -39,7 +39,5 @@ def heavy_hitters(df: DataFrame, cols: list[str], min_share: float,
     for c in cols:
         present = present.filter(F.col(c).isNotNull())
     counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
-    total = counts.agg(F.sum(count_col).alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .filter(F.col(count_col) >= F.lit(min_share) * F.col("_n"))
-                  .drop("_n"))
+    total = present.count()
+    return counts.filter(F.col(count_col) >= F.lit(min_share * total))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,17 +62,27 @@ def within_bounds(value: Column, lower: Column, upper: Column, std: Column) -> C
     return value.isNotNull() & (std.isNull() | (std == 0) | value.between(lower, upper))
 
 
+def sigma_keep(col: str, stats) -> Column:
+    """Row condition of the three-sigma rule for a collected ``sigma_bounds`` row.
+
+    The bounds become literals, so the condition is constant-folded and
+    pushed into the Parquet scan like any other range filter.
+    """
+    keep = F.col(col).isNotNull()
+    std = stats["std"]
+    if std is not None and std != 0 and not math.isnan(std):
+        keep = keep & F.col(col).between(F.lit(float(stats["lower"])), F.lit(float(stats["upper"])))
+    return keep
+
+
 def sigma_filter(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
     """Keep rows whose ``col`` lies within mean +/- k sample deviations.
 
-    The statistics are one aggregate row joined to every row by broadcast
-    (a one-row table), so the filter itself is a map-only stage.
+    The statistics are one aggregate (partial in every task) whose single
+    result row is read back; the filter itself is then a map-only stage.
     """
-    bounds = F.broadcast(sigma_bounds(df, col, k).select(
-        F.col("lower").alias("_lo"), F.col("upper").alias("_hi"), F.col("std").alias("_sd")))
-    return (df.crossJoin(bounds)
-              .filter(within_bounds(F.col(col), F.col("_lo"), F.col("_hi"), F.col("_sd")))
-              .drop("_lo", "_hi", "_sd"))
+    stats = sigma_bounds(df, col, k).first()
+    return df.filter(sigma_keep(col, stats))
 
 
 def hour_order_filter(df: DataFrame, pickup: str, dropoff: str) -> DataFrame:

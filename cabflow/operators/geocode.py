@@ -65,8 +65,9 @@ def ambiguous_names(places: DataFrame) -> DataFrame:
                              "chosen_place_id"))
 
 
-# Cell sizes (degrees) of the successive grid searches for the nearest node.
-DEFAULT_CELL_LEVELS = (0.004, 0.032, 0.256)
+# Cell sizes (degrees) of the successive grid searches for the nearest node:
+# about 450 m, then 8x coarser per level up to about 1800 km.
+DEFAULT_CELL_LEVELS = (0.004, 0.032, 0.256, 2.048, 16.384)
 
 
 def _cells(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
@@ -108,8 +109,10 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
     points with the nodes of the surrounding 3x3 grid cells (a join on
     (region, cell), so a big region spreads over many keys).  A match is
     accepted only when it is closer than the edge of the searched block,
-    which makes it exact; the rest go to a coarser grid, and whatever is
-    still open is compared with every node of its region.
+    which makes it exact; the rest go to a coarser grid.  Only a point
+    farther than the coarsest block from every node of its region (about
+    1800 km) is compared with all of that region's nodes, so the search
+    stays exact without ever pairing ordinary points with whole regions.
     """
     from cabflow.session import checkpoint_dir
     checkpoint_dir(points.sparkSession)

@@ -33,12 +33,10 @@ def _stack(pairs: list[tuple[str, Column]], key_name: str, value_name: str) -> C
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column: position (1-based), name, Spark type name, and the
     table's row count."""
-    spark = df.sparkSession
-    cols = spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
-        "position int, column_name string, data_type string")
-    count = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return cols.crossJoin(count)
+    n = df.count()
+    return df.sparkSession.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString(), n) for i, f in enumerate(df.schema.fields)],
+        "position int, column_name string, data_type string, row_count bigint")
 
 
 def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -77,8 +75,9 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count",
     counts = values.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
     if position_col is None:
         return counts
-    w = Window.orderBy(F.col(count_col).desc(), F.col(col).asc())
-    return counts.withColumn(position_col, F.row_number().over(w))
+    from cabflow.operators.ids import with_positions
+    ranked = with_positions(counts, [F.col(count_col).desc(), F.col(col).asc()], "_pos")
+    return ranked.withColumn(position_col, (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def pair_counts(df: DataFrame, a: str, b: str, count_col: str = "trip_count",

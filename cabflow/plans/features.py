@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabflow import sources
 from cabflow.functions.numeric import average_speed
 from cabflow.functions.time import calendar_parts, duration_hours, round_to_hour
-from cabflow.operators.clean import drop_negative, sigma_bounds, sigma_filter, within_bounds
+from cabflow.operators.clean import drop_negative, sigma_bounds, sigma_filter, sigma_keep
 from cabflow.operators.enrich import join_zones
 from cabflow.plans.common import (TRIP_CITY, TRIP_INPUTS, TRIP_WEATHER, boroughs,
                                   materialized, output_path, trip_weather)
@@ -139,39 +139,35 @@ def trip_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-sigma rule's statistics and how many rows it keeps."""
-    snap = write_enriched(spark, data_dir)
-    rows = drop_negative(snap, "fare_amount")
-    stats = sigma_bounds(rows, "duration_h", 3.0)
-    kept = (rows.crossJoin(F.broadcast(stats))
-                .agg(F.count_if(within_bounds(F.col("duration_h"), F.col("lower"),
-                                              F.col("upper"), F.col("std"))).alias("n_kept")))
-    return stats.crossJoin(kept).select(
-        F.col("n").alias("n_before"), F.col("mean").alias("mean_h"), F.col("std").alias("std_h"),
-        F.col("lower").alias("lower_h"), F.col("upper").alias("upper_h"), "n_kept")
+    rows = drop_negative(write_enriched(spark, data_dir), "fare_amount")
+    stats = sigma_bounds(rows, "duration_h", 3.0).first()
+    kept = rows.filter(sigma_keep("duration_h", stats)).count()
+    return spark.createDataFrame(
+        [(stats["n"], stats["mean"], stats["std"], stats["lower"], stats["upper"], kept)],
+        "n_before bigint, mean_h double, std_h double, lower_h double, upper_h double, "
+        "n_kept bigint")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per preparation stage (raw, basic, enriched, each rule).
 
-    Counts come from the raw table and the materialised basic and enriched
-    tables (Parquet metadata), then one aggregate over the enriched
-    snapshot, joined with its one-row three-sigma statistics, counts the
-    rows left after each rule.
+    Counts come from the raw table and the materialised basic table
+    (Parquet metadata); one aggregate over the enriched snapshot gives the
+    three-sigma statistics and one more counts the rows left after each
+    rule.
     """
     raw = sources.raw_trips(spark, data_dir).count()
     basic = write_features_basic(spark, data_dir).count()
     snap = write_enriched(spark, data_dir)
     fare_ok = (F.col("fare_amount") >= 0) | F.col("fare_amount").isNull()
-    stats = sigma_bounds(snap.filter(fare_ok), "duration_h", 3.0)
-    in_sigma = fare_ok & within_bounds(F.col("duration_h"), F.col("lower"), F.col("upper"),
-                                       F.col("std"))
+    stats = sigma_bounds(snap.filter(fare_ok), "duration_h", 3.0).first()
+    in_sigma = fare_ok & sigma_keep("duration_h", stats)
     duration_ok = in_sigma & ((F.col("duration_h") >= 0) | F.col("duration_h").isNull())
     surcharge_ok = duration_ok & ((F.col("congestion_surcharge") >= 0)
                                   | F.col("congestion_surcharge").isNull())
-    rules = (snap.crossJoin(F.broadcast(stats))
-                 .agg(F.count(F.lit(1)).alias("enriched"), F.count_if(fare_ok).alias("fare"),
-                      F.count_if(in_sigma).alias("sigma"), F.count_if(duration_ok).alias("dur"),
-                      F.count_if(surcharge_ok).alias("sur")).first())
+    rules = snap.agg(F.count(F.lit(1)).alias("enriched"), F.count_if(fare_ok).alias("fare"),
+                     F.count_if(in_sigma).alias("sigma"), F.count_if(duration_ok).alias("dur"),
+                     F.count_if(surcharge_ok).alias("sur")).first()
     stages = [("raw", raw), ("basic_features", basic), ("enriched", rules["enriched"]),
               ("after_fare_rule", rules["fare"]), ("after_sigma_rule", rules["sigma"]),
               ("after_duration_rule", rules["dur"]), ("after_surcharge_rule", rules["sur"])]
