@@ -159,3 +159,28 @@ def test_reader_fails_on_a_missing_column(spark):
          .write.parquet(f"{folder}/taxi_trips.parquet")
     with pytest.raises(ValueError, match="tpep_pickup_datetime"):
         sources.raw_trips(spark, folder)
+
+
+def test_monthly_refresh_replaces_only_its_month(spark, sf0001):
+    from cabflow.plans import features
+    folder = tempfile.mkdtemp(prefix="cabflow-monthly-")
+    table = f"{folder}/features"
+    jan = features.features_monthly_refresh(spark, sf0001, "2026-01-01", table).count()
+    dec = features.features_monthly_refresh(spark, sf0001, "2025-12-01", table).count()
+    again = features.features_monthly_refresh(spark, sf0001, "2026-01-01", table).count()
+    stored = spark.read.parquet(table)
+    assert jan == again
+    assert stored.filter(F.col("feature_month") == "2025-12-01").count() == dec
+    assert stored.count() == jan + dec
+
+
+def test_hourly_weather_rerun_adds_nothing(spark, sf0001):
+    from cabflow.plans import weather
+    spark.conf.set("spark.cabflow.warehouse", tempfile.mkdtemp(prefix="cabflow-weather-"))
+    try:
+        first = weather.weather_hourly_build(spark, sf0001).collect()
+        second = weather.weather_hourly_build(spark, sf0001)
+        assert second.count() == len(first)
+        assert second.select("city", "weather_ts").distinct().count() == len(first)
+    finally:
+        spark.conf.unset("spark.cabflow.warehouse")
