@@ -79,10 +79,6 @@ def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFram
     return shuffled.select("position", "pickup_ts", "dropoff_ts", "pu_location_id", "duration_h")
 
 
-def raw_trip_count(spark: SparkSession, data_dir: str) -> int:
-    return sources.raw_trips(spark, data_dir).count()
-
-
 def trip_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why raw trips are missing from the enriched table, counted by reason.
 

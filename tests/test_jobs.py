@@ -184,3 +184,25 @@ def test_hourly_weather_rerun_adds_nothing(spark, sf0001):
         assert second.select("city", "weather_ts").distinct().count() == len(first)
     finally:
         spark.conf.unset("spark.cabflow.warehouse")
+
+
+def test_stream_counts_survive_a_restart(spark, sf0001):
+    from cabflow.plans import profiling
+    from cabflow.streaming import trips as streaming
+    src_dir = tempfile.mkdtemp(prefix="cabflow-src-")
+    raw = sources.raw_trips(spark, sf0001)
+    for i, part in enumerate(raw.randomSplit([0.4, 0.6], seed=5)):
+        part.write.parquet(f"{src_dir}/part{i}")
+    files = sorted(glob.glob(f"{src_dir}/part*/*.parquet"))
+    live = tempfile.mkdtemp(prefix="cabflow-live-")
+    spark.conf.set("spark.cabflow.warehouse", tempfile.mkdtemp(prefix="cabflow-wh-"))
+    try:
+        shutil.copy(files[0], f"{live}/a.parquet")
+        streaming.stream_top_routes(spark, sf0001, source_glob=live)
+        for j, f in enumerate(files[1:]):
+            shutil.copy(f, f"{live}/b{j}.parquet")
+        got = streaming.stream_top_routes(spark, sf0001, source_glob=live)
+        expected = profiling.top_routes(spark, sf0001)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.cabflow.warehouse")
