@@ -126,6 +126,8 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
     found = []
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     for size in cell_levels:
+        if remaining.isEmpty():
+            break
         cy, cx = _cells(F.col("p_lat"), F.col("p_lon"), size)
         probe = (remaining.withColumn("_cy", cy).withColumn("_cx", cx)
                           .withColumn("_dy", F.explode(offsets))
@@ -146,12 +148,22 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
                   .checkpoint(eager=True))
         found.append(judged.filter(F.col("_ok")).select(*keys, "node_id", "distance_m"))
         remaining = judged.filter(~F.col("_ok")).select(*keys, "region", "p_lat", "p_lon")
+    if remaining.isEmpty():
+        return _union_all(found, keys, remaining)
     rest = (remaining.join(node_pts, "region")
                      .withColumn("distance_m", haversine_m(F.col("p_lat"), F.col("p_lon"),
                                                            F.col("n_lat"), F.col("n_lon"))))
     found.append(_closest(rest, keys))
-    out = found[0]
-    for part in found[1:]:
+    return _union_all(found, keys, remaining)
+
+
+def _union_all(parts: list[DataFrame], keys: list[str], empty_source: DataFrame) -> DataFrame:
+    if not parts:
+        return empty_source.filter(F.lit(False)).select(
+            *keys, F.lit(None).cast("long").alias("node_id"),
+            F.lit(None).cast("double").alias("distance_m"))
+    out = parts[0]
+    for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
