@@ -238,11 +238,12 @@ def rmse_history(spark: SparkSession, data_dir: str, preset: str = "full") -> Da
 
 
 def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log after the basic and full runs of the current inputs."""
+    """The logged basic and full runs (the log also holds other presets),
+    after making sure the runs of the current inputs are in it."""
     for preset in ("basic", "full"):
         train_run(spark, data_dir, preset)
     log = spark.read.parquet(output_path(spark, data_dir, "run_log"))
-    return log.select("run_id", "preset", "best_iteration", "best_score", "train_score",
+    return log.filter(F.col("preset").isin("basic", "full")).select("run_id", "preset", "best_iteration", "best_score", "train_score",
                       "test_score", "features", "params")
 
 
