@@ -59,8 +59,11 @@ def with_positions(df: DataFrame, order: list[Column], position_col: str = "posi
     order (end it with a unique key) for positions to be reproducible.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n, *order)
+    # Without an explicit count AQE sizes the range partitions from the
+    # data (coalescing keeps neighbouring ranges together, so order holds).
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    sorted_df = (ranged
                    .sortWithinPartitions(*order)
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_mid", F.monotonically_increasing_id()))

@@ -71,6 +71,24 @@ def split_rows(df: DataFrame, key: str = "trip_id", seed: int = SPLIT_SEED,
                                        .otherwise(F.lit("test"))).drop("_pos")
 
 
+# Rows per partition above which training data keeps more partitions than
+# the cluster's default parallelism.
+ROWS_PER_PARTITION = 500_000
+
+
+def training_partitions(spark: SparkSession, rows: DataFrame) -> int:
+    """Partition count for boosting: every tree level is one pass over the
+    data, so tiny partitions cost scheduling on each of thousands of passes
+    while too few leave cores idle.  Keeps at least the default parallelism
+    (one task per core) and about ``ROWS_PER_PARTITION`` rows per task on
+    big data, never more than the data already has (coalesce, no shuffle).
+    """
+    n = rows.count()
+    current = rows.rdd.getNumPartitions()
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
+    return max(1, min(current, wanted))
+
+
 def feature_columns(df: DataFrame, label: str = feat.LABEL, exclude=("trip_id", "split")) -> list[str]:
     return [c for c in df.columns if c != label and c not in exclude]
 
@@ -167,6 +185,7 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
         return paths
 
     rows = split_rows(training_rows(spark, data_dir, preset)).checkpoint(eager=True)
+    rows = rows.coalesce(training_partitions(spark, rows))
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
     features = feature_columns(train)
