@@ -327,3 +327,10 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(feat.write_features_full(spark, data_dir))
     table = write_table(rows, output_path(spark, data_dir, "train_test"), partition_by=["split"])
     return table.groupBy("split").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def prediction_for_trip(spark: SparkSession, data_dir: str, trip_id: int,
+                        preset: str = "full") -> DataFrame:
+    """The test-row prediction of one trip, looked up by its id (a filter on
+    the saved predictions, not a scan in row order)."""
+    return _predictions(spark, data_dir, preset).filter(F.col("trip_id") == F.lit(trip_id))

@@ -63,3 +63,10 @@ def test_residual_reports(spark, sf0001, run):
     assert sum(r.trips for r in by_b) == preds.count()
     for r in by_b:
         assert abs(r.mean_residual_h) <= r.rmse_h + 1e-12 <= r.max_abs_error_h + 2e-12
+
+
+def test_prediction_lookup_by_trip(spark, sf0001, run):
+    preds = spark.read.parquet(run.predictions)
+    some = preds.select("trip_id", "predicted").first()
+    got = model.prediction_for_trip(spark, sf0001, some.trip_id, preset="basic").collect()
+    assert [(r.trip_id, r.predicted) for r in got] == [(some.trip_id, some.predicted)]
