@@ -164,16 +164,24 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
 
 
 def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
-                     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+                     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+                     max_buckets: int | None = None) -> DataFrame:
     """Ranked loopless paths for every pair.
 
     ``pairs``: region, pair_id, origin, destination (node ids).
     ``weights``: region, u, v, weight (one row per directed edge).
     Returns region, pair_id, rank (1..), length_m, path (array of node ids);
     fewer than k rows when fewer paths exist, none when unreachable.
+
+    A region's pairs are spread over ceil(pairs / ``pairs_per_task``)
+    buckets, at most ``max_buckets`` (default: twice the default
+    parallelism), so copies of a region's graph never exceed what the
+    cluster can work on at once.
     """
+    cap = max_buckets or 2 * pairs.sparkSession.sparkContext.defaultParallelism
     counts = (pairs.groupBy(F.col("region").alias("_r"))
-                   .agg(F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)).cast("int").alias("_nb")))
+                   .agg(F.least(F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)),
+                                F.lit(cap)).cast("int").alias("_nb")))
     bucketed_pairs = (pairs.join(counts, F.col("region") == F.col("_r"))
                       .withColumn("bucket", F.pmod(F.xxhash64("pair_id"), F.col("_nb")).cast("int"))
                       .select(*[F.col(c).alias(c) for c in
