@@ -31,3 +31,13 @@ def test_sign_rules_are_pushed_into_the_scan(spark, sf001):
 def test_profile_is_a_single_aggregate(spark, sf001):
     plan = plan_of(profiling.trip_profile_report(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_sigma_bounds_reach_the_snapshot_scan(spark, sf001):
+    snap = features.write_enriched(spark, sf001)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = plan_of(features.clean(snap))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(duration_h," in plan and "LessThanOrEqual(duration_h," in plan
