@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (decontamination, language, mixing, near_duplicates, sharding,
-                         token_counts)
+from cabflow.llm import (decontamination, language, mixing, near_duplicates, quality,
+                         sharding, token_counts)
 from cabflow.session import checkpoint_dir
 
 
@@ -59,3 +59,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document among those that share 85 % of their word shingles."""
     return near_duplicates.find_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts, perplexity and verdict for every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    # The columns are narrow without the text; written once, as two passes read them.
+    scored = quality.score_quality(docs, quality.fit(docs)).drop("text").checkpoint()
+    return quality.judge_quality(scored).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept", "log_perplexity", "lower", "upper")

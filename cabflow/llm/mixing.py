@@ -63,11 +63,14 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, min_entropy: float |
     at least once; with it, the sources of little weight lose rows.
 
     A source is met to within one block, a part in ``blocks`` of its rows.
-    Tokens are words unless given, one at least for each row.  A null source
-    is a source of its own.  Repeated rows count as often as they occur.
+    Unless ``tokens`` is given, words are counted by the spaces and line ends
+    between them; every row has one at least.  A null source is a source of
+    its own.  Repeated rows count as often as they occur.
     """
     added = ["mix_tokens", "mix_weight", "mix_epoch", "mix_position"]
-    tokens = F.size(F.split(text, r"\s+")) if tokens is None else tokens
+    if tokens is None:
+        gaps = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in " \n"]
+        tokens = gaps[0] + gaps[1] + 1
     docs = docs.drop(*added)
     hashed = [name for name, kind in docs.dtypes if "map<" not in kind]
     dealt = docs.withColumns({
