@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (decontamination, language, mixing, near_duplicates, quality,
-                         sharding, token_counts)
+from cabflow.llm import (conversations, decontamination, language, line_duplicates, mixing,
+                         near_duplicates, quality, sharding, token_counts)
+from cabflow.llm import personal_data as data
 from cabflow.session import checkpoint_dir
 
 
@@ -68,3 +69,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality.fit(docs)).drop("text").checkpoint()
     return quality.judge_quality(scored).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept", "log_perplexity", "lower", "upper")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = data.find_personal_data(docs, data.train(docs))
+    return found.select("doc_id", *(data.count_kind(F.col("base_spans"), kind).alias(f"n_{kind}")
+                                    for kind in data.PATTERNS),
+                        F.sha2(data.as_text(F.col("base_spans")), 256).alias("base_sha256"),
+                        data.as_text(F.col("spans")).alias("spans"))
+
+
+def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation, written once for each of its speakers."""
+    return conversations.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier one, up to an edit."""
+    return line_duplicates.find_duplicate_lines(_table(spark, data_dir, "documents"))

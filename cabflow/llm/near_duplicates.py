@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.buckets import bounded, cells_of, join_up, link_cells
 from cabflow.llm.components import connected_components
 from cabflow.llm.words import SPACED_LOWER, by_bytes, find_words, mix, runs
 
 SHINGLE, BANDS, ROWS = 5, 32, 7
 #: Shingles of one comparison task: larger buckets are compared block by block.
 CELL_SHINGLES = 2_000_000
-_MAX_BROADCAST_ROWS = 2_000_000
 _rng = np.random.default_rng(5)
 _FACTOR = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -110,93 +110,39 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "shingles"])
 
 
-def link_bucket(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the sets into the same components as all similar pairs would.
-
-    One set at a time is compared with those it is not yet joined to, from
-    the smallest component up; what remains at the end is joined already.
-    """
-    count = len(sets)
-    size = np.array([len(s) for s in sets])
-    begin = np.cumsum(size) - size
-    place = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    present = np.zeros(place.max() + 1, bool)
-    share, width = percent / 100, signatures.shape[1]
+def _link(percent: int):
+    """Links of a cell: by signature first, then on the full sets."""
+    share, width = percent / 100, len(_FACTOR)
     enough = width * (share - 6 * np.sqrt(share * (1 - share) / width))
-    label, open_ = np.arange(count), np.ones(count, bool)
-    links = []
-    while True:
-        left = np.flatnonzero(open_)
-        members = np.bincount(label[left], minlength=count)
-        if np.count_nonzero(members) < 2:
-            return links
-        x = left[np.argmin(members[label[left]])]
-        open_[x] = False
-        others = left[label[left] != label[x]]
-        others = others[(signatures[others] == signatures[x]).sum(1) >= enough]
-        if len(others) == 0:
-            continue
-        own = place[begin[x]:begin[x] + size[x]]
-        present[own] = True
-        if len(others) > count // 4:
-            both = np.add.reduceat(present[place], begin, dtype=np.int64)[others]
-        else:
-            both = np.array([np.count_nonzero(present[place[begin[y]:begin[y] + size[y]]]) for y in others])
-        present[own] = False
-        for y in others[100 * both >= percent * (size[x] + size[others] - both)]:
-            if label[y] != label[x]:
-                links.append((x, y))
-                label[label == label[y]] = label[x]
 
+    def link(table: pa.Table) -> list[tuple[int, int]]:
+        count, shingles = table.num_rows, table["shingles"].combine_chunks()
+        begin = np.asarray(shingles.offsets)
+        size = np.diff(begin)
+        place = np.unique(shingles.values.to_numpy(), return_inverse=True)[1]
+        present = np.zeros(place.max() + 1, bool)
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(count, -1)
+
+        def compare(x: int, others: np.ndarray) -> np.ndarray:
+            others = others[(signatures[others] == signatures[x]).sum(1) >= enough]
+            own = place[begin[x]:begin[x + 1]]
+            present[own] = True
+            if len(others) > count // 4:
+                both = np.add.reduceat(present[place], begin[:-1], dtype=np.int64)[others]
+            else:
+                both = np.array([np.count_nonzero(present[place[begin[y]:begin[y + 1]]]) for y in others], int)
+            present[own] = False
+            return others[100 * both >= percent * (size[x] + size[others] - both)]
 
-def _link(percent: int):
-    def link(rows: list[pa.RecordBatch]) -> tuple[list[int], list[int]]:
-        table = pa.Table.from_batches(rows)
-        keys = table["key"].to_numpy()
-        shingles = table["shingles"].combine_chunks()
-        bounds, flat = np.asarray(shingles.offsets), shingles.values.to_numpy()
-        sets = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8)
-        links = link_bucket(sets, signatures.reshape(len(keys), -1), percent)
-        return [keys[x] for x, _ in links], [keys[y] for _, y in links]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by cell; a cell may go on in the next batch."""
-        held, cell = [], None
-        for batch in batches:
-            cells = batch.column(0).to_numpy()
-            cuts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if hi > lo:
-                    if held and cells[lo] != cell:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(x, pa.int64()) for x in link(held)], ["a", "b"])
-                        held = []
-                    cell = cells[lo]
-                    held.append(batch.slice(lo, hi - lo))
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in link(held)], ["a", "b"])
-
-    return run
-
-
-def _bounded(df: DataFrame) -> DataFrame:
-    """Mark a checkpointed table for broadcasting if it is small."""
-    return F.broadcast(df) if df.count() <= _MAX_BROADCAST_ROWS else df
+        return join_up(count, compare)
 
+    return link
 
-def find_near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text",
-                         row_id: str = "doc_id") -> DataFrame:
-    """``n_shingles``, ``component_id`` and ``kept`` of every document.
 
-    Documents whose sets share at least ``percent`` of their union are linked;
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks
-    the document that has it.  A link at the very threshold is missed with a
-    chance of 1 in 200,000, a closer one far less often.
+def _groups(docs: DataFrame, percent: int, text: str, row_id: str) -> tuple[DataFrame, DataFrame]:
+    """A sketch of every document, and the first document of each set that has others beside it.
 
-    Returns the id and these columns, one row for each row of ``docs``.
-    Texts that are null or have no word are linked with nothing.  Documents
-    without an id take part, but never name a component.
+    Documents are told apart by a hash of id and text, as ids may be missing.
     """
     docs = docs.select(F.col(row_id).alias("id"), F.xxhash64(row_id, text).alias("row"),
                        F.col(text).alias("text"))
@@ -205,35 +151,58 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text",
                                "bands array<long>, signature binary").checkpoint()
     # Documents with equal sets are one from here on.
     sets = (sketches.where("key is not null").groupBy("key").agg(
-        F.min("id").alias("id"), F.min("row").alias("row"), F.count("*").alias("copies"),
-        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"),
+        F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
         F.first("signature").alias("signature")).checkpoint())
-    banded = sets.select("key", "n", F.explode("bands").alias("band"))
-    # Most bands hold one set.  Of buckets with the same members, one is enough.
-    buckets = (banded.groupBy("band").agg(
-        F.count("*").alias("members"), F.sum("n").alias("size"),
-        F.bit_xor(F.xxhash64("key", "n")).alias("who")).where("members > 1")
-        .groupBy("who", "members").agg(F.min("band").alias("band"), F.max("size").alias("size"))
-        .select("band", F.ceil(F.col("size") / CELL_SHINGLES).cast("int").alias("blocks")).checkpoint())
-    own, other = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.col("other")
-    cells = (banded.join(_bounded(buckets), "band")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.xxhash64("band", F.least(own, other), F.greatest(own, other)).alias("cell"))
-             .checkpoint())
-    needed = sets.join(_bounded(cells.select("key").distinct().checkpoint()), "key", "left_semi")
-    full = (docs.join(_bounded(needed.select("row").checkpoint()), "row", "left_semi").select("text")
+    cells = cells_of(sets, CELL_SHINGLES)
+    needed = sets.join(bounded(cells.select("key").distinct().checkpoint()), "key", "left_semi")
+    full = (docs.join(bounded(needed.select("first.row").checkpoint()), "row", "left_semi").select("text")
             .mapInArrow(_sets, "key long, shingles array<long>"))
-    links = (cells.join(full, "key").join(needed.select("key", "signature"), "key")
-             .select("cell", "key", "shingles", "signature").repartition("cell")
-             .sortWithinPartitions("cell").mapInArrow(_link(percent), "a long, b long"))
+    links = link_cells(cells.join(full, "key").join(needed.select("key", "signature"), "key")
+                       .select("cell", "key", "shingles", "signature"), _link(percent))
     joined = connected_components(links)
     joined = joined.union(joined.select("root", "root").distinct())
-    tied = (sets.select("key", "id", "copies").join(joined, F.col("key") == F.col("node"), "left")
+    tied = (sets.select("key", "first", "copies").join(joined, F.col("key") == F.col("node"), "left")
             .where("copies > 1 or root is not null")
-            .select("key", "id", F.coalesce("root", "key").alias("root")))
-    first = tied.groupBy("root").agg(F.min("id").alias("component_id"))
-    labels = tied.join(first, "root").select("key", "component_id").checkpoint()
-    component = F.coalesce("component_id", "id")
-    return (sketches.select("id", "n_shingles", "key").join(_bounded(labels), "key", "left")
+            .select("key", "first", F.coalesce("root", "key").alias("root")))
+    first = tied.groupBy("root").agg(F.min("first").alias("first"))
+    return sketches, bounded(tied.select("key", "root").join(first, "root").select("key", "first").checkpoint())
+
+
+def find_near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text",
+                         row_id: str = "doc_id") -> DataFrame:
+    """``n_shingles``, ``component_id`` and ``kept`` of every document.
+
+    Documents whose sets share at least ``percent`` of their union are linked;
+    ``component_id`` is the smallest id that links lead to, and ``kept`` marks
+    the document that has it.  A link at the very threshold is missed with a
+    chance of 1 in 200,000, a closer one far less often.
+
+    Returns the id and these columns, one row for each row of ``docs``.
+    Texts that are null or have no word are linked with nothing.  Documents
+    without an id take part, but never name a component of others.
+    """
+    sketches, groups = _groups(docs, percent, text, row_id)
+    component = F.coalesce("first.id", "id")
+    return (sketches.select("id", "n_shingles", "key").join(groups, "key", "left")
             .select(F.col("id").alias(row_id), "n_shingles", component.alias("component_id"),
                     F.col("id").eqNullSafe(component).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text",
+                         row_id: str = "doc_id") -> DataFrame:
+    """The documents without all but the first, by id (null last), of each group.
+
+    Of rows that repeat both id and text one stays, also if they have no word.
+    """
+    sketches, groups = _groups(docs, percent, text, row_id)
+    rows = sketches.select("row", "key").join(groups, "key", "left").groupBy("row").agg(
+        F.count("*").alias("copies"), F.first(F.col("first.row")).alias("stays"))
+    told = rows.where("copies > 1 or row <> stays").select(
+        F.col("row").alias("__row"), F.coalesce(F.col("row") == F.col("stays"), F.lit(True)).alias("__stays")).checkpoint()
+    docs = docs.withColumn("__row", F.xxhash64(row_id, text))
+    single = docs.join(bounded(told), "__row", "left_anti")
+    repeated = told.where("__stays").select("__row").checkpoint()
+    if not repeated.isEmpty():
+        single = single.union(docs.join(bounded(repeated), "__row", "left_semi").dropDuplicates(["__row"]))
+    return single.drop("__row")

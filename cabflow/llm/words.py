@@ -48,7 +48,7 @@ _STEP = _rng.integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 _powers: list[tuple[np.ndarray, np.ndarray]] = []
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and of its inverse."""
     if size <= BLOCK_BYTES and _powers:
         return _powers[0]
@@ -128,7 +128,7 @@ def find_words(texts: pa.Array, kind: Kind) -> Words:
         cut = cut[cut > 0] - 1
         last[cut] = inside[cut]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
-        power, inverse = _power_tables(hi - lo)
+        power, inverse = power_tables(hi - lo)
         total = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(kind.value[part] * power[:hi - lo], out=total[1:])
         hashes.append(mix((total[e] - total[s]) * inverse[s]))

@@ -71,7 +71,11 @@ def test_repeated_and_missing_ids(spark):
     rows = near_duplicates.find_near_duplicates(docs).collect()
     assert sorted(map(str, ((r.doc_id, r.component_id, r.kept) for r in rows))) == [
         "(1, 1, True)", "(1, 1, True)", "(2, 2, True)", "(None, 1, False)", "(None, None, True)"]
-    assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(str, map(tuple, left))) == [
+        "(1, 'one text of more than five words')", "(2, None)", "(None, 'another text')"]
+    for find in (near_duplicates.find_near_duplicates, near_duplicates.drop_near_duplicates):
+        assert find(docs.limit(0)).count() == 0
 
 
 def test_components_of_a_chain_and_random_links(spark):
