@@ -104,7 +104,7 @@ def token_count(text: Column, model_file: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = make(model)
         for texts in batches:
-            counts = [counter(part) for part in by_bytes(texts)]
+            counts = [counter(part) for part in by_bytes(texts, 8 << 20)]
             yield pa.array(np.concatenate(counts) if counts else [], pa.int64())
 
     return count(text)

@@ -151,7 +151,7 @@ def runs(hashes: np.ndarray, length: int, at: np.ndarray | None = None) -> np.nd
     return mix(total)
 
 
-def by_bytes(texts: pa.Array, limit: int = 8 << 20) -> Iterator[pa.Array]:
+def by_bytes(texts: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
     """Slices of a column that hold about ``limit`` bytes of text each, one row at least."""
     _, bounds = utf8(texts)
     at = 0
