@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,8 +132,11 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
                           .withColumn("_dx", F.explode(offsets))
                           .withColumn("cell_y", F.col("_cy") + F.col("_dy"))
                           .withColumn("cell_x", F.col("_cx") + F.col("_dx")))
-        ny, nx = _cells(F.col("n_lat"), F.col("n_lon"), size)
-        grid = node_pts.withColumn("cell_y", ny).withColumn("cell_x", nx)
+        ny, nx = _cells(F.col("n_lat"), F.col("n_lon") + F.col("_turn"), size)
+        # Nodes near the 180th meridian also stand on its other side.
+        turns = F.filter(F.array(*[F.lit(d) for d in (-360.0, 0.0, 360.0)]),
+                         lambda d: F.abs(F.col("n_lon") + d) <= 180 + 3 * size)
+        grid = node_pts.withColumn("_turn", F.explode(turns)).withColumn("cell_y", ny).withColumn("cell_x", nx)
         cands = (probe.join(grid, ["region", "cell_y", "cell_x"])
                       .withColumn("distance_m", haversine_m(F.col("p_lat"), F.col("p_lon"),
                                                             F.col("n_lat"), F.col("n_lon"))))
@@ -166,8 +167,3 @@ def _union_all(parts: list[DataFrame], keys: list[str], empty_source: DataFrame)
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def degrees_for_metres(metres: float) -> float:
-    """Rough cell size in degrees of latitude for a distance in metres."""
-    return math.degrees(metres / EARTH_RADIUS_M)

@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many input files the offsets table is joined without a
-# broadcast hint (AQE still broadcasts it if it turns out small).
-MAX_BROADCAST_FILES = 200_000
-
-
 def _offsets(counts: DataFrame, key: str, count_col: str) -> DataFrame:
     """Exclusive running total of ``count_col`` in ``key`` order.
 
@@ -34,12 +29,14 @@ def with_dense_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
     filtered, so that row positions inside a file are dense.
     """
     counts = df.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_file_path", "_n")
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return (df.join(offsets, "_file_path")
+    # Two numbers for each file, about 16 MB for a million files: always broadcast.
+    alone = F.count(F.lit(1)).over(Window.partitionBy("_file")) == 1
+    offsets = (_offsets(counts, "_file_path", "_n").withColumn("_file", F.xxhash64("_file_path"))
+               .select("_file", F.when(alone, F.col("_offset")).otherwise(
+                   F.raise_error(F.lit("two input paths have the same hash"))).alias("_offset")))
+    return (df.withColumn("_file", F.xxhash64("_file_path")).join(F.broadcast(offsets), "_file")
               .withColumn(id_col, (F.col("_offset") + F.col("_row_index")).cast("long"))
-              .drop("_file_path", "_row_index", "_offset"))
+              .drop("_file", "_file_path", "_row_index", "_offset"))
 
 
 def permutation_key(seed: int, key: str | Column) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cabflow.schemas import ROUTE_SCHEMA
 
-DEFAULT_PAIRS_PER_TASK = 32
+DEFAULT_PAIRS_PER_TASK = 64
 
 
 def _reverse_distances(radj: dict, target: int) -> dict:
@@ -74,9 +74,15 @@ def _best_path(adj: dict, h: dict, start_path: tuple, start_cost: float, target:
     return None
 
 
-def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k: int):
+def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k: int,
+                   rounding: float = 1e-11):
     """Up to k loopless (cost, path) in ascending (cost, path) order.
 
+    Sums of fractions depend on the order of adding, so all paths within
+    ``rounding`` (a share of the length) of the k-th are found before the
+    first k are taken by length and nodes.  Whole lengths add up exactly and
+    need none.
+
     Spur searches are skipped when they cannot matter: a spur path from
     position i costs at least the root cost plus the cheapest allowed first
     edge and its distance to the target (``h`` is a lower bound).  When at
@@ -92,9 +98,10 @@ def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k
     found = [first]
     seen = {first[1]}
     candidates: list = []
-    while len(found) < k:
+    while len(found) < k or rounding:
         last = found[-1][1]
         needed = k - len(found)
+        limit = found[k - 1][0] * (1 + rounding) if needed <= 0 else math.inf
         spurs = []
         root_cost = 0.0
         for i in range(len(last) - 1):
@@ -111,17 +118,17 @@ def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k
                 spurs.append((root_cost + bound, i, root, root_cost, banned_nodes, banned_edges))
         spurs.sort(key=lambda t: (t[0], t[1]))
         for bound, _, root, rc, banned_nodes, banned_edges in spurs:
-            cheaper = sum(1 for c in candidates if c[0] < bound)
-            if cheaper >= needed:
+            cheaper = sum(1 for c in candidates if c[0] * (1 + rounding) < bound)
+            if bound > limit or 0 < needed <= cheaper:
                 break
             res = _best_path(adj, h, root, rc, target, banned_nodes, banned_edges)
             if res is not None and res[1] not in seen:
                 seen.add(res[1])
                 heapq.heappush(candidates, res)
-        if not candidates:
+        if not candidates or candidates[0][0] > limit:
             break
         found.append(heapq.heappop(candidates))
-    return found
+    return sorted(found)[:k]
 
 
 def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -139,6 +146,7 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
         weight[(u, v)] = w
     for nbrs in adj.values():
         nbrs.sort()
+    rounding = 0.0 if all(float(w).is_integer() for w in weight.values()) else 1e-11
     heuristics: dict = {}
     out = defaultdict(list)
     for region, pair_id, origin, target in zip(pairs["region"].tolist(), pairs["pair_id"].tolist(),
@@ -152,7 +160,8 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
         if target not in heuristics:
             heuristics[target] = _reverse_distances(radj, target)
         for rank, (cost, path) in enumerate(
-                yen_k_shortest(adj, weight, heuristics[target], origin, target, k), start=1):
+                yen_k_shortest(adj, weight, heuristics[target], origin, target, k, rounding),
+                start=1):
             out["region"].append(region)
             out["pair_id"].append(int(pair_id))
             out["rank"].append(rank)
@@ -164,8 +173,7 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
 
 
 def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
-                     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-                     max_buckets: int | None = None) -> DataFrame:
+                     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Ranked loopless paths for every pair.
 
     ``pairs``: region, pair_id, origin, destination (node ids).
@@ -173,15 +181,15 @@ def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
     Returns region, pair_id, rank (1..), length_m, path (array of node ids);
     fewer than k rows when fewer paths exist, none when unreachable.
 
-    A region's pairs are spread over ceil(pairs / ``pairs_per_task``)
-    buckets, at most ``max_buckets`` (default: twice the default
-    parallelism), so copies of a region's graph never exceed what the
-    cluster can work on at once.
+    Pairs with the same ends are searched once.  A region's pairs are spread
+    over ceil(pairs / ``pairs_per_task``) buckets, so a task holds about that
+    many, however many there are; each bucket gets a copy of its region's graph.
     """
-    cap = max_buckets or 2 * pairs.sparkSession.sparkContext.defaultParallelism
+    asked = pairs
+    pairs = asked.groupBy("region", "origin", "destination").agg(F.min("pair_id").alias("pair_id"))
+    same = asked.join(pairs.withColumnRenamed("pair_id", "searched"), ["region", "origin", "destination"])
     counts = (pairs.groupBy(F.col("region").alias("_r"))
-                   .agg(F.least(F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)),
-                                F.lit(cap)).cast("int").alias("_nb")))
+                   .agg(F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)).cast("int").alias("_nb")))
     bucketed_pairs = (pairs.join(counts, F.col("region") == F.col("_r"))
                       .withColumn("bucket", F.pmod(F.xxhash64("pair_id"), F.col("_nb")).cast("int"))
                       .select(*[F.col(c).alias(c) for c in
@@ -194,6 +202,8 @@ def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _search_group(left, right, k)
 
-    return (bucketed_pairs.groupBy("region", "bucket")
-            .cogroup(bucketed_edges.groupBy("region", "bucket"))
-            .applyInPandas(search, schema=ROUTE_SCHEMA))
+    routes = (bucketed_pairs.groupBy("region", "bucket")
+              .cogroup(bucketed_edges.groupBy("region", "bucket"))
+              .applyInPandas(search, schema=ROUTE_SCHEMA).withColumnRenamed("pair_id", "searched"))
+    return routes.join(same.select("region", "searched", "pair_id"), ["region", "searched"]).select(
+        *ROUTE_SCHEMA.fieldNames())

@@ -29,7 +29,7 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
 
 
 def drivable_ways(ways: DataFrame) -> DataFrame:
-    highway_ok = ~F.col("highway").isin(*NON_DRIVABLE_HIGHWAYS)
+    highway_ok = F.coalesce(~F.col("highway").isin(*NON_DRIVABLE_HIGHWAYS), F.lit(True))
     access_ok = F.coalesce(~F.col("access").isin(*PRIVATE_ACCESS), F.lit(True))
     return ways.filter(highway_ok & access_ok)
 

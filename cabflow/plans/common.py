@@ -9,7 +9,7 @@ from cabflow import sources
 from cabflow.operators.enrich import city_weather, zone_dimension
 from cabflow.operators.weather import check_responses, decode_responses, latest_hourly
 from cabflow.session import broadcast_checked, code_version, table_root
-from cabflow.sources.sinks import input_fingerprint, path_exists, write_table
+from cabflow.sources.sinks import input_fingerprint, table_exists, write_table
 
 # The city whose weather applies to the trip table.
 TRIP_CITY = "Port Calder"
@@ -45,7 +45,7 @@ def materialized(spark: SparkSession, data_dir: str, name: str, tables: list[str
     paths = [sources.table_path(data_dir, t) for t in tables]
     key = input_fingerprint(spark, paths) + "-" + code_version()
     path = output_path(spark, data_dir, f"{name}/{key}")
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not table_exists(spark, path):
         write_table(build(), path)
     return spark.read.parquet(path)
 

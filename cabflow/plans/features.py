@@ -20,7 +20,8 @@ from cabflow.operators.clean import drop_negative, sigma_bounds, sigma_filter, s
 from cabflow.operators.enrich import join_zones
 from cabflow.plans.common import (TRIP_CITY, TRIP_INPUTS, TRIP_WEATHER, boroughs,
                                   materialized, output_path, trip_weather)
-from cabflow.sources.sinks import replace_partitions
+from cabflow.plans.ingest import month_start
+from cabflow.sources.sinks import replace_partition
 
 # Columns every prepared table shares (after the label).
 SHARED_COLUMNS = [
@@ -181,17 +182,16 @@ def features_monthly_refresh(spark: SparkSession, data_dir: str, month: str = "2
 
     Enriched rows whose exact pickup falls in the month are cleaned with
     statistics of that month only; the month's partition is replaced
-    (dynamic partition overwrite), other months stay untouched, and a
+    even if none is left, other months stay untouched, and a
     rerun yields the same table.
     """
-    start = F.to_date(F.lit(month))
+    start = F.lit(month_start(month))
     snap = write_enriched(spark, data_dir)
     in_month = snap.filter((F.col("pickup_ts") >= F.to_timestamp_ntz(start))
                            & (F.col("pickup_ts") < F.to_timestamp_ntz(F.add_months(start, 1))))
-    rows = features_full(in_month, keep=["trip_id"]).withColumn("feature_month", start)
+    rows = features_full(in_month, keep=["trip_id"])
     path = table_path or output_path(spark, data_dir, "features_by_month")
-    replace_partitions(rows, path, ["feature_month"])
-    month_rows = spark.read.parquet(path).filter(F.col("feature_month") == start)
+    month_rows = replace_partition(rows, path, "feature_month", month_start(month))
     return month_rows.select("feature_month", "duration_h", "distance_mi", "pu_location_id",
                              "do_location_id", "fare_amount", "pickup_day",
                              "pickup_minutes_after_midnight")

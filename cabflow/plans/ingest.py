@@ -4,9 +4,8 @@ The job reads every stored trip row with the declared 20-column schema
 (failing on a missing column), gives each row a ``trip_id``, and splits
 the rows into the month's trip partition and a quarantine of rows dated
 outside the month (or without a pickup time).  Both outputs are written
-with dynamic partition overwrite keyed by the month, so a rerun - after a
-success or after a crash half way - replaces the month instead of adding
-to it.
+as the month's partition, so a rerun - after a success or after a crash
+half way - replaces the month, also by nothing, instead of adding to it.
 """
 
 from __future__ import annotations
@@ -19,10 +18,10 @@ from pyspark.sql import functions as F
 from cabflow import sources
 from cabflow.plans.common import output_path
 from cabflow.schemas import TRIP_RENAMES, TRIP_SCHEMA
-from cabflow.sources.sinks import replace_partitions
+from cabflow.sources.sinks import replace_partition
 
 # Bits reserved for the row number inside one month's ingest.
-ROW_BITS = 40
+ROW_BITS = 48
 
 TRIP_COLUMNS = [TRIP_RENAMES.get(f.name, f.name) for f in TRIP_SCHEMA.fields]
 
@@ -66,10 +65,8 @@ def ingest_trips(spark: SparkSession, data_dir: str, month: str = "2026-01-01",
     kept, quarantined = split_month(with_id, m)
     tpath = trips_path or output_path(spark, data_dir, "trips")
     qpath = quarantine_path or output_path(spark, data_dir, "trips_quarantine")
-    replace_partitions(kept.select("trip_id", *TRIP_COLUMNS, "trip_month"), tpath, ["trip_month"])
-    replace_partitions(quarantined.select("trip_id", *TRIP_COLUMNS, "reason", "ingest_month"),
-                       qpath, ["ingest_month"])
-    table = spark.read.parquet(tpath).filter(F.col("trip_month") == F.lit(m))
+    table = replace_partition(kept.select("trip_id", *TRIP_COLUMNS), tpath, "trip_month", m)
+    replace_partition(quarantined.select("trip_id", *TRIP_COLUMNS, "reason"), qpath, "ingest_month", m)
     return table.select("trip_id", "vendor_id", "pickup_ts", "dropoff_ts", "distance_mi",
                         "pu_location_id", "do_location_id", "fare_amount", "total_amount",
                         "trip_month")

@@ -27,11 +27,15 @@ from pyspark.sql import functions as F
 
 from cabflow import sources
 from cabflow.functions.numeric import round_half_even
+from cabflow.functions.time import calendar_parts, round_to_hour
+from cabflow.operators.enrich import join_zones
 from cabflow.operators.ids import seeded_permutation
 from cabflow.plans import features as feat
-from cabflow.plans.common import output_path
+from cabflow.plans.common import TRIP_CITY, TRIP_WEATHER, boroughs, output_path, trip_weather
+from cabflow.schemas import NEW_TRIP_SCHEMA, TRIP_RENAMES
 from cabflow.session import checkpoint_dir, code_version
-from cabflow.sources.sinks import input_fingerprint, path_exists, replace_partitions, write_table
+from cabflow.sources.sinks import (has_partitions, input_fingerprint, replace_partitions, table_exists,
+                                   write_table)
 
 SPLIT_SEED = 123
 # Size of the largest-residual report of the full preset.
@@ -181,7 +185,7 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
     params = PRESETS["full" if preset == "pre_trip" else preset]
     run_id = f"{preset}-{input_fingerprint(spark, _input_tables(data_dir))}-{code_version()}"
     paths = RunPaths(run_id, output_path(spark, data_dir, f"runs/{run_id}"))
-    if not force and path_exists(spark, paths.summary):
+    if not force and table_exists(spark, paths.summary):
         return paths
 
     rows = split_rows(training_rows(spark, data_dir, preset)).checkpoint(eager=True)
@@ -284,15 +288,51 @@ def residuals_by_borough(spark: SparkSession, data_dir: str, preset: str = "full
         F.sqrt(F.avg(err * err)).alias("rmse_h"), F.max(F.abs(err)).alias("max_abs_error_h"))
 
 
+def saved_run(spark: SparkSession, data_dir: str, preset: str) -> RunPaths:
+    """The latest saved run of a preset; one is trained only if there is none."""
+    log = output_path(spark, data_dir, "run_log")
+    if has_partitions(spark, log, "run"):
+        latest = (spark.read.parquet(log).where(F.col("preset") == preset)
+                  .select("run_id", F.col("_metadata.file_modification_time").alias("saved"))
+                  .agg(F.max_by("run_id", "saved")).first()[0])
+        if latest:
+            return RunPaths(latest, output_path(spark, data_dir, f"runs/{latest}"))
+    return train_run(spark, data_dir, preset)
+
+
 def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict durations of the current trips with the saved pickup-time
-    model: the model is loaded from storage, not retrained."""
-    paths = train_run(spark, data_dir, "pre_trip")
-    model = PipelineModel.load(paths.model)
-    rows = feat.write_features_full(spark, data_dir)
-    scored = model.transform(rows.select("trip_id", feat.LABEL, *PRE_TRIP_FEATURES))
-    return scored.select("trip_id", "pu_location_id", "do_location_id", "distance_mi",
-                         F.col("prediction").alias("predicted_duration_h"))
+    """Expected duration of every ride that has begun, from the saved pickup-time model.
+
+    Rides without a known borough, an hourly weather row or another feature
+    get a null.  Nothing is trained if a run is saved.
+    """
+    rides = sources.read_table(spark, sources.table_path(data_dir, "new_trips"), NEW_TRIP_SCHEMA)
+    rides = rides.withColumnsRenamed(TRIP_RENAMES)
+    rows = join_zones(rides, boroughs(spark, data_dir, complete_only=True), attributes=("borough",))
+    rows = rows.withColumn("weather_ts", round_to_hour(F.col("pickup_ts"))).join(
+        trip_weather(spark, data_dir, TRIP_CITY, TRIP_WEATHER, complete_only=True), "weather_ts", "left")
+    rows = rows.withColumns(calendar_parts(F.col("pickup_ts"), "pickup_",
+                                           parts=("month", "day", "minutes_after_midnight")))
+    model = PipelineModel.load(saved_run(spark, data_dir, "pre_trip").model)
+    scored = model.transform(rows.dropna(subset=PRE_TRIP_FEATURES)).select("ride_id", "prediction")
+    return rides.join(scored, "ride_id", "left").select(
+        "ride_id", "pickup_ts", "pu_location_id", "do_location_id", "distance_mi",
+        F.col("prediction").alias("predicted_duration_h"))
+
+
+def training_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean and deviation of the durations in each split, beside the run's error there."""
+    parts = []
+    for preset in ("basic", "full"):
+        run = train_run(spark, data_dir, preset)
+        labels = split_rows(training_rows(spark, data_dir, preset)).groupBy("split").agg(
+            F.count(F.lit(1)).alias("trips"), F.avg(feat.LABEL).alias("label_mean_h"),
+            F.stddev_samp(feat.LABEL).alias("label_std_h"))
+        errors = spark.read.parquet(run.history).groupBy(F.col("dataset").alias("split")).agg(
+            F.max_by("rmse", "round").alias("rmse"))
+        parts.append(labels.join(errors, "split").select(F.lit(preset).alias("preset"), "split", "trips",
+                                                         "label_mean_h", "label_std_h", "rmse"))
+    return parts[0].unionByName(parts[1])
 
 
 def encode_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,8 +369,17 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.groupBy("split").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def prediction_for_trip(spark: SparkSession, data_dir: str, trip_id: int,
+def prediction_for_trip(spark: SparkSession, data_dir: str, trip_id: int | None = None,
                         preset: str = "full") -> DataFrame:
-    """The test-row prediction of one trip, looked up by its id (a filter on
-    the saved predictions, not a scan in row order)."""
-    return _predictions(spark, data_dir, preset).filter(F.col("trip_id") == F.lit(trip_id))
+    """A saved model's prediction for one test trip, by default the one with the smallest id.
+
+    No row if the id is unknown, cleaned away or one of the training rows.
+    """
+    tested = _predictions(spark, data_dir, preset)
+    if trip_id is None:
+        trip_id = tested.agg(F.min("trip_id")).first()[0]
+    prepared = feat.write_features_basic if preset == "basic" else feat.write_features_full
+    trip = prepared(spark, data_dir).select("trip_id", "pu_location_id", "do_location_id")
+    wanted = F.col("trip_id") == F.lit(trip_id).cast("long")
+    return tested.where(wanted).join(trip.where(wanted), "trip_id").select(
+        "trip_id", "pu_location_id", "do_location_id", "actual", "predicted", "residual_h")

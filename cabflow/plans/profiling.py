@@ -27,7 +27,8 @@ def validity_predicates() -> dict:
 
 
 def trip_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_shape(sources.raw_trips(spark, data_dir))
+    """Columns and types as they are stored, not as jobs read them."""
+    return profile.table_shape(spark.read.parquet(sources.table_path(data_dir, "taxi_trips")))
 
 
 def trip_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cabflow.operators import roads
 from cabflow.operators.paths import k_shortest_paths as search_paths
 from cabflow.plans.common import output_path
 from cabflow.session import checkpoint_dir, code_version
-from cabflow.sources.sinks import input_fingerprint, path_exists, write_table
+from cabflow.sources.sinks import input_fingerprint, table_exists, write_table
 
 K_ROUTES = 3
 
@@ -63,8 +63,11 @@ def snapped_ends(spark: SparkSession, data_dir: str, edge_df: DataFrame | None =
     ends = geo.request_ends(sources.route_requests(spark, data_dir))
     located = geo.geocode(ends, sources.place_names(spark, data_dir)).filter(F.col("lat").isNotNull())
     nodes = _graph_nodes_with_points(spark, data_dir, e)
-    return geo.nearest_nodes(located.select("request_id", "end", "region", "lat", "lon"),
-                             nodes, ["request_id", "end"])
+    # Popular addresses are searched once, however many requests name them.
+    located = located.withColumn("point", F.xxhash64("region", "lat", "lon"))
+    nearest = geo.nearest_nodes(located.select("point", "region", "lat", "lon").dropDuplicates(["point"]),
+                                nodes, ["point"])
+    return located.select("request_id", "end", "point").join(nearest, "point").drop("point")
 
 
 def nearest_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +106,15 @@ def _request_routes(spark: SparkSession, data_dir: str, k: int = K_ROUTES):
     return routes, pairs
 
 
+def snapped_pair_paths(spark: SparkSession, data_dir: str, k: int = K_ROUTES) -> DataFrame:
+    """Ranked paths of every distinct pair of nodes that requests ask for, and how many do."""
+    routes, pairs = _request_routes(spark, data_dir, k)
+    asked = pairs.groupBy("region", "origin", "destination").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("pair_id").alias("pair_id"))
+    return asked.join(routes, ["region", "pair_id"]).select(
+        "region", "origin", "destination", "requests", "rank", "length_m", "path")
+
+
 def _routes_root(spark: SparkSession, data_dir: str) -> str:
     tables = [sources.table_path(data_dir, t) for t in ("route_requests", "place_names",
                                                           "road_nodes", "road_ways")]
@@ -120,7 +132,7 @@ def route_addresses(spark: SparkSession, data_dir: str, k: int = K_ROUTES,
     """
     root = _routes_root(spark, data_dir)
     routes_path, status_path = f"{root}/routes_k{k}", f"{root}/status_k{k}"
-    if not (reuse and path_exists(spark, status_path)):
+    if not (reuse and table_exists(spark, status_path)):
         routes, pairs = _request_routes(spark, data_dir, k)
         table = write_table(routes.select(F.col("pair_id").alias("request_id"), "rank",
                                           "length_m", "path"), routes_path)

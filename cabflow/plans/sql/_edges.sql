@@ -1,7 +1,7 @@
 nodes AS (SELECT DISTINCT region, node_id, lat, lon FROM road_nodes),
 drivable AS (
   SELECT * FROM road_ways
-  WHERE highway NOT IN ('footway', 'cycleway', 'service') AND NOT coalesce(access = 'private', false)
+  WHERE coalesce(highway, '') NOT IN ('footway', 'cycleway', 'service') AND NOT coalesce(access = 'private', false)
 ),
 positions AS (
   SELECT region, way_id, oneway, node_ids, unnest(range(1, len(node_ids))) AS i FROM drivable

@@ -11,7 +11,7 @@ from cabflow import sources
 from cabflow.operators import weather
 from cabflow.plans.common import TRIP_CITY, output_path
 from cabflow.schemas import WEATHER_MEASURES
-from cabflow.sources.sinks import path_exists, replace_partitions, write_csv, write_table
+from cabflow.sources.sinks import has_partitions, replace_partitions, write_csv, write_table
 
 HOURLY_OUTPUT = ["city", "weather_ts", *[name for _, name in WEATHER_MEASURES], "response_id"]
 
@@ -34,7 +34,7 @@ def upsert_hourly(spark: SparkSession, incoming: DataFrame, table_path: str) ->
     checkpointed (the result must not depend on the files it replaces) and
     written with dynamic partition overwrite.
     """
-    if path_exists(spark, table_path):
+    if has_partitions(spark, table_path, "city"):
         cities = incoming.select("city").distinct()
         existing = spark.read.parquet(table_path).join(F.broadcast(cities), "city", "left_semi")
         merged = weather.merge_hourly(existing, incoming)

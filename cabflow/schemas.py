@@ -127,3 +127,10 @@ ROUTE_SCHEMA = T.StructType([
     T.StructField("length_m", T.DoubleType()),
     T.StructField("path", T.ArrayType(T.LongType())),
 ])
+
+# Rides that have begun and not yet ended.
+NEW_TRIP_SCHEMA = T.StructType([
+    T.StructField("ride_id", T.LongType()),
+    *(TRIP_SCHEMA[name] for name in ("tpep_pickup_datetime", "trip_distance", "RatecodeID", "PULocationID",
+                                     "DOLocationID", "congestion_surcharge")),
+])

@@ -1,11 +1,10 @@
-"""Table writers.  Every write goes through Spark's own commit protocol;
-partition replacement uses dynamic partition overwrite, so a rerun replaces
-exactly the partitions it produces and a failed attempt leaves no partial
-partition behind."""
+"""Table writers.  Every write goes through Spark's own commit protocol, and
+none depends on the session's overwrite mode."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -16,13 +15,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_table`` finished at ``path``; a stopped write doesn't count."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def has_partitions(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether any partition by ``name`` was committed at ``path``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return it read back."""
-    w = df.write.mode("overwrite")
+    """Replace the whole table at ``path`` and return it read back, types unchanged."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -33,6 +44,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, name: str, value: object) -> DataFrame:
+    """Replace the partition ``name=value`` by all of ``df``, also if that is empty.
+
+    Other partitions stay.  Returns the partition read back.
+    """
+    return write_table(df.drop(name), f"{path}/{name}={value}").withColumn(name, F.lit(value))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line and no index column; NULL becomes an empty field."""
     (df.write.mode("overwrite")

@@ -31,16 +31,21 @@ from cabflow.schemas import TRIP_SCHEMA
 from cabflow.session import checkpoint_dir
 from cabflow.sources.sinks import replace_partitions, write_table
 
-# Files taken per micro-batch; also bounds the file number inside a batch id.
-MAX_FILES_PER_TRIGGER = 64
-ROW_BITS = 36
-FILE_BITS = 8
+# A trip id holds the batch (20 bits), the file in the batch and the row in the file.
+FILE_BITS = 14
+ROW_BITS = 29
+FILES_PER_BATCH = 1024
 
 
-def trip_stream(spark: SparkSession, source_glob: str) -> DataFrame:
-    """Arriving trip files as a stream (declared schema, no inference)."""
+def trip_stream(spark: SparkSession, source_glob: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Arriving trip files as a stream (declared schema, no inference).
+
+    A backlog is worked off in batches of ``files_per_batch`` files.
+    """
+    if not 0 < files_per_batch <= 1 << FILE_BITS:
+        raise ValueError(f"files_per_batch must be between 1 and {1 << FILE_BITS}")
     return (spark.readStream.schema(TRIP_SCHEMA)
-                 .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+                 .option("maxFilesPerTrigger", files_per_batch)
                  .parquet(source_glob)
                  .select("*", F.col("_metadata.file_path").alias("_file_path"),
                          F.col("_metadata.row_index").alias("_row_index")))
@@ -83,7 +88,8 @@ def batch_trip_ids(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str, month: str = "2026-01-01",
-                       source_glob: str | None = None) -> DataFrame:
+                       source_glob: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest trip files continuously into the month-partitioned trip table
     and the quarantine; each micro-batch lands exactly once."""
     checkpoint_dir(spark)
@@ -102,7 +108,7 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, month: str = "2026-01
                                       .withColumn("batch_id", F.lit(batch_id)),
                            qpath, ["ingest_month", "batch_id"])
 
-    q = (trip_stream(spark, src).writeStream.foreachBatch(apply)
+    q = (trip_stream(spark, src, files_per_batch).writeStream.foreachBatch(apply)
          .option("checkpointLocation", _stream_state_dir(spark, data_dir, "ingest/_checkpoint"))
          .trigger(availableNow=True).start())
     _run(q)

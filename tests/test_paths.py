@@ -1,5 +1,6 @@
 """k shortest loopless paths against exhaustive enumeration."""
 
+import random
 from collections import defaultdict
 
 import pandas as pd
@@ -86,3 +87,20 @@ def test_distributed_search_matches_local(spark):
     for i, (o, d) in enumerate([(1, 6), (6, 1), (2, 5), (3, 3)] * 10):
         expected = [(rank, c, p) for rank, (c, p) in enumerate(search(SMALL_GRAPH, o, d, 3), 1)]
         assert sorted(by_pair.get(i, [])) == expected
+
+
+def test_fractional_lengths_with_ties():
+    rng = random.Random(7)
+    for _ in range(1500):
+        edges = [(rng.randrange(7), rng.randrange(7), rng.choice([0.1, 0.2, 0.3, 0.7, 1.1])) for _ in range(20)]
+        edges = [e for e in edges if e[0] != e[1]]
+        assert search(edges, 0, 6, 3) == brute_force(edges, 0, 6, 3)
+
+
+def test_many_pairs_of_one_region_are_spread_and_repeats_searched_once(spark):
+    weights = spark.createDataFrame([("r", u, v, float(x)) for u, v, x in SMALL_GRAPH if (u, v, x) != (2, 4, 200)],
+                                    "region string, u long, v long, weight double")
+    pairs = spark.createDataFrame([("r", i, 1, 6) for i in range(500)],
+                                  "region string, pair_id long, origin long, destination long")
+    rows = k_shortest_paths(pairs, weights, 3).collect()
+    assert len(rows) == 1500 and {r.pair_id for r in rows} == set(range(500))
