@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.buckets import bounded
 from cabflow.llm.words import (BLOCK_BYTES, LINES, SPACED, Words, by_bytes, find_words, mix, runs,
                                utf8)
 
@@ -220,7 +221,7 @@ def judge_quality(scored: DataFrame, width: float = 4.0, lang: str = "lang") ->
     bands = (scored.where("not base_failed").groupBy(key.alias("__lang"))
              .agg(F.percentile_approx("log_perplexity", [0.1, 0.5, 0.9], 10_000).alias("__part"))
              .select("__lang", (middle - width * (middle - low)).alias("lower"),
-                     (middle + width * (high - middle)).alias("upper")))
+                     (middle + width * (high - middle)).alias("upper")).checkpoint())
     usual = F.coalesce(F.col("log_perplexity").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return (scored.drop("lower", "upper", "kept").withColumn("__lang", key).join(bands, "__lang", "left")
+    return (scored.drop("lower", "upper", "kept").withColumn("__lang", key).join(bounded(bands), "__lang", "left")
             .withColumn("kept", ~F.col("base_failed") & usual).drop("__lang"))
