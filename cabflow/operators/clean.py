@@ -41,11 +41,6 @@ def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
     return df.drop(*cols)
 
 
-def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep rows where every listed column is present (NaN counts as missing)."""
-    return df.dropna(how="any", subset=cols)
-
-
 def sigma_bounds(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
     """One row: n, mean, sample deviation and mean -/+ k deviations of ``col``."""
     c = F.col(col)
@@ -56,12 +51,6 @@ def sigma_bounds(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
                         (F.col("mean") + F.lit(k) * F.col("std")).alias("upper"))
 
 
-def within_bounds(value: Column, lower: Column, upper: Column, std: Column) -> Column:
-    """Inclusive bound test that keeps everything when the deviation is 0 or
-    undefined (a constant column or a single row)."""
-    return value.isNotNull() & (std.isNull() | (std == 0) | value.between(lower, upper))
-
-
 def sigma_keep(col: str, stats) -> Column:
     """Row condition of the three-sigma rule for a collected ``sigma_bounds`` row.
 

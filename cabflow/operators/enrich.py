@@ -87,19 +87,3 @@ def join_weather(trips: DataFrame, weather: DataFrame, ts: Column | str = "picku
     t = F.col(ts) if isinstance(ts, str) else ts
     keyed = trips.withColumn(key_col, round_to_hour(t))
     return keyed.join(weather, key_col, how)
-
-
-def join_place_names(trips: DataFrame, zones: DataFrame, aliases: DataFrame,
-                     pu_key: str = "pu_location_id", do_key: str = "do_location_id") -> DataFrame:
-    """Street-map place names for both trip ends; trips missing either are dropped.
-
-    Aliases are resolved to one name per key first, so no trip is multiplied.
-    """
-    names = zones.join(resolved_aliases(aliases), zones["Zone"] == F.col("NTA"), "inner") \
-                 .select(F.col("LocationID").alias("location_id"), "place_name")
-    out = trips
-    for prefix, key in (("pu_", pu_key), ("do_", do_key)):
-        side = names.select(F.col("location_id").alias(f"_{prefix}key"),
-                            F.col("place_name").alias(f"{prefix}place"))
-        out = out.join(side, out[key] == side[f"_{prefix}key"], "inner").drop(f"_{prefix}key")
-    return out
