@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _offsets(counts: DataFrame, key: str, count_col: str) -> DataFrame:
     """Exclusive running total of ``count_col`` in ``key`` order.
 
@@ -87,6 +88,35 @@ def seeded_permutation(df: DataFrame, key: str, seed: int,
                           position_col).drop("_perm")
 
 
-def row_at(df: DataFrame, id_col: str, position: int) -> DataFrame:
-    """The row whose dense id equals ``position`` (a filter, no scan order)."""
-    return df.filter(F.col(id_col) == F.lit(position))
+def nth_smallest(df: DataFrame, column: str, n: int) -> int:
+    """The n-th smallest value (from 1) of a column of longs.
+
+    Each pass counts the values by 16 more of their bits and goes on with
+    those that hold the answer, so at most 65,536 counts reach the driver.
+    """
+    found, rest = None, df.select(F.col(column).alias("value"))
+    for shift in (48, 32, 16, 0):
+        if found is not None:
+            rest = rest.where(F.shiftright("value", shift + 16) == found)
+        counts = rest.groupBy(F.shiftright("value", shift).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+        for start, count in sorted(counts.collect()):
+            found = start
+            if n <= count:
+                break
+            n -= count
+    return found
+
+
+def rows_between(df: DataFrame, first: int, last: int, id_col: str = "trip_id") -> DataFrame:
+    """The rows that ``with_dense_ids`` numbers ``first`` to ``last``, for short ranges.
+
+    Only the files that hold them are read.
+    """
+    counts = df.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_n"))
+    files = (_offsets(counts, "_file_path", "_n").join(counts, "_file_path")
+             .where((F.col("_offset") <= last) & (F.col("_offset") + F.col("_n") > first)).collect())
+    path = F.col("_file_path")
+    offset = F.coalesce(F.lit(None), *(F.when(path == f["_file_path"], F.lit(f["_offset"])) for f in files))
+    return (df.where(path.isin([f["_file_path"] for f in files]))
+              .withColumn(id_col, (offset + F.col("_row_index")).cast("long"))
+              .where(F.col(id_col).between(first, last)).drop("_file_path", "_row_index"))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.session import broadcast_checked
+
 
 def is_missing(df: DataFrame, name: str) -> Column:
     """NULL, or NaN for floating-point columns."""
@@ -97,9 +99,18 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def duplicate_groups(df: DataFrame, keep: list[str], count_col: str = "copies") -> DataFrame:
+def duplicate_groups(df: DataFrame, keep: list[str], count_col: str = "copies",
+                     max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Groups of rows identical in every column (NULLs equal) occurring twice
-    or more, with ``keep`` columns and the number of occurrences."""
+    or more, with ``keep`` columns and the number of occurrences.
+
+    Hashes of rows are counted first; whole rows are compared only where a
+    hash repeats.
+    """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    repeated = (hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                .select("_hash").checkpoint())
+    groups = (hashed.join(broadcast_checked(repeated, max_broadcast_rows), "_hash", "left_semi")
+              .groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)))
     return groups.filter(F.col(count_col) >= 2).select(*keep, count_col)

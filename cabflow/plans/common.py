@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from cabflow import sources
 from cabflow.operators.enrich import city_weather, zone_dimension
 from cabflow.operators.weather import check_responses, decode_responses, latest_hourly
-from cabflow.session import broadcast_checked, code_version, table_root
+from cabflow.session import broadcast_checked, table_root
 from cabflow.sources.sinks import input_fingerprint, table_exists, write_table
 
 # The city whose weather applies to the trip table.
 TRIP_CITY = "Port Calder"
 
+# Part of the folder names of stored tables and models.  Raise it with a change
+# that alters their contents, so that results of older code are not reused.
+STORED_VERSION = "1"
+
 # A dimension larger than this is joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -38,12 +42,12 @@ def materialized(spark: SparkSession, data_dir: str, name: str, tables: list[str
     """Write ``build()`` once per version of its input tables and return it.
 
     The table lives below the job folder under a fingerprint of the input
-    files (names, sizes, modification times) and of the package code, so
-    jobs that need the same intermediate table read it instead of
-    recomputing it, and changed inputs or code produce a new table.
+    files (names, sizes, modification times) and ``STORED_VERSION``, so jobs
+    that need the same intermediate table read it instead of recomputing
+    it, and changed inputs produce a new table.
     """
     paths = [sources.table_path(data_dir, t) for t in tables]
-    key = input_fingerprint(spark, paths) + "-" + code_version()
+    key = input_fingerprint(spark, paths) + "-" + STORED_VERSION
     path = output_path(spark, data_dir, f"{name}/{key}")
     if not table_exists(spark, path):
         write_table(build(), path)

@@ -178,7 +178,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_monthly_refresh(spark: SparkSession, data_dir: str, month: str = "2026-01-01",
                              table_path: str | None = None) -> DataFrame:
-    """Rebuild one month of the month-partitioned full feature table.
+    """Rebuild one month of the month-partitioned full feature table from that month's trips.
 
     Enriched rows whose exact pickup falls in the month are cleaned with
     statistics of that month only; the month's partition is replaced
@@ -186,9 +186,9 @@ def features_monthly_refresh(spark: SparkSession, data_dir: str, month: str = "2
     rerun yields the same table.
     """
     start = F.lit(month_start(month))
-    snap = write_enriched(spark, data_dir)
-    in_month = snap.filter((F.col("pickup_ts") >= F.to_timestamp_ntz(start))
-                           & (F.col("pickup_ts") < F.to_timestamp_ntz(F.add_months(start, 1))))
+    pickup = F.col("pickup_ts")
+    in_month = enriched(spark, data_dir).filter(
+        (pickup >= F.to_timestamp_ntz(start)) & (pickup < F.to_timestamp_ntz(F.add_months(start, 1))))
     rows = features_full(in_month, keep=["trip_id"])
     path = table_path or output_path(spark, data_dir, "features_by_month")
     month_rows = replace_partition(rows, path, "feature_month", month_start(month))

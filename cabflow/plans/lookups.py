@@ -9,6 +9,7 @@ from cabflow import sources
 from cabflow.operators import enrich
 from cabflow.plans.common import MAX_BROADCAST_ROWS, output_path
 from cabflow.session import broadcast_checked
+from cabflow.sources.csv import read_aliases_csv, read_zones_csv
 from cabflow.sources.sinks import write_table
 
 
@@ -23,6 +24,11 @@ def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
                        output_path(spark, data_dir, "zone_dimension"))
 
 
+def load_lookup_files(spark: SparkSession, zones_path: str, aliases_path: str) -> DataFrame:
+    """The clean zone dimension from the delimited text files in which both lookups are shipped."""
+    return enrich.zone_dimension(read_zones_csv(spark, zones_path), read_aliases_csv(spark, aliases_path))
+
+
 def unmatched_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.unmatched_zone_names(sources.zones(spark, data_dir),
                                        sources.zone_aliases(spark, data_dir))

@@ -29,11 +29,11 @@ from cabflow import sources
 from cabflow.functions.numeric import round_half_even
 from cabflow.functions.time import calendar_parts, round_to_hour
 from cabflow.operators.enrich import join_zones
-from cabflow.operators.ids import seeded_permutation
+from cabflow.operators.ids import nth_smallest, permutation_key
 from cabflow.plans import features as feat
-from cabflow.plans.common import TRIP_CITY, TRIP_WEATHER, boroughs, output_path, trip_weather
+from cabflow.plans.common import STORED_VERSION, TRIP_CITY, TRIP_WEATHER, boroughs, output_path, trip_weather
 from cabflow.schemas import NEW_TRIP_SCHEMA, TRIP_RENAMES
-from cabflow.session import checkpoint_dir, code_version
+from cabflow.session import checkpoint_dir
 from cabflow.sources.sinks import (has_partitions, input_fingerprint, replace_partitions, table_exists,
                                    write_table)
 
@@ -64,15 +64,14 @@ def split_rows(df: DataFrame, key: str = "trip_id", seed: int = SPLIT_SEED,
                share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``split`` ('train' / 'test'): floor(share * n) rows go to train.
 
-    Rows are ranked by a seeded hash of their unique key (a permutation
-    that does not depend on partitioning); the first floor(share * n)
-    positions are training rows.
+    These are the rows with the smallest seeded hashes of their unique key, so
+    the split does not depend on partitioning.  Counting finds the largest
+    hash among them; no row is sorted or moved.
     """
-    ranked = seeded_permutation(df, key, seed, "_pos")
-    n = ranked.count()
-    n_train = math.floor(share * n)
-    return ranked.withColumn("split", F.when(F.col("_pos") < n_train, F.lit("train"))
-                                       .otherwise(F.lit("test"))).drop("_pos")
+    place = permutation_key(seed, key)
+    n_train = math.floor(share * df.count())
+    last = nth_smallest(df.select(place.alias("place")), "place", n_train) if n_train else None
+    return df.withColumn("split", F.when(place <= F.lit(last), F.lit("train")).otherwise(F.lit("test")))
 
 
 # Rows per partition above which training data keeps more partitions than
@@ -80,17 +79,16 @@ def split_rows(df: DataFrame, key: str = "trip_id", seed: int = SPLIT_SEED,
 ROWS_PER_PARTITION = 500_000
 
 
-def training_partitions(spark: SparkSession, rows: DataFrame) -> int:
-    """Partition count for boosting: every tree level is one pass over the
-    data, so tiny partitions cost scheduling on each of thousands of passes
-    while too few leave cores idle.  Keeps at least the default parallelism
-    (one task per core) and about ``ROWS_PER_PARTITION`` rows per task on
-    big data, never more than the data already has (coalesce, no shuffle).
+def spread_for_training(rows: DataFrame) -> DataFrame:
+    """Rows in partitions that suit boosting.
+
+    Every tree level is one pass over the data, so tiny partitions cost
+    scheduling on each of thousands of passes while too few leave cores idle.
+    There is at least one for each core, and on big data one for about
+    ``ROWS_PER_PARTITION`` rows.  Only a table of few files is shuffled.
     """
-    n = rows.count()
-    current = rows.rdd.getNumPartitions()
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
-    return max(1, min(current, wanted))
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    return rows.coalesce(wanted) if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted)
 
 
 def feature_columns(df: DataFrame, label: str = feat.LABEL, exclude=("trip_id", "split")) -> list[str]:
@@ -183,13 +181,12 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
     """Train (or reuse) a run of ``preset`` ('basic', 'full' or 'pre_trip')."""
     checkpoint_dir(spark)
     params = PRESETS["full" if preset == "pre_trip" else preset]
-    run_id = f"{preset}-{input_fingerprint(spark, _input_tables(data_dir))}-{code_version()}"
+    run_id = f"{preset}-{input_fingerprint(spark, _input_tables(data_dir))}-{STORED_VERSION}"
     paths = RunPaths(run_id, output_path(spark, data_dir, f"runs/{run_id}"))
     if not force and table_exists(spark, paths.summary):
         return paths
 
-    rows = split_rows(training_rows(spark, data_dir, preset)).checkpoint(eager=True)
-    rows = rows.coalesce(training_partitions(spark, rows))
+    rows = spread_for_training(split_rows(training_rows(spark, data_dir, preset))).checkpoint()
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
     features = feature_columns(train)

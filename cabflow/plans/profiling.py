@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from cabflow.operators import profile
 from cabflow.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
 from cabflow.operators.enrich import join_zones
 from cabflow.plans.common import boroughs, trip_weather
+from cabflow.session import checkpoint_dir
 
 PICKUP_COL, DROPOFF_COL = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -93,11 +97,35 @@ def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips stored more than once, all columns equal, and how often."""
+    checkpoint_dir(spark)
     return profile.duplicate_groups(
         sources.raw_trips(spark, data_dir),
         ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "fare_amount"])
 
 
+# The parts of a trip's total.
+CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+           "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
+
+
+def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, how many totals differ from the sum of their charges.
+
+    Trips with a missing charge are counted apart, with what their totals
+    leave for it.  Trips without a total are left out.
+    """
+    total, *charges = (sources.tables.nan_to_null(F.col(c)) for c in ["total_amount", *CHARGES])
+    missing = reduce(or_, (c.isNull() for c in charges))
+    gap = total - reduce(add, (F.coalesce(c, F.lit(0.0)) for c in charges))
+    trips = sources.raw_trips(spark, data_dir).where(total.isNotNull()).select(
+        F.col("VendorID").alias("vendor_id"), missing.alias("missing"), gap.alias("gap"))
+    return trips.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if("missing").alias("incomplete"),
+        F.count_if(~F.col("missing") & (F.abs("gap") >= 0.005)).alias("mismatched"),
+        F.sum(F.when(F.col("missing"), F.col("gap")).otherwise(0.0)).alias("implied_charges"))
+
+
 def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = sources.raw_trips(spark, data_dir)
     return daily_summary(raw)

@@ -14,8 +14,9 @@ from cabflow import sources
 from cabflow.operators import geocode as geo
 from cabflow.operators import roads
 from cabflow.operators.paths import k_shortest_paths as search_paths
-from cabflow.plans.common import output_path
-from cabflow.session import checkpoint_dir, code_version
+from cabflow.operators.reachability import mutually_reachable
+from cabflow.plans.common import STORED_VERSION, output_path
+from cabflow.session import checkpoint_dir
 from cabflow.sources.sinks import input_fingerprint, table_exists, write_table
 
 K_ROUTES = 3
@@ -28,10 +29,20 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the edge table partitioned by region and return it."""
     path = output_path(spark, data_dir, "road_edges")
-    table = write_table(edges(spark, data_dir), path, partition_by=["region"])
+    # Few files for each region; a large one is split.
+    by_region = edges(spark, data_dir).hint("rebalance", F.col("region"))
+    table = write_table(by_region, path, partition_by=["region"])
     return table.select("region", "way_id", "u", "v", "length_m")
 
 
+def road_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which nodes of each region's street graph can all reach one another.
+
+    A request whose ends lie in different sets may have no route.
+    """
+    return mutually_reachable(edges(spark, data_dir))
+
+
 def road_network_check(spark: SparkSession, data_dir: str) -> DataFrame:
     report = roads.network_check(sources.road_ways(spark, data_dir),
                                  sources.road_nodes(spark, data_dir))
@@ -119,7 +130,7 @@ def _routes_root(spark: SparkSession, data_dir: str) -> str:
     tables = [sources.table_path(data_dir, t) for t in ("route_requests", "place_names",
                                                           "road_nodes", "road_ways")]
     return output_path(spark, data_dir,
-                       f"routing/{input_fingerprint(spark, tables)}-{code_version()}")
+                       f"routing/{input_fingerprint(spark, tables)}-{STORED_VERSION}")
 
 
 def route_addresses(spark: SparkSession, data_dir: str, k: int = K_ROUTES,

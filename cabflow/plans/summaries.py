@@ -74,7 +74,8 @@ def approx_zone_duration_median(spark: SparkSession, data_dir: str) -> DataFrame
 def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Seeded permutation of the enriched trips with positions 0..n-1."""
     checkpoint_dir(spark)
-    snap = feat.write_enriched(spark, data_dir)
+    snap = feat.write_enriched(spark, data_dir).select(
+        "trip_id", "pickup_ts", "dropoff_ts", "pu_location_id", "duration_h")
     shuffled = seeded_permutation(snap, "trip_id", seed)
     return shuffled.select("position", "pickup_ts", "dropoff_ts", "pu_location_id", "duration_h")
 

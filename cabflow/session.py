@@ -104,29 +104,6 @@ def table_root(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse_dir(spark)}/{digest}"
 
 
-_CODE_VERSION: str | None = None
-
-
-def code_version() -> str:
-    """Digest of the package's source and SQL files.
-
-    Tables materialised by one version of the code are never reused by
-    another: the digest is part of their folder names.
-    """
-    global _CODE_VERSION
-    if _CODE_VERSION is None:
-        root = os.path.dirname(os.path.abspath(__file__))
-        digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(files):
-                if name.endswith((".py", ".sql")):
-                    with open(os.path.join(folder, name), "rb") as fh:
-                        digest.update(name.encode("utf-8"))
-                        digest.update(fh.read())
-        _CODE_VERSION = digest.hexdigest()[:10]
-    return _CODE_VERSION
-
-
 def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast join only when ``df`` is proven small.
 

@@ -18,8 +18,9 @@ from cabflow import schemas
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
              null_values=("N/A", "")) -> DataFrame:
     """Read a headed CSV file or folder with a declared schema."""
-    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-          .option("mode", "FAILFAST").schema(schema).csv(path))
+    # A quoted text may hold line breaks and, doubled, quotes.
+    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+          .option("multiLine", True).option("mode", "FAILFAST").schema(schema).csv(path))
     out = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")

@@ -187,3 +187,14 @@ def test_lookup_csv_round_trip(spark, sf001):
     # The CSV reader already maps 'N/A' to NULL; the dimension is unchanged by it.
     assert zone_dimension(z).exceptAll(zone_dimension(zones)).count() == 0
     assert z.filter(F.col("Borough").isNull()).count() == zones.filter(F.col("Borough") == "N/A").count()
+
+
+def test_lookup_files_keep_text_as_it_is(spark, tmp_path):
+    from cabflow.plans.lookups import load_lookup_files
+    (tmp_path / "zones.csv").write_text(
+        'LocationID,Borough,Zone,service_zone\n1,"N/A"," A ""b"", c\n;d ",N/A\n2,n/a,,"é"\n3,"",x\\,y\n', "utf-8")
+    (tmp_path / "aliases.csv").write_text(
+        'NTA;OpenStreetMap\n" A ""b"", c\n;d ";z, "\n" A ""b"", c\n;d ";"y; 1"\nX;no\n', "utf-8")
+    found = load_lookup_files(spark, str(tmp_path / "zones.csv"), str(tmp_path / "aliases.csv"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, None, ' A "b", c\n;d ', None, "y; 1"), (2, "n/a", None, "é", None), (3, None, "x\\", "y", None)]

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow import sources
-from cabflow.operators.ids import seeded_permutation, with_dense_ids
+from cabflow.operators.ids import nth_smallest, seeded_permutation, with_dense_ids
 from cabflow.operators.weather import check_responses, latest_hourly, decode_responses, merge_hourly
-from cabflow.plans import ingest, model
+from cabflow.plans import ingest, model, trip_rows
 from cabflow.schemas import TRIP_SCHEMA, WEATHER_RESPONSE_SCHEMA
 
 
@@ -53,6 +53,23 @@ def test_split_sizes(spark):
     assert counts == {"train": 802, "test": 201}
 
 
+def test_nth_smallest_value(spark):
+    values = sorted([-2**63, 2**63 - 1, 0, 0, -1, 65536, 65535, 1 << 40, (1 << 40) + 1, -(1 << 40)])
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    assert [nth_smallest(df, "x", n + 1) for n in range(len(values))] == values
+
+
+def test_rows_by_position_read_only_their_files(spark, sf0001, tmp_path):
+    trips = spark.read.parquet(f"{sf0001}/taxi_trips.parquet").limit(40).repartition(4)
+    trips.write.parquet(f"{tmp_path}/taxi_trips.parquet")
+    every = {r.trip_id: r.tpep_pickup_datetime for r in trip_rows.dense_trip_ids(spark, str(tmp_path)).collect()}
+    some = trip_rows.first_rows(spark, str(tmp_path), 15)
+    assert [(r.trip_id, r.tpep_pickup_datetime) for r in some.collect()] == [(i, every[i]) for i in range(15)]
+    one = trip_rows.trip_at_position(spark, str(tmp_path), 33)
+    assert [(r.trip_id, r.tpep_pickup_datetime) for r in one.collect()] == [(33, every[33])]
+    assert trip_rows.trip_at_position(spark, str(tmp_path), 40).count() == 0
+
+
 def test_early_stopping_round():
     assert model.stopping_round([5, 4, 4, 4.5, 3], patience=2) == (1, 3)
     assert model.stopping_round([3, 2, 1], patience=50) == (2, 2)

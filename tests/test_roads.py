@@ -4,6 +4,7 @@ import math
 import random
 
 from cabflow.operators.geocode import nearest_nodes
+from cabflow.operators.reachability import mutually_reachable
 from cabflow.operators.roads import road_edges
 
 
@@ -36,3 +37,32 @@ def test_nearest_node_across_the_180th_meridian(spark):
     got = {r.p: r.distance_m for r in found.collect()}
     for p, *at in points:
         assert abs(got[p] - min(metres(at, n[1:]) for n in nodes)) < 1e-3
+
+
+def test_mutually_reachable_nodes_match_a_search_from_every_node(spark):
+    rng = random.Random(4)
+    edges = {(f"r{g}", rng.randrange(-9, size), rng.randrange(-9, size)) for g in range(30)
+             for size in [rng.randrange(-5, 12)] for _ in range(size + 12)}
+    edges |= {("long", i, i + 1) for i in range(5000)} | {("long", 3000, 0)}
+    table = spark.createDataFrame(list(edges) * 2, "region string, u long, v long")
+    got = {(r.region, r.node_id): r[2:] for r in mutually_reachable(table).collect()}
+    assert len({(g, n) for g, *ends in edges for n in ends}) == len(got)
+    assert got["long", 7] == (0, 3001, True) and got["long", 4000] == (4000, 1, False)
+
+    for region in {g for g, _, _ in edges} - {"long"}:
+        ahead = {}
+        for g, u, v in edges:
+            if g == region:
+                ahead.setdefault(u, set()).add(v)
+                ahead.setdefault(v, set())
+        reach = {}
+        for node in ahead:
+            reach[node], waiting = {node}, [node]
+            while waiting:
+                new = ahead[waiting.pop()] - reach[node]
+                reach[node] |= new
+                waiting += new
+        sets = {n: [m for m in reach[n] if n in reach[m]] for n in ahead}
+        largest = min(sets.values(), key=lambda s: (-len(s), min(s)))
+        for n, s in sets.items():
+            assert got[region, n] == (min(s), len(s), n in largest)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.plans import features, model
+from cabflow.plans import features, importance, model
 
 
 @pytest.fixture
@@ -12,7 +12,7 @@ def short_runs(monkeypatch):
         monkeypatch.setitem(preset, "rounds", 5)
         monkeypatch.setitem(preset, "learning_rate", 0.3)
     # Runs of these settings must not be taken for full ones.
-    monkeypatch.setattr(model, "code_version", lambda: "short")
+    monkeypatch.setattr(model, "STORED_VERSION", "short")
     original = model.output_path
     monkeypatch.setattr(model, "output_path", lambda s, d, t: original(s, d, f"short/{t}"))
 
@@ -39,3 +39,21 @@ def test_label_statistics_and_lookup(spark, sf0001, short_runs):
     found = model.prediction_for_trip(spark, sf0001).collect()
     assert len(found) == 1 and found[0].residual_h == pytest.approx(found[0].actual - found[0].predicted, abs=1e-4)
     assert model.prediction_for_trip(spark, sf0001, -5).count() == 0
+
+
+def test_feature_importance(spark, sf0001, short_runs, monkeypatch):
+    model.train_run(spark, sf0001, "full")
+    monkeypatch.setattr(model, "train_run", lambda *_: pytest.fail("trained again"))
+    found = importance.duration_feature_importance(spark, sf0001).collect()
+    assert sorted(r.feature for r in found) == sorted(c for c in features.FULL_COLUMNS if c != "duration_h")
+    ranked = sorted(found, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ranked] == list(range(1, 26))
+    assert ranked == sorted(found, key=lambda r: (-r.importance_h, r.feature))
+    assert ranked[0].importance_h > 0
+    scores = {r.feature: r.importance_h for r in found}
+    assert scores["pickup_month"] == 0  # all trips are of one month
+    error = spark.read.parquet(model.saved_run(spark, sf0001, "full").predictions).agg(
+        F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2))).first()[0]
+    assert {round(r.base_rmse, 9) for r in found} == {round(error, 9)}
+    again = importance.duration_feature_importance(spark, sf0001).collect()
+    assert sorted(again) == sorted(found)
