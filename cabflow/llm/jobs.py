@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from cabflow.llm import (conversations, decontamination, language, line_duplicates, mixing,
                          near_duplicates, quality, sharding, token_counts)
 from cabflow.llm import personal_data as data
-from cabflow.session import checkpoint_dir
+from cabflow.llm.session import prepare
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    checkpoint_dir(spark)
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

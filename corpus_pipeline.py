@@ -13,36 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import decontamination, language, mixing, near_duplicates, sharding
-from cabflow.session import checkpoint_dir, warehouse_dir
+from cabflow.llm.session import prepare
+from cabflow.session import warehouse_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter, and those whose language stays in doubt."""
-    checkpoint_dir(spark)
+    prepare(spark)
     found = language.identify_language(docs, language.train(docs))
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("lang_ambiguous")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    prepare(spark)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return decontamination.find_contamination(docs, items).where(~F.col("contaminated")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give small sources more weight: each document is used once or twice."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return mixing.mix_sources(docs).select(docs.columns)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deal the documents to 24 shards of near-equal bytes."""
+    prepare(spark)
     return sharding.shard_by_splitters(docs)
 
 
@@ -57,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each one's result stays as a Parquet table of this run."""
-    checkpoint_dir(spark)
+    prepare(spark)
     folder = f"{warehouse_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
