@@ -8,7 +8,8 @@ their full sets.  Confirmed links are joined to connected components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,24 @@ from cabflow.llm.buckets import bounded, cells_of, join_up, link_cells
 from cabflow.llm.components import connected_components
 from cabflow.llm.words import SPACED_LOWER, by_bytes, find_words, mix, runs
 
-SHINGLE, BANDS, ROWS = 5, 32, 7
+SHINGLE = 5
+#: Signatures have at most so many minima, unless bands of one row need more.
+MINIMA = 240
+#: Chance that two documents at the very threshold never meet.
+MISSED = 1 / 180_000
 #: Shingles of one comparison task: larger buckets are compared block by block.
 CELL_SHINGLES = 2_000_000
-_rng = np.random.default_rng(5)
-_FACTOR = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFT = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+
+
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and rows of each: the longest bands that miss few enough links."""
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    for rows in range(MINIMA, 0, -1):
+        apart = 1 - (percent / 100) ** rows
+        bands = next(b for b in count(1) if apart ** b <= MISSED or rows > 1 and b * rows > MINIMA)
+        if rows == 1 or bands * rows <= MINIMA:
+            return bands, rows
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -49,15 +62,18 @@ def _key(shingles: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def _minima(sets: list[np.ndarray]) -> np.ndarray:
-    """Signature of each set: its minimum under every hash function."""
+def _minima(sets: list[np.ndarray], width: int) -> np.ndarray:
+    """Signature of each set: its minimum under each of ``width`` hash functions."""
+    rng = np.random.default_rng(5)
+    factor = rng.integers(0, 1 << 32, width, dtype=np.uint32) | np.uint32(1)
+    shift = rng.integers(0, 1 << 32, width, dtype=np.uint32)
     short = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     size = np.array([len(s) for s in sets])
     begin, value = np.cumsum(size) - size, np.empty_like(short)
-    least = np.empty((len(_FACTOR), len(sets)), np.uint32)
-    for k in range(len(_FACTOR)):
-        np.multiply(short, _FACTOR[k], out=value)
-        np.add(value, _SHIFT[k], out=value)
+    least = np.empty((width, len(sets)), np.uint32)
+    for k in range(width):
+        np.multiply(short, factor[k], out=value)
+        np.add(value, shift[k], out=value)
         np.minimum.reduceat(value, begin, out=least[k])
     return least.T
 
@@ -75,28 +91,33 @@ def _together(sets: Iterator[np.ndarray], size: int = 1 << 16) -> Iterator[list[
         yield group
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, keys, bands, signatures = [], [], [], []
-        for group in _together(shingle_sets(batch.column("text"))):
-            sizes += map(len, group)
-            filled = [s for s in group if len(s)]
-            if filled:
-                least = _minima(filled)
-                band = runs(mix(least.astype(np.uint64)).ravel(), ROWS, np.arange(0, least.size, ROWS))
-                band = mix(band + np.tile(np.arange(BANDS, dtype=np.uint64), len(filled)))
-                found = iter(zip(map(_key, filled), band.view(np.int64).reshape(len(filled), BANDS),
-                                 least.astype(np.uint8)))
-            for shingles in group:
-                key, band, signature = next(found) if len(shingles) else (None, None, None)
-                keys.append(key)
-                bands.append(band)
-                signatures.append(None if signature is None else signature.tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("row"), pa.array(sizes, pa.int64()),
-             pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-             pa.array(signatures, pa.binary())],
-            ["id", "row", "n_shingles", "key", "bands", "signature"])
+def _sketch(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    n_bands, rows = banding(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, bands, signatures = [], [], [], []
+            for group in _together(shingle_sets(batch.column("text"))):
+                sizes += map(len, group)
+                filled = [s for s in group if len(s)]
+                if filled:
+                    least = _minima(filled, n_bands * rows)
+                    band = runs(mix(least.astype(np.uint64)).ravel(), rows, np.arange(0, least.size, rows))
+                    band = mix(band + np.tile(np.arange(n_bands, dtype=np.uint64), len(filled)))
+                    found = iter(zip(map(_key, filled), band.view(np.int64).reshape(len(filled), n_bands),
+                                     least.astype(np.uint8)))
+                for shingles in group:
+                    key, band, signature = next(found) if len(shingles) else (None, None, None)
+                    keys.append(key)
+                    bands.append(band)
+                    signatures.append(None if signature is None else signature.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("row"), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(signatures, pa.binary())],
+                ["id", "row", "n_shingles", "key", "bands", "signature"])
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +133,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _link(percent: int):
     """Links of a cell: by signature first, then on the full sets."""
-    share, width = percent / 100, len(_FACTOR)
+    share, width = percent / 100, np.prod(banding(percent))
     enough = width * (share - 6 * np.sqrt(share * (1 - share) / width))
 
     def link(table: pa.Table) -> list[tuple[int, int]]:
@@ -147,7 +168,7 @@ def _groups(docs: DataFrame, percent: int, text: str, row_id: str) -> tuple[Data
     docs = docs.select(F.col(row_id).alias("id"), F.xxhash64(row_id, text).alias("row"),
                        F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = docs.mapInArrow(_sketch, f"id {kind}, row long, n_shingles long, key long, "
+    sketches = docs.mapInArrow(_sketch(percent), f"id {kind}, row long, n_shingles long, key long, "
                                "bands array<long>, signature binary").checkpoint()
     # Documents with equal sets are one from here on.
     sets = (sketches.where("key is not null").groupBy("key").agg(
@@ -176,7 +197,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, text: str = "text",
     Documents whose sets share at least ``percent`` of their union are linked;
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks
     the document that has it.  A link at the very threshold is missed with a
-    chance of 1 in 200,000, a closer one far less often.
+    chance of 1 in 180,000, a closer one far less often.
 
     Returns the id and these columns, one row for each row of ``docs``.
     Texts that are null or have no word are linked with nothing.  Documents

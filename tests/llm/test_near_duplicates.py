@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from cabflow.llm import near_duplicates
 from cabflow.llm.components import connected_components
 from tests.llm.texts import ODD_TEXTS, documents
@@ -64,6 +65,25 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     check(spark, list(copies(random.Random(5), [f"w{i}" for i in range(500)], 60, 5)))
 
 
+def test_bands_suit_the_threshold():
+    for percent in (1, 30, 50, 80, 85, 95, 100):
+        bands, rows = near_duplicates.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1 / 180_000
+    assert near_duplicates.banding(80) == (40, 6)
+    assert near_duplicates.banding(85) == (32, 7)
+
+
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    texts = []
+    for k in range(20):
+        words = [f"w{k}x{i}" for i in range(100)]
+        texts.append(" ".join(words))
+        words[30] = words[60] = f"new{k}"
+        texts.append(" ".join(words))  # shares 86 of 106 shingles
+    left = corpus_pipeline.one_of_each_group(spark, documents(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in left) == list(range(0, 40, 2))
+
+
 def test_repeated_and_missing_ids(spark):
     text = "one text of more than five words"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, "another text"), (2, None)],
