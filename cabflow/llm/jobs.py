@@ -87,5 +87,5 @@ def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document that repeat an earlier one, up to an edit."""
+    """Lines of every document that repeat an earlier one, up to a few edits in long ones."""
     return line_duplicates.find_duplicate_lines(_table(spark, data_dir, "documents"))

@@ -1,9 +1,10 @@
 """Lines that repeat across documents, up to a few edits.
 
-If two lines differ by at most ``k`` edits, one of the ``k + 1`` segments of
-the shorter one occurs unchanged in the longer one, close to its own place.
-Lines are indexed by their segments and probed by those substrings that may
-match them; what meets is verified by a banded bit-parallel edit distance.
+Equal lines are found by their hash.  Longer lines may differ by a number of
+edits that grows with their length.  Between ``k`` edits some stretch stays as
+it was, of a length that is known beforehand.  Every line is indexed by the
+least substring hash of each window of that length, so two such lines have one
+in common; what meets is verified by its edit distance.
 """
 
 from __future__ import annotations
@@ -22,46 +23,83 @@ from cabflow.llm.words import BLOCK_BYTES, power_tables, by_bytes, mix
 CELL_CHARACTERS = 4_000_000
 
 
+def allowed_edits(length: np.ndarray, least: int) -> np.ndarray:
+    """Edits by which a line may differ from a longer one: a word in a line of 100 characters."""
+    return np.maximum(least, np.minimum(length // 20, np.sqrt(length).astype(np.int64) // 2))
+
+
 def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     """Whether two arrays of code points are at most ``edits`` insertions, deletions or changes apart.
 
-    Bit ``edits + d`` of ``reach[e]`` says that the first ``j + d`` codes of
-    ``a`` become the first ``j`` of ``b`` with ``e`` edits; only diagonals
-    within the threshold are kept.
+    ``reach[d]`` is how many codes of ``a`` become ``d`` codes fewer of ``b``
+    with the edits made so far, at most.
     """
-    if abs(len(a) - len(b)) > edits:
+    goal = len(a) - len(b)
+    if abs(goal) > edits:
         return False
-    shorter = min(len(a), len(b))
-    differ = np.flatnonzero(a[:shorter] != b[:shorter])
-    skip = int(differ[0]) if len(differ) else shorter
-    a, b = a[skip:], b[skip:]
-    padded = np.full(len(b) + 2 * edits + 1, -1, np.int64)
-    padded[edits:edits + len(a)] = a[:len(padded) - edits]
-    same = sum((padded[d:d + len(b)] == b).astype(np.int64) << d for d in range(2 * edits + 1))
-    band = (1 << (2 * edits + 1)) - 1
-    reach = [((1 << (e + 1)) - 1) << edits for e in range(edits + 1)]
-    for match in same.tolist() if len(b) else []:
-        before, reach = reach, [reach[0] & match]
-        for e in range(1, edits + 1):
-            reach.append((before[e] & match | before[e - 1] | before[e - 1] >> 1 | reach[e - 1] << 1) & band)
-        if not reach[edits]:
-            return False
-    return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
-
-
-def _probes(length: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Substrings to look up: start and size for each line, the indexed length, the segment.
-
-    Segments of an equally long line at their own place are its index entries.
-    """
-    for less in range(edits + 1):
-        indexed = length - less
-        size, longer = indexed // (edits + 1), indexed % (edits + 1)
-        for k in range(edits + 1):
-            extra = np.maximum(0, k - (edits + 1 - longer))
-            own = size + (k >= edits + 1 - longer)
-            for shift in range(max(-k, less - (edits - k)), min(k, less + edits - k) + 1):
-                yield k * size + extra + shift, own, indexed, k
+
+    def along(i: int, d: int) -> int:
+        size = 32
+        while i < len(a) and i - d < len(b):
+            step = min(size, len(a) - i, len(b) - i + d)
+            differ = a[i:i + step] != b[i - d:i - d + step]
+            first = int(differ.argmax())
+            if differ[first]:
+                return i + first
+            i, size = i + step, size * 4
+        return i
+
+    reach, none = {0: along(0, 0)}, -len(a) - len(b) - 2
+    for made in range(1, edits + 1):
+        if reach.get(goal) == len(a):
+            return True
+        left = edits - made
+        reach = {d: along(min(max(reach.get(d, none) + 1, reach.get(d - 1, none) + 1, reach.get(d + 1, none)),
+                              len(a), len(b) + d), d)
+                 for d in range(max(-made, goal - left), min(made, goal + left) + 1)}
+    return reach.get(goal) == len(a)
+
+
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:len(values) - width + size], values[width - size:]) if width > size else values
+
+
+def _bands(stretch, start: np.ndarray, length: np.ndarray, least: int,
+           min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers and index entries of the lines; lines within the allowed edits share one."""
+    own = allowed_edits(length, least)
+    # The edits allowed are those of the shorter line.
+    shorter = allowed_edits(np.maximum(length - own, min_length), least)
+    lines, bands = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for edits in np.unique(np.concatenate((own, shorter))).tolist():
+        shortest = max(min_length, 20 * edits, 4 * edits * edits) if edits > least else min_length
+        same = -(-(shortest - edits) // (edits + 1))
+        size = min(same, max(12, same // 2))
+        width = same - size + 1
+        line = np.flatnonzero((own == edits) | (shorter == edits))
+        count = length[line] - size + 1
+        first = np.cumsum(count) - count
+        place = np.arange(count.sum()) - np.repeat(first, count)
+        at = np.repeat(start[line], count) + place
+        grams = stretch(at, at + size)
+        lowest = _sliding(grams, width, np.minimum)
+        lowest[np.repeat(count, count)[:len(lowest)] - place[:len(lowest)] < width] = 0
+        edge = np.zeros(width - 1, np.uint64)
+        chosen = np.flatnonzero(_sliding(np.concatenate((edge, lowest, edge)), width, np.maximum) == grams)
+        # A common substring moves by no more than the edits, so far-off places need not meet.
+        zone, moved = place[chosen] // (8 * edits + 8), (place[chosen] + edits) // (8 * edits + 8)
+        both = np.concatenate((chosen, chosen[moved > zone]))
+        zone = np.concatenate((zone, moved[moved > zone]))
+        lines.append(np.repeat(line, count)[both])
+        bands.append(mix(grams[both] + mix((zone * 65536 + edits).astype(np.uint64))))
+    lines, bands = np.concatenate(lines), np.concatenate(bands)
+    order = np.argsort(lines, kind="stable")
+    return lines[order], bands[order]
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,42 +121,43 @@ def _hashes(codes: np.ndarray):
 
 def _index(edits: int, min_length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Key, length and bands of every line that is long enough."""
+        """Key, length and bands of every line that is not empty."""
         for batch in batches:
             at = 0
             for part in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
                 codes, start, end, text = _lines(part)
                 stretch = _hashes(codes)
                 number = np.arange(len(text)) - np.searchsorted(text, text)
-                long = end - start >= min_length
-                start, end, text, number = start[long], end[long], text[long], number[long]
+                filled = end > start
+                start, end, text, number = start[filled], end[filled], text[filled], number[filled]
                 length = end - start
-                keys = stretch(start, end)
-                bands = [mix(stretch(start + offset, start + offset + size)
-                             + mix((indexed * 64 + k).astype(np.uint64)))
-                         for offset, size, indexed, k in _probes(length, edits)]
-                bands = np.stack(bands, 1).ravel().view(np.int64)
-                width = len(bands) // max(1, len(keys))
+                long = np.flatnonzero(length >= min_length)
+                line, bands = _bands(stretch, start[long], length[long], edits, min_length)
+                offsets = np.searchsorted(long[line], np.arange(len(length) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(pa.array(at + text)) for c in ("id", "row")), pa.array(number, pa.int32()),
-                     pa.array(keys.view(np.int64)), pa.array(length, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * width, pa.int32()), bands)],
+                     pa.array(stretch(start, end).view(np.int64)), pa.array(length, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.view(np.int64)))],
                     ["id", "row", "line", "key", "n", "bands"])
                 at += len(part)
 
     return run
 
 
-def _link(edits: int):
+def _link(least: int):
     def link(table: pa.Table) -> list[tuple[int, int]]:
-        lines = [np.frombuffer(t.encode("utf-32-le"), np.uint32).astype(np.int64)
-                 for t in table["content"].to_pylist()]
+        lines = [np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in table["content"].to_pylist()]
+        length = np.array([len(t) for t in lines])
         # Each edit changes the number of at most two characters by one.
         bags = np.stack([np.bincount(t & 63, minlength=64) for t in lines]).astype(np.int32)
 
         def compare(x: int, others: np.ndarray) -> np.ndarray:
-            near = others[np.abs(bags[others] - bags[x]).sum(1) <= 2 * edits]
-            return np.array([y for y in near if within(lines[x], lines[y], edits)], np.int64)
+            edits = allowed_edits(np.minimum(length[x], length[others]), least)
+            near = np.abs(length[others] - length[x]) <= edits
+            others, edits = others[near], edits[near]
+            near = np.abs(bags[others] - bags[x]).sum(1) <= 2 * edits
+            return np.array([y for y, most in zip(others[near], edits[near].tolist())
+                             if within(lines[x], lines[y], most)], np.int64)
 
         return join_up(len(lines), compare)
 
@@ -130,9 +169,11 @@ def find_duplicate_lines(docs: DataFrame, edits: int = 1, min_length: int = 20,
     """The id of every document, ``n_lines`` and ``repeated_lines``.
 
     ``repeated_lines`` are the numbers (from 0) of lines that equal an earlier
-    line of the corpus or lead to it by steps of at most ``edits`` edits.  Of
-    each group the first line stays, by document id (null last) and place.
-    Lines of fewer than ``min_length`` characters are never repeated ones.
+    line of the corpus or lead to it by steps of a few edits: ``edits`` at
+    least, and more the longer the lines are (see ``allowed_edits``).  Of each
+    group the first line stays, by document id (null last) and place.  Lines of
+    fewer than ``min_length`` characters repeat only lines that equal them, and
+    empty lines none.
     There is one row for each row of ``docs``; a null text has no line.  Rows
     that repeat both id and text count as one and get the same result.
     """

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm.line_duplicates import find_duplicate_lines, within, without_lines
+from cabflow.llm.line_duplicates import (_bands, _hashes, allowed_edits, find_duplicate_lines, within,
+                                         without_lines)
 from tests.llm.test_near_duplicates import components
 from tests.llm.texts import ODD_TEXTS, documents
 
@@ -45,15 +46,38 @@ def test_equals_comparison_of_all_lines(spark, edits):
              for _ in range(40)] + ODD_TEXTS
     rows = find_duplicate_lines(documents(spark, texts), edits=edits, min_length=10).collect()
     every = [(i, n, line) for i, t in enumerate(texts) if t is not None
-             for n, line in enumerate(t.split("\n")) if len(line) >= 10]
+             for n, line in enumerate(t.split("\n")) if line]
     root = components(len(every), [(i, j) for j, b in enumerate(every) for i, a in enumerate(every[:j])
-                                   if abs(len(a[2]) - len(b[2])) <= edits and distance(a[2], b[2]) <= edits])
+                                   if a[2] == b[2] or min(len(a[2]), len(b[2])) >= 10
+                                   and abs(len(a[2]) - len(b[2])) <= edits and distance(a[2], b[2]) <= edits])
     repeated = {every[i][:2] for i, r in enumerate(root) if r != i}
     assert len(repeated) > 20 and len(rows) == len(texts)
     assert {(r.doc_id, n) for r in rows for n in r.repeated_lines} == repeated
     assert all(r.n_lines == (0 if texts[r.doc_id] is None else texts[r.doc_id].count("\n") + 1) for r in rows)
 
 
+def test_lines_within_the_allowed_edits_share_an_index_entry():
+    rng = random.Random(7)
+    for _ in range(400):
+        a = "".join(rng.choice("abcdefgh é") for _ in range(rng.choice((20, 38, 41, 60, 99, 103, 145, 330, 5000))))
+        b = edited(rng, a, int(allowed_edits(np.array([len(a)]), 1)[0]))
+        shorter = min(len(a), len(b))
+        if shorter < 20 or not within(*(np.array([*map(ord, t)]) for t in (a, b)),
+                                      int(allowed_edits(np.array([shorter]), 1)[0])):
+            continue
+        codes = np.array([*map(ord, a + "\n" + b + "\n")], np.uint32)
+        line, bands = _bands(_hashes(codes), np.array([0, len(a) + 1]), np.array([len(a), len(b)]), 1, 20)
+        assert set(bands[line == 0]) & set(bands[line == 1]), (a, b)
+
+
+def test_changed_word_in_a_long_line_and_short_copies(spark):
+    line = "the committee will publish its yearly report on the state of all bridges and {} in the northern districts"
+    texts = [line.format("roads"), "Share\n\n" + line.format("ports"), "Share\n\nShares",
+             line.format("unfinished tunnels")]
+    rows = find_duplicate_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.repeated_lines for r in rows} == {0: [], 1: [2], 2: [0], 3: []}
+
+
 def test_missing_ids_empty_table_and_removal(spark):
     line = "this line is long enough to count"
     docs = spark.createDataFrame([(None, line), (4, f"x\n{line}\ny"), (2, line + "!"), (None, None)],
