@@ -124,19 +124,16 @@ class KneserNey:
         return np.divide(total, count, out=np.full(len(texts), np.nan), where=count > 0)
 
 
-def fit(docs: DataFrame, max_grams: int = 8_000_000, text: str = "text") -> KneserNey | None:
+def fit(docs: DataFrame, text: str = "text") -> KneserNey | None:
     """Model of all texts; None if no text has four bytes.
 
-    Rare four-grams are left to the lower orders if there are more than
-    ``max_grams``, which bounds the model's memory at 20 bytes each.
+    Every four-gram is kept, however rare: discounts and the lower orders need
+    the complete counts.
     """
     counted = (docs.where(F.col(text).isNotNull()).select(text)
                .mapInArrow(_count_grams, "gram long, n long")
                .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    steps = [1 << k for k in range(40)]
-    sizes = counted.agg(*(F.count_if(F.col("n") >= n) for n in steps)).first()
-    least = next((n for n, size in zip(steps, sizes) if size <= max_grams), steps[-1])
-    kept = counted.where(F.col("n") >= least).toPandas().sort_values("gram")
+    kept = counted.toPandas().sort_values("gram")
     return KneserNey(kept["gram"].to_numpy(), kept["n"].to_numpy()) if len(kept) else None
 
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,17 @@ def test_model_counts_every_text(spark):
     assert [int(g).to_bytes(4) for g in model.levels[-1].grams] == sorted(grams)
 
 
+def test_rare_grams_count_in_a_large_table(spark):
+    rng = np.random.default_rng(2)
+    # Made-up text: nine million different four-grams, each at least twice.
+    parts = [bytes(rng.integers(33, 127, 1_000_000, dtype=np.uint8)).decode() for _ in range(10)]
+    docs = documents(spark, parts * 2 + ["seen only once"])
+    model = quality.fit(docs)
+    assert len(model.levels[-1].grams) > 8_000_000
+    found = model.surprise(pa.array([parts[0][:1000], "seen only once", "never seen"]))
+    assert np.isfinite(found).all()
+
+
 def test_noise_and_monotony_fall_outside_the_band(spark):
     rng = np.random.default_rng(1)
     words = [f"{a}{b}" for a in ("th", "er", "an", "in") for b in ("e", "ing", "on", "ly")]
