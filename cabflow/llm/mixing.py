@@ -1,9 +1,10 @@
 """Mixing sources by temperature.
 
 A source's share of the tokens is raised to an exponent between 0 (all
-sources alike) and 1 (as they are).  The exponent is found by bisection, and
-the weights are realised by going through every source in shuffled blocks
-until its budget of tokens is used.
+sources alike) and 1 (as they are).  A limit on repeats alone gives the exponent
+by a formula; with an entropy target it is found by narrowing an interval.  The
+weights are realised by going through every source in shuffled blocks until its
+budget of tokens is used.
 """
 
 from __future__ import annotations
