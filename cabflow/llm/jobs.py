@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (conversations, decontamination, language, line_duplicates, mixing,
-                         near_duplicates, quality, sharding, token_counts)
+from cabflow.llm import (conversations, decontamination, fill_middle, language, license_notices, line_duplicates,
+                         mixing, near_duplicates, quality, sharding, target_sampling, token_counts)
 from cabflow.llm import personal_data as data
 from cabflow.llm.session import prepare
 
@@ -89,3 +89,37 @@ def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier one, up to a few edits in long ones."""
     return line_duplicates.find_duplicate_lines(_table(spark, data_dir, "documents"))
+
+
+#: Notices whose exact places are counted by themselves.
+COUNTED_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document; exact places of the most common ones are counted."""
+    found = license_notices.find_notices(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    exact = F.filter("notices", lambda n: (n["errors"] == 0) & n["phrase"].isin(COUNTED_NOTICES))
+    closeness = F.transform("notices", lambda n: 1 - n["errors"] / F.length(n["phrase"]))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    return found.withColumn("exact", exact).select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"), F.array_min("exact.word").alias("first_word"),
+        F.array_max("exact.word").alias("last_word"), labels(F.col("exact")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"), F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"), "notices")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of a fill-in-the-middle example for every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return fill_middle.fill_in_middle(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document when a tenth is drawn by likeness to the benchmark."""
+    drawn = target_sampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -159,3 +159,17 @@ def by_bytes(texts: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
         end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
         yield texts.slice(at, end - at)
         at = end
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
+
+
+def joined(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the words in lower case (A-Z) with a space behind each, and where each word begins."""
+    size = words.ends - words.starts + 1
+    begin = np.cumsum(size) - size
+    place = np.repeat(words.starts - begin, size) + np.arange(size.sum())
+    text = _LOWER[data[np.minimum(place, len(data) - 1)]]
+    text[begin + size - 1] = ord(" ")
+    return text, begin
