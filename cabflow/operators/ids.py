@@ -22,18 +22,21 @@ def _offsets(counts: DataFrame, key: str, count_col: str) -> DataFrame:
     return counts.select(key, F.coalesce(F.sum(count_col).over(w), F.lit(0)).alias("_offset"))
 
 
-def with_dense_ids(df: DataFrame, id_col: str = "trip_id") -> DataFrame:
-    """Number rows 0..n-1 in (file path, row position in file) order.
+def with_dense_ids(df: DataFrame, id_col: str = "trip_id", files: DataFrame | None = None) -> DataFrame:
+    """Number rows by their place in their file.
 
     ``df`` must carry ``_file_path`` and ``_row_index`` from
-    ``read_table(..., with_file_position=True)`` and must not have been
-    filtered, so that row positions inside a file are dense.
+    ``read_table(..., with_file_position=True)``.  ``files`` gives the
+    ``first_id`` of each ``file``.  Without it, all rows are numbered 0..n-1
+    in the order of file paths, and ``df`` must not have been filtered.
     """
-    counts = df.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_n"))
+    if files is None:
+        counts = df.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_n"))
+        files = _offsets(counts, "_file_path", "_n").withColumnsRenamed({"_file_path": "file", "_offset": "first_id"})
     # Two numbers for each file, about 16 MB for a million files: always broadcast.
     alone = F.count(F.lit(1)).over(Window.partitionBy("_file")) == 1
-    offsets = (_offsets(counts, "_file_path", "_n").withColumn("_file", F.xxhash64("_file_path"))
-               .select("_file", F.when(alone, F.col("_offset")).otherwise(
+    offsets = (files.withColumn("_file", F.xxhash64("file"))
+               .select("_file", F.when(alone, F.col("first_id")).otherwise(
                    F.raise_error(F.lit("two input paths have the same hash"))).alias("_offset")))
     return (df.withColumn("_file", F.xxhash64("_file_path")).join(F.broadcast(offsets), "_file")
               .withColumn(id_col, (F.col("_offset") + F.col("_row_index")).cast("long"))
@@ -105,18 +108,3 @@ def nth_smallest(df: DataFrame, column: str, n: int) -> int:
                 break
             n -= count
     return found
-
-
-def rows_between(df: DataFrame, first: int, last: int, id_col: str = "trip_id") -> DataFrame:
-    """The rows that ``with_dense_ids`` numbers ``first`` to ``last``, for short ranges.
-
-    Only the files that hold them are read.
-    """
-    counts = df.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_n"))
-    files = (_offsets(counts, "_file_path", "_n").join(counts, "_file_path")
-             .where((F.col("_offset") <= last) & (F.col("_offset") + F.col("_n") > first)).collect())
-    path = F.col("_file_path")
-    offset = F.coalesce(F.lit(None), *(F.when(path == f["_file_path"], F.lit(f["_offset"])) for f in files))
-    return (df.where(path.isin([f["_file_path"] for f in files]))
-              .withColumn(id_col, (offset + F.col("_row_index")).cast("long"))
-              .where(F.col(id_col).between(first, last)).drop("_file_path", "_row_index"))

@@ -21,9 +21,6 @@ STORED_VERSION = "1"
 # A dimension larger than this is joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Input tables of the trip preparation jobs.
-TRIP_INPUTS = ["taxi_trips", "taxi_zones", "weather_responses"]
-
 # The six weather measures used as trip features (visibility is not).
 TRIP_WEATHER = ["temperature", "snowfall", "showers", "rain", "precipitation", "wind_speed_10m"]
 

@@ -3,24 +3,27 @@ calendar features.
 
 Plan shape: the trip scan, both zone joins and the weather join form one
 map-only stage (all three dimensions are size-checked broadcasts), so trips
-are never shuffled.  The enriched snapshot is written once; the cleaning
-rules read it twice (the three-sigma statistics, then the filters), and the
-statistics reach the filter as a one-row broadcast.
+are never shuffled.  The tables are stored month by month, and only months
+whose trips or weather changed are written again.  The statistics of the
+three-sigma rule are kept for each month and merged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import sources
 from cabflow.functions.numeric import average_speed
 from cabflow.functions.time import calendar_parts, duration_hours, round_to_hour
-from cabflow.operators.clean import drop_negative, sigma_bounds, sigma_filter, sigma_keep
+from cabflow.operators.clean import drop_negative, sigma_filter, sigma_keep
 from cabflow.operators.enrich import join_zones
-from cabflow.plans.common import (TRIP_CITY, TRIP_INPUTS, TRIP_WEATHER, boroughs,
-                                  materialized, output_path, trip_weather)
+from cabflow.operators.moments import merged
+from cabflow.plans.common import TRIP_CITY, TRIP_WEATHER, boroughs, output_path, trip_weather
 from cabflow.plans.ingest import month_start
+from cabflow.plans.monthly import MonthlyTable, month_versions
 from cabflow.sources.sinks import replace_partition
 
 # Columns every prepared table shares (after the label).
@@ -44,14 +47,15 @@ def with_trip_measures(trips: DataFrame) -> DataFrame:
                  .withColumn("speed_mph", average_speed(F.col("distance_mi"), F.col("duration_h"))))
 
 
-def joined_trips(spark: SparkSession, data_dir: str, city: str = TRIP_CITY) -> DataFrame:
-    """Trips with measures, both boroughs and the nearest-hour weather.
+def joined_trips(spark: SparkSession, data_dir: str, city: str = TRIP_CITY,
+                 months: list[dt.date] | None = None) -> DataFrame:
+    """Trips, of all or some months, with measures, both boroughs and the nearest-hour weather.
 
     Only complete dimension rows are joined (inner joins): the prepared
     tables keep complete rows only, so a trip without a borough or weather
     would be dropped anyway, and inner joins let the optimizer filter early.
     """
-    t = with_trip_measures(sources.trips(spark, data_dir))
+    t = with_trip_measures(sources.trips(spark, data_dir, months=months))
     t = join_zones(t, boroughs(spark, data_dir, complete_only=True),
                    attributes=("borough",), how="inner")
     w = trip_weather(spark, data_dir, city, TRIP_WEATHER, complete_only=True)
@@ -59,28 +63,51 @@ def joined_trips(spark: SparkSession, data_dir: str, city: str = TRIP_CITY) -> D
     return t.join(w, "weather_ts", "inner")
 
 
-def features_basic(spark: SparkSession, data_dir: str, keep_id: bool = False) -> DataFrame:
+def features_basic(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
+                   months: list[dt.date] | None = None) -> DataFrame:
     """Basic feature rows: shared columns plus the hour of day of the rounded
     pickup and of the exact dropoff; complete rows only."""
-    t = joined_trips(spark, data_dir).withColumns({
+    t = joined_trips(spark, data_dir, months=months).withColumns({
         "pickup_hour": F.hour("weather_ts"),
         "dropoff_hour": F.hour("dropoff_ts"),
     })
-    cols = (["trip_id"] if keep_id else []) + BASIC_COLUMNS
-    return t.select(*cols).dropna(subset=BASIC_COLUMNS)
+    return t.select(*keep, *BASIC_COLUMNS).dropna(subset=BASIC_COLUMNS)
 
 
-def enriched(spark: SparkSession, data_dir: str, keep_id: bool = True) -> DataFrame:
+def enriched(spark: SparkSession, data_dir: str, months: list[dt.date] | None = None) -> DataFrame:
     """Enriched trips before cleaning: shared columns, charges, exact times."""
-    cols = (["trip_id"] if keep_id else []) + ENRICHED_COLUMNS
-    return joined_trips(spark, data_dir).select(*cols).dropna(subset=ENRICHED_COLUMNS)
+    return (joined_trips(spark, data_dir, months=months).select("trip_id", *ENRICHED_COLUMNS)
+            .dropna(subset=ENRICHED_COLUMNS))
+
+
+def _not_negative(column: str) -> Column:
+    return (F.col(column) >= 0) | F.col(column).isNull()
+
 
+def _enriched_months(spark: SparkSession, data_dir: str, versions: dict[dt.date, str] | None = None) -> MonthlyTable:
+    """The stored enriched trips, with the durations that the three-sigma rule measures."""
+    return MonthlyTable(spark, output_path(spark, data_dir, "trips_enriched"),
+                        versions or month_versions(spark, data_dir), lambda months: enriched(spark, data_dir, months),
+                        F.when(_not_negative("fare_amount"), F.col("duration_h")))
 
-def write_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched snapshot (with ``trip_id``), written once per version of
-    the inputs and read back."""
-    return materialized(spark, data_dir, "trips_enriched", TRIP_INPUTS,
-                        lambda: enriched(spark, data_dir))
+
+def write_enriched(spark: SparkSession, data_dir: str, months: list[dt.date] | None = None) -> DataFrame:
+    """The enriched snapshot (with ``trip_id``) of all or some months; those
+    whose inputs changed are written first."""
+    return _enriched_months(spark, data_dir).rows(months)
+
+
+def duration_bounds(enriched_months: MonthlyTable) -> dict[str, float | None]:
+    """Three-sigma bounds of all enriched trips without a negative fare.
+
+    They are merged from each month's count, mean and squared deviations, so
+    only months that are new or changed are read.
+    """
+    found = merged(b.moments for b in enriched_months.refresh().values())
+    spread = None if found.std is None else 3 * found.std
+    return {"n": found.n, "mean": found.mean, "std": found.std,
+            "lower": None if spread is None else found.mean - spread,
+            "upper": None if spread is None else found.mean + spread}
 
 
 def clean(enriched_rows: DataFrame) -> DataFrame:
@@ -107,20 +134,30 @@ def features_full(enriched_rows: DataFrame, keep: list[str] | None = None) -> Da
 
 
 def write_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched snapshot and the full feature table (both with
-    ``trip_id``); returns the full feature table read back."""
-    return materialized(
-        spark, data_dir, "trip_features_full", TRIP_INPUTS,
-        lambda: features_full(write_enriched(spark, data_dir), keep=["trip_id"]))
+    """The full feature table with ``trip_id``; months whose inputs changed are written first.
+
+    The three-sigma bounds move with every new month.  They are therefore a
+    filter on the stored months, which hold the rows that pass all other rules.
+    """
+    versions = month_versions(spark, data_dir)
+    snapshot = _enriched_months(spark, data_dir, versions)
+
+    def build(months: list[dt.date]) -> DataFrame:
+        rows = drop_negative(snapshot.rows(months), "fare_amount", "duration_h", "congestion_surcharge")
+        return with_calendar(rows).select("trip_id", "pickup_ts", *FULL_COLUMNS)
+
+    bounds = duration_bounds(snapshot)
+    stored = MonthlyTable(spark, output_path(spark, data_dir, "trip_features_full"), versions, build).rows()
+    return stored.where(sigma_keep("duration_h", bounds)).drop("pickup_ts")
 
 
 # ---------------------------------------------------------------- jobs
 
 def write_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basic feature table with ``trip_id``, written once per version of
-    the inputs."""
-    return materialized(spark, data_dir, "trip_features_basic", TRIP_INPUTS,
-                        lambda: features_basic(spark, data_dir, keep_id=True))
+    """The basic feature table with ``trip_id``; months whose inputs changed are written first."""
+    return MonthlyTable(
+        spark, output_path(spark, data_dir, "trip_features_basic"), month_versions(spark, data_dir),
+        lambda months: features_basic(spark, data_dir, ("trip_id", "pickup_ts"), months)).rows().drop("pickup_ts")
 
 
 def trip_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +177,8 @@ def trip_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-sigma rule's statistics and how many rows it keeps."""
-    rows = drop_negative(write_enriched(spark, data_dir), "fare_amount")
-    stats = sigma_bounds(rows, "duration_h", 3.0).first()
+    snapshot = _enriched_months(spark, data_dir)
+    rows, stats = drop_negative(snapshot.rows(), "fare_amount"), duration_bounds(snapshot)
     kept = rows.filter(sigma_keep("duration_h", stats)).count()
     return spark.createDataFrame(
         [(stats["n"], stats["mean"], stats["std"], stats["lower"], stats["upper"], kept)],
@@ -152,20 +189,18 @@ def duration_sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per preparation stage (raw, basic, enriched, each rule).
 
-    Counts come from the raw table and the materialised basic table
-    (Parquet metadata); one aggregate over the enriched snapshot gives the
-    three-sigma statistics and one more counts the rows left after each
-    rule.
+    Counts come from the raw table and the stored basic table (Parquet
+    metadata); one aggregate over the enriched snapshot counts the rows left
+    after each rule.
     """
     raw = sources.raw_trips(spark, data_dir).count()
     basic = write_features_basic(spark, data_dir).count()
-    snap = write_enriched(spark, data_dir)
-    fare_ok = (F.col("fare_amount") >= 0) | F.col("fare_amount").isNull()
-    stats = sigma_bounds(snap.filter(fare_ok), "duration_h", 3.0).first()
-    in_sigma = fare_ok & sigma_keep("duration_h", stats)
-    duration_ok = in_sigma & ((F.col("duration_h") >= 0) | F.col("duration_h").isNull())
-    surcharge_ok = duration_ok & ((F.col("congestion_surcharge") >= 0)
-                                  | F.col("congestion_surcharge").isNull())
+    snapshot = _enriched_months(spark, data_dir)
+    snap = snapshot.rows()
+    fare_ok = _not_negative("fare_amount")
+    in_sigma = fare_ok & sigma_keep("duration_h", duration_bounds(snapshot))
+    duration_ok = in_sigma & _not_negative("duration_h")
+    surcharge_ok = duration_ok & _not_negative("congestion_surcharge")
     rules = snap.agg(F.count(F.lit(1)).alias("enriched"), F.count_if(fare_ok).alias("fare"),
                      F.count_if(in_sigma).alias("sigma"), F.count_if(duration_ok).alias("dur"),
                      F.count_if(surcharge_ok).alias("sur")).first()
@@ -185,11 +220,7 @@ def features_monthly_refresh(spark: SparkSession, data_dir: str, month: str = "2
     even if none is left, other months stay untouched, and a
     rerun yields the same table.
     """
-    start = F.lit(month_start(month))
-    pickup = F.col("pickup_ts")
-    in_month = enriched(spark, data_dir).filter(
-        (pickup >= F.to_timestamp_ntz(start)) & (pickup < F.to_timestamp_ntz(F.add_months(start, 1))))
-    rows = features_full(in_month, keep=["trip_id"])
+    rows = features_full(write_enriched(spark, data_dir, [month_start(month)]), keep=["trip_id"])
     path = table_path or output_path(spark, data_dir, "features_by_month")
     month_rows = replace_partition(rows, path, "feature_month", month_start(month))
     return month_rows.select("feature_month", "duration_h", "distance_mi", "pu_location_id",

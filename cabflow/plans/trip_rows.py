@@ -11,7 +11,6 @@ from cabflow.functions.numeric import average_speed, round_half_even
 from cabflow.functions.time import calendar_parts, duration_hours, micros_between, round_to_hour
 from cabflow.operators.clean import drop_where, hour_order_filter, sigma_filter
 from cabflow.operators.enrich import join_weather, join_zones
-from cabflow.operators.ids import rows_between, with_dense_ids
 from cabflow.plans.common import TRIP_CITY, trip_weather, zone_dim
 from cabflow.schemas import TRIP_SCHEMA
 
@@ -105,24 +104,19 @@ def join_weather_job(spark: SparkSession, data_dir: str, city: str = TRIP_CITY)
                       "visibility", "precipitation", "wind_speed_10m")
 
 
-def _stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sources.read_table(spark, sources.table_path(data_dir, "taxi_trips"), TRIP_SCHEMA,
-                              with_file_position=True)
-
-
 def dense_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows numbered densely from 0 (ids stable across reruns)."""
-    return with_dense_ids(_stored_trips(spark, data_dir)).select(
+    """Raw rows numbered densely from 0; files that arrive later change no id."""
+    return sources.stored_trips(spark, data_dir).select(
         "trip_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
         "DOLocationID", "fare_amount")
 
 
 def trip_at_position(spark: SparkSession, data_dir: str, position: int = 0) -> DataFrame:
     """The raw trip numbered ``position`` by ``dense_trip_ids``."""
-    return rows_between(_stored_trips(spark, data_dir), position, position).select("trip_id", *TRIP_SCHEMA.names)
+    return sources.trips_between(spark, data_dir, position, position).select("trip_id", *TRIP_SCHEMA.names)
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first n raw trips in stored order."""
-    return rows_between(_stored_trips(spark, data_dir), 0, n - 1).select(
+    """The n raw trips with the smallest ids."""
+    return sources.trips_between(spark, data_dir, 0, n - 1).select(
         "trip_id", *TRIP_SCHEMA.names).orderBy("trip_id")

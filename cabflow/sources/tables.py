@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow import schemas
-from cabflow.operators.ids import with_dense_ids
+from cabflow.sources.files import has_many_files, listed_files, require_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,8 +48,8 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               with_file_position: bool = False) -> DataFrame:
-    """Read Parquet at ``path`` conformed to ``schema``.
+               with_file_position: bool = False, check_files: bool = True) -> DataFrame:
+    """Read Parquet at ``path`` conformed to ``schema``; fails if a file lacks a column.
 
     With ``with_file_position`` the hidden ``_metadata`` fields ``file_path``
     and ``row_index`` are kept; they give every stored row a stable identity
@@ -57,6 +57,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     """
     use_utc(spark)
     df = spark.read.parquet(path)
+    if check_files and has_many_files(df):
+        require_columns(spark, [f.path for f in listed_files(spark, path).collect()], schema.names)
     extra = None
     if with_file_position:
         extra = [F.col("_metadata.file_path").alias("_file_path"),
@@ -64,11 +66,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return _conform(df, schema, path, extra)
 
 
-def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 stored trip columns, stored names and declared types."""
-    return read_table(spark, table_path(data_dir, "taxi_trips"), schemas.TRIP_SCHEMA)
-
-
 def standardize_trips(df: DataFrame) -> DataFrame:
     """Rename trip columns to package names and turn NaN measures into NULL."""
     out = df
@@ -78,19 +75,6 @@ def standardize_trips(df: DataFrame) -> DataFrame:
     return out.withColumnsRenamed(schemas.TRIP_RENAMES)
 
 
-def trips(spark: SparkSession, data_dir: str, id_col: str = "trip_id") -> DataFrame:
-    """Trips with package column names and a stable dense ``trip_id``.
-
-    Ids number the stored rows 0..n-1 in (file, row position) order.  They
-    come from per-file row counts and the Parquet row index, so repeated
-    rows get distinct ids, reruns on the same files give the same ids and
-    no trip row is shuffled to compute them.
-    """
-    df = read_table(spark, table_path(data_dir, "taxi_trips"), schemas.TRIP_SCHEMA,
-                    with_file_position=True)
-    return standardize_trips(with_dense_ids(df, id_col))
-
-
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "taxi_zones"), schemas.ZONE_SCHEMA)
 
