@@ -7,10 +7,12 @@ MLlib fits each tree to twice the residual under squared loss, so the
 step size is half the boosting learning rate of the preset.
 
 A run is identified by its preset and a fingerprint of the input files.
-Its model, history, test predictions and summary are saved below the
-job's table folder; later jobs of the same run (history, residual reports,
-scoring) load them instead of training again, and a rerun with the same
-run id replaces its run-log row instead of adding one.
+Its model, history, label statistics, test rows with their predictions and
+summary are saved below the job's table folder; later jobs of the same run
+(history, residual reports) load them instead of training again, and a rerun
+with the same run id replaces its run-log row instead of adding one.
+Look-ups, scoring and feature importance answer from the latest saved run
+(``saved_run``), also when the inputs have changed since.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ import json
 import math
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,6 +138,18 @@ def stopping_round(train_rmse: list[float], patience: int) -> tuple[int, int]:
     return best, len(train_rmse) - 1
 
 
+def first_trees(model: PipelineModel, rounds: int) -> PipelineModel:
+    """A fitted model as it was after its first boosting rounds."""
+    boosted, gateway = model.stages[-1], SparkContext._active_spark_context._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for r, (tree, weight) in enumerate(zip(boosted.trees[:rounds], boosted.treeWeights)):
+        trees[r], weights[r] = tree._java_obj, weight
+    cut = GBTRegressionModel(regression.GBTRegressionModel(boosted.uid, trees, weights))
+    return PipelineModel([*model.stages[:-1], boosted._copyValues(cut)])
+
+
 @dataclass
 class RunPaths:
     run_id: str
@@ -148,6 +163,10 @@ class RunPaths:
     def history(self) -> str:
         return f"{self.root}/history"
 
+    @property
+    def labels(self) -> str:
+        return f"{self.root}/labels"
+
     @property
     def predictions(self) -> str:
         return f"{self.root}/predictions"
@@ -195,18 +214,20 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
     test_rmse = rmse_by_round(model, test)
     best, last = stopping_round(train_rmse, params["patience"])
     if last < len(train_rmse) - 1:
-        model = build_pipeline(features, params, rounds=last + 1).fit(train)
+        model = first_trees(model, last + 1)
     model.write().overwrite().save(paths.model)
 
     history = [(r, ds, float(v)) for r in range(last + 1)
                for ds, v in (("train", train_rmse[r]), ("test", test_rmse[r]))]
     write_table(spark.createDataFrame(history, "round int, dataset string, rmse double"),
                 paths.history)
+    write_table(rows.groupBy("split").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(feat.LABEL).alias("label_mean_h"),
+        F.stddev_samp(feat.LABEL).alias("label_std_h")), paths.labels)
 
     scored = model.transform(test)
     err = F.col(feat.LABEL) - F.col("prediction")
-    keep = [c for c in ("trip_id", "pu_borough") if c in scored.columns]
-    write_table(scored.select(*keep, F.col(feat.LABEL).alias("actual"),
+    write_table(scored.select("trip_id", *features, F.col(feat.LABEL).alias("actual"),
                               F.col("prediction").alias("predicted"),
                               round_half_even(err, 4).alias("residual_h"),
                               F.abs(err).alias("abs_error")),
@@ -214,7 +235,7 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
 
     if preset == "full":
         from cabflow.operators.profile import top_k
-        preds = spark.read.parquet(paths.predictions)
+        preds = spark.read.parquet(paths.predictions).drop(*features)
         write_table(top_k(preds, TOP_RESIDUALS, [F.col("residual_h").desc(), F.col("trip_id")]),
                     paths.top_residuals)
 
@@ -318,17 +339,15 @@ def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, mean and deviation of the durations in each split, beside the run's error there."""
+    """Size, mean and deviation of the durations in each split of the latest
+    saved runs, beside the run's error there."""
     parts = []
     for preset in ("basic", "full"):
-        run = train_run(spark, data_dir, preset)
-        labels = split_rows(training_rows(spark, data_dir, preset)).groupBy("split").agg(
-            F.count(F.lit(1)).alias("trips"), F.avg(feat.LABEL).alias("label_mean_h"),
-            F.stddev_samp(feat.LABEL).alias("label_std_h"))
+        run = saved_run(spark, data_dir, preset)
         errors = spark.read.parquet(run.history).groupBy(F.col("dataset").alias("split")).agg(
             F.max_by("rmse", "round").alias("rmse"))
-        parts.append(labels.join(errors, "split").select(F.lit(preset).alias("preset"), "split", "trips",
-                                                         "label_mean_h", "label_std_h", "rmse"))
+        parts.append(spark.read.parquet(run.labels).join(errors, "split").select(
+            F.lit(preset).alias("preset"), "split", "trips", "label_mean_h", "label_std_h", "rmse"))
     return parts[0].unionByName(parts[1])
 
 
@@ -368,15 +387,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_for_trip(spark: SparkSession, data_dir: str, trip_id: int | None = None,
                         preset: str = "full") -> DataFrame:
-    """A saved model's prediction for one test trip, by default the one with the smallest id.
+    """The latest saved run's prediction for one test trip, by default the one with the smallest id.
 
     No row if the id is unknown, cleaned away or one of the training rows.
     """
-    tested = _predictions(spark, data_dir, preset)
+    tested = spark.read.parquet(saved_run(spark, data_dir, preset).predictions)
     if trip_id is None:
         trip_id = tested.agg(F.min("trip_id")).first()[0]
-    prepared = feat.write_features_basic if preset == "basic" else feat.write_features_full
-    trip = prepared(spark, data_dir).select("trip_id", "pu_location_id", "do_location_id")
-    wanted = F.col("trip_id") == F.lit(trip_id).cast("long")
-    return tested.where(wanted).join(trip.where(wanted), "trip_id").select(
+    return tested.where(F.col("trip_id") == F.lit(trip_id).cast("long")).select(
         "trip_id", "pu_location_id", "do_location_id", "actual", "predicted", "residual_h")

@@ -25,7 +25,7 @@ def validity_predicates() -> dict:
     return {
         "negative_fare": F.col("fare_amount") < 0,
         "negative_duration": F.col(DROPOFF_COL) < F.col(PICKUP_COL),
-        "missing_extra": F.col("extra").isNull() | F.isnan(F.col("extra")),
+        "missing_extra": F.col("extra").isNull(),
         "negative_extra": F.col("extra") < 0,
     }
 

@@ -1,9 +1,13 @@
 """Scoring and label statistics with a short training run."""
 
+import os
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cabflow.plans import features, importance, model
+from cabflow.session import checkpoint_dir
 
 
 @pytest.fixture
@@ -41,6 +45,35 @@ def test_label_statistics_and_lookup(spark, sf0001, short_runs):
     assert model.prediction_for_trip(spark, sf0001, -5).count() == 0
 
 
+def test_changed_inputs_start_no_training(spark, sf0001, short_runs, monkeypatch, tmp_path):
+    """Look-ups answer from the saved run, with its own rows."""
+    for name in ("taxi_zones", "weather_responses"):
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    trips, data = spark.read.parquet(f"{sf0001}/taxi_trips.parquet"), str(tmp_path)
+    trips.limit(1500).write.parquet(f"{data}/taxi_trips.parquet")
+    jobs = {"stats": model.training_label_stats, "trip": model.prediction_for_trip,
+            "importance": lambda s, d: importance.duration_feature_importance(s, d)}
+    before = {name: sorted(job(spark, data).collect()) for name, job in jobs.items()}
+    trips.limit(900).write.mode("append").parquet(f"{data}/taxi_trips.parquet")
+    monkeypatch.setattr(model, "train_run", lambda *_: pytest.fail("trained again"))
+    assert before == {name: sorted(job(spark, data).collect()) for name, job in jobs.items()}
+
+
+def test_first_trees_predict_like_a_shorter_training(spark):
+    rows = spark.range(400).selectExpr("id trip_id", "cast(id % 5 as string) pu_borough", "id % 17 * 1.5 x",
+                                       "sin(id % 17) + id % 5 duration_h")
+    settings = {**model.PRESETS["basic"], "learning_rate": 0.3}
+    features = ["pu_borough", "x"]
+    long, short = (model.build_pipeline(features, settings, rounds=n).fit(rows) for n in (9, 4))
+    cut = model.first_trees(long, 4)
+    path = f"{checkpoint_dir(spark)}/first-trees"
+    cut.write().overwrite().save(path)
+    for found in (cut, PipelineModel.load(path)):
+        both = found.transform(rows).select("trip_id", "prediction").join(
+            short.transform(rows).select("trip_id", F.col("prediction").alias("expected")), "trip_id")
+        assert both.where("abs(prediction - expected) > 1e-12").count() == 0 and both.count() == 400
+
+
 def test_feature_importance(spark, sf0001, short_runs, monkeypatch):
     model.train_run(spark, sf0001, "full")
     monkeypatch.setattr(model, "train_run", lambda *_: pytest.fail("trained again"))
