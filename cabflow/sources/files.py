@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 FOOTERS_AT_ONCE = 32
 
 
-def listed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that a reader finds at ``path``; none is opened.
+def listed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The files that a reader finds at one or more paths; none is opened.
 
     ``file`` is the name that ``_metadata.file_path`` gives their rows,
     ``path`` the one to read them by.
@@ -30,6 +30,12 @@ def listed_files(spark: SparkSession, path: str) -> DataFrame:
         found["file_modification_time"].alias("modified"))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as ``listed_files`` writes it, with its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def lacking_columns(spark: SparkSession, paths: Iterable[str], columns: list[str]) -> Iterator[tuple[str, list[str]]]:
     """Each Parquet file that lacks some of the columns, with their names."""
     def lacking(path: str) -> tuple[str, list[str]]:

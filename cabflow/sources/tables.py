@@ -47,16 +47,16 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType,
+def read_table(spark: SparkSession, path: str | list[str], schema: T.StructType,
                with_file_position: bool = False, check_files: bool = True) -> DataFrame:
-    """Read Parquet at ``path`` conformed to ``schema``; fails if a file lacks a column.
+    """Read Parquet at one or more paths conformed to ``schema``; fails if a file lacks a column.
 
     With ``with_file_position`` the hidden ``_metadata`` fields ``file_path``
     and ``row_index`` are kept; they give every stored row a stable identity
     even when rows repeat.
     """
     use_utc(spark)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
     if check_files and has_many_files(df):
         require_columns(spark, [f.path for f in listed_files(spark, path).collect()], schema.names)
     extra = None
