@@ -19,8 +19,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training order of the documents, small sources repeated up to twice."""
-    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
+    """Training order of the documents: small sources are repeated, up to twice,
+    until the shares reach 95 % of the entropy of equal ones."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), min_entropy=0.95)
     return mixed.select("doc_id", "source", "mix_tokens", "mix_weight", "mix_epoch", "mix_position")
 
 

@@ -35,6 +35,7 @@ GENERATORS = {
 CREDENTIAL = r"""(?i)(?:token|secret|password|passwd|credential|key)["']?\s{0,3}[=:]\s{0,3}["']?$"""
 _SPAN = "start int, end int, value string, before string"
 _CONTEXT = 24
+_PART = 128
 
 
 def find(text: Column, pattern: str) -> Column:
@@ -50,8 +51,21 @@ def find(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(f"array<struct<{_SPAN.replace(' ', ':').replace(',:', ',')}>>")
-    found = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+
+    def add_part(done: Column, part: Column) -> Column:
+        own = F.aggregate(part, F.struct(done["at"].alias("at"), none.alias("spans")), add)
+        return F.transform(F.array(own), lambda o: F.struct(
+            o["at"].alias("at"), F.concat(done["parts"], F.array(o["spans"])).alias("parts")))[0]
+
+    def in_parts(every: Column) -> Column:
+        # Each step copies what its part holds so far, so long lists are gone through in parts.
+        parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(_PART)),
+                            lambda first: F.slice(every, first, F.lit(_PART)))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("parts")),
+                           add_part, lambda done: F.flatten(done["parts"]))
+
+    # Held in an array, the matches are searched for once.
+    found = F.transform(F.array(F.filter(pairs, lambda p: p["value"].isNotNull())), in_parts)[0]
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
 
 
