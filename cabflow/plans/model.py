@@ -235,7 +235,7 @@ def train_run(spark: SparkSession, data_dir: str, preset: str = "full",
 
     if preset == "full":
         from cabflow.operators.profile import top_k
-        preds = spark.read.parquet(paths.predictions).drop(*features)
+        preds = spark.read.parquet(paths.predictions).drop(*(f for f in features if f != "pu_borough"))
         write_table(top_k(preds, TOP_RESIDUALS, [F.col("residual_h").desc(), F.col("trip_id")]),
                     paths.top_residuals)
 
