@@ -1,7 +1,7 @@
 """Laws of the route search on the stored networks."""
 
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +103,27 @@ def test_region_paths_match_reachability(request, spark, name):
             assert list(mine["rank"]) == list(range(1, len(mine) + 1))
             assert mine.length_m.iloc[0] == pytest.approx(d, rel=1e-12)
             assert (mine.origin == nodes[0]).all() and (mine.destination == nodes[-1]).all()
+
+
+def test_geometry_follows_every_path(spark, sf0001):
+    routes = {(r.request_id, r["rank"]): list(r.path) for r in routing.route_addresses(spark, sf0001).collect()}
+    nodes = {(r.region, r.node_id): (r.lat, r.lon) for r in spark.read.parquet(f"{sf0001}/road_nodes.parquet").collect()}
+    region = {r.request_id: r.region for r in spark.read.parquet(f"{sf0001}/route_requests.parquet").collect()}
+    found = defaultdict(list)
+    for r in routing.route_geometry(spark, sf0001).orderBy("seq").collect():
+        assert r.seq == len(found[r.request_id, r["rank"]])
+        assert (r.lat, r.lon) == nodes[region[r.request_id], r.node_id]
+        found[r.request_id, r["rank"]].append(r.node_id)
+    assert found == routes and routes
+
+
+def test_paths_of_snapped_pairs_are_those_of_their_requests(spark, sf0001):
+    ends = defaultdict(dict)
+    for r in routing.nearest_node(spark, sf0001).collect():
+        ends[r.request_id][r.end] = r.node_id
+    asked = Counter((e["origin"], e["destination"]) for e in ends.values() if len(e) == 2)
+    expected = {(*(ends[r.request_id][e] for e in ("origin", "destination")), r["rank"], tuple(r.path))
+                for r in routing.route_addresses(spark, sf0001).collect()}
+    rows = routing.snapped_pair_paths(spark, sf0001).collect()
+    assert {(r.origin, r.destination, r["rank"], tuple(r.path)) for r in rows} == expected and len(rows) == len(expected)
+    assert all(r.requests == asked[r.origin, r.destination] for r in rows)
