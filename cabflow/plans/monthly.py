@@ -80,13 +80,15 @@ class MonthlyTable:
             version = F.coalesce(*(F.when(month == F.lit(m), F.lit(wanted[m])) for m in stale))
             replace_partitions(rows.withColumns({"month": month, "version": version}), f"{self.root}/rows",
                                ["month", "version"])
-            stored = self._read(rows.schema, [wanted[m] for m in stale])
-            measured = stored.groupBy("version").agg(moments(F.lit(None).cast("double") if self.measure is None
-                                                             else self.measure).alias("moments"))
             entries = self.spark.createDataFrame([(m, wanted[m], rows.schema.json()) for m in stale],
                                                  "month date, version string, columns string")
-            (entries.join(measured, "version", "left").select("month", "version", "columns", "moments")
-             .coalesce(1).write.mode("append").parquet(f"{self.root}/built"))
+            if self.measure is None:
+                entries = entries.withColumn("moments", F.lit(None).cast("struct<n: bigint, mean: double, squares: double>"))
+            else:
+                stored = self._read(rows.schema, [wanted[m] for m in stale])
+                entries = entries.join(stored.groupBy("version").agg(moments(self.measure).alias("moments")),
+                                       "version", "left").select("month", "version", "columns", "moments")
+            entries.coalesce(1).write.mode("append").parquet(f"{self.root}/built")
             built = self._built()
         return {m: built[v] for m, v in wanted.items()}
 
