@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.geo import EARTH_RADIUS_M, haversine_m
 from cabflow.functions.text import normalize_name
+from cabflow.session import checkpoint_dir
 
 
 def usable_places(places: DataFrame) -> DataFrame:
@@ -63,107 +64,75 @@ def ambiguous_names(places: DataFrame) -> DataFrame:
                              "chosen_place_id"))
 
 
-# Cell sizes (degrees) of the successive grid searches for the nearest node:
-# about 450 m, then 8x coarser per level up to about 1800 km.
-DEFAULT_CELL_LEVELS = (0.004, 0.032, 0.256, 2.048, 16.384)
+# Cells of the node grid: the finest are 0.004 degrees (about 450 m) wide, and
+# eight by eight cells make one of the next level, up to 16 degrees.
+FINEST_CELL = 0.004
+COARSER = 3  # binary digits of a cell number that a level drops
+LEVELS = 5
 
 
-def _cells(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
-    return (F.floor(lat / F.lit(size)).cast("long"), F.floor(lon / F.lit(size)).cast("long"))
+def _cell_extents(node_pts: DataFrame) -> list[DataFrame]:
+    """For each level, finest first, the occupied cells of every region and
+    the extent of the nodes in them."""
+    finest = (node_pts.groupBy("region", "cell_y", "cell_x")
+              .agg(F.min("n_lat").alias("south"), F.max("n_lat").alias("north"),
+                   F.min("n_lon").alias("west"), F.max("n_lon").alias("east")).checkpoint())
+    levels = [finest]
+    for _ in range(LEVELS - 1):
+        levels.append(levels[-1].groupBy(
+            "region", *(F.shiftright(c, COARSER).alias(c) for c in ("cell_y", "cell_x")))
+            .agg(*(pick(c).alias(c) for c, pick in (("south", F.min), ("north", F.max),
+                                                     ("west", F.min), ("east", F.max)))))
+    return levels
 
 
-def _safe_radius_m(lat: Column, lon: Column, cy: Column, cx: Column, size: float) -> Column:
-    """Distance from the point to the edge of its 3x3 block of cells.
+def _nearest_cells(met: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the cells that each point meets, those that may hold its nearest node.
 
-    Any node outside the block is at least this far: beyond a parallel it
-    is at least the latitude difference away, beyond a meridian at least
-    the distance to that meridian's great circle.
+    All nodes of a cell lie within ``reach`` of the middle of their extent: no
+    more than half its height along a meridian and half its width along a
+    parallel.  A cell is left out if another one is surely closer.
     """
-    lat_lo = (cy - 1).cast("double") * size
-    lat_hi = (cy + 2).cast("double") * size
-    lon_lo = (cx - 1).cast("double") * size
-    lon_hi = (cx + 2).cast("double") * size
-    r = F.lit(EARTH_RADIUS_M)
-    to_parallel = F.least(F.radians(lat - lat_lo), F.radians(lat_hi - lat)) * r
-    cos_lat = F.cos(F.radians(F.least(F.abs(lat) + F.lit(3 * size), F.lit(89.9))))
-    to_meridian = F.least(F.asin(F.sin(F.radians(lon - lon_lo)) * cos_lat),
-                          F.asin(F.sin(F.radians(lon_hi - lon)) * cos_lat)) * r
-    return F.least(to_parallel, to_meridian)
-
-
-def _closest(cands: DataFrame, keys: list[str]) -> DataFrame:
-    best = cands.groupBy(*keys).agg(
-        F.min(F.struct(F.col("distance_m"), F.col("node_id"))).alias("_b"))
-    return best.select(*keys, F.col("_b.node_id").alias("node_id"),
-                       F.col("_b.distance_m").alias("distance_m"))
-
-
-def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str],
-                  cell_levels=DEFAULT_CELL_LEVELS) -> DataFrame:
+    middle = haversine_m(F.col("p_lat"), F.col("p_lon"), (F.col("south") + F.col("north")) / 2,
+                         (F.col("west") + F.col("east")) / 2)
+    widest = F.cos(F.radians(F.least(F.abs("south"), F.abs("north"))))
+    reach = (F.radians(F.col("north") - F.col("south")) + widest * F.radians(F.col("east") - F.col("west"))) \
+        * (EARTH_RADIUS_M / 2) + 0.01  # a centimetre for rounding
+    bounded = met.withColumns({"_middle": middle, "_reach": reach})
+    surely = F.min(F.col("_middle") + F.col("_reach")).over(Window.partitionBy(*keys))
+    return (bounded.withColumn("_surely", surely).where(F.col("_middle") - F.col("_reach") <= F.col("_surely"))
+            .select(*keys, "region", "p_lat", "p_lon", "cell_y", "cell_x"))
+
+
+def nodes_in_question(points: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
+    """Every point with the nodes of the finest cells that may hold its nearest one.
+
+    The search goes from coarse cells to finer ones and follows only those
+    that can still win, so a point far from any road meets the nodes along
+    the near edge of the network, not the whole of it.
+    """
+    cells = {c: F.floor(F.col(n) / FINEST_CELL).cast("long") for c, n in (("cell_y", "n_lat"), ("cell_x", "n_lon"))}
+    node_pts = nodes.select("region", "node_id", F.col("lat").alias("n_lat"),
+                            F.col("lon").alias("n_lon")).withColumns(cells).checkpoint()
+    *finer, coarsest = _cell_extents(node_pts)
+    near = points.select(*keys, "region", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    near = _nearest_cells(near.join(coarsest, "region"), keys)
+    for level in reversed(finer):
+        inside = level.withColumns({f"_{c}": F.shiftright(c, COARSER) for c in ("cell_y", "cell_x")})
+        near = near.withColumnsRenamed({"cell_y": "_cell_y", "cell_x": "_cell_x"})
+        near = _nearest_cells(near.join(inside, ["region", "_cell_y", "_cell_x"]), keys)
+    return near.join(node_pts, ["region", "cell_y", "cell_x"])
+
+
+def nearest_nodes(points: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
     """Exact nearest node (great-circle, ties to the smaller id) per point.
 
-    ``points`` has ``keys``, ``region``, ``lat``, ``lon``; ``nodes`` has
-    ``region``, ``node_id``, ``lat``, ``lon``.  Each level equi-joins the
-    points with the nodes of the surrounding 3x3 grid cells (a join on
-    (region, cell), so a big region spreads over many keys).  A match is
-    accepted only when it is closer than the edge of the searched block,
-    which makes it exact; the rest go to a coarser grid.  Only a point
-    farther than the coarsest block from every node of its region (about
-    1800 km) is compared with all of that region's nodes, so the search
-    stays exact without ever pairing ordinary points with whole regions.
+    ``points`` has unique ``keys``, ``region``, ``lat``, ``lon``; ``nodes`` has
+    ``region``, ``node_id``, ``lat``, ``lon``.  Points of a region without
+    nodes give no row.
     """
-    from cabflow.session import checkpoint_dir
     checkpoint_dir(points.sparkSession)
-    # Both inputs are small next to the trip tables (request ends, graph
-    # nodes); they are materialised once so every search level reads them
-    # instead of recomputing geocoding and edge extraction.
-    remaining = points.select(*keys, "region", F.col("lat").alias("p_lat"),
-                              F.col("lon").alias("p_lon")).checkpoint(eager=True)
-    node_pts = nodes.select("region", "node_id", F.col("lat").alias("n_lat"),
-                            F.col("lon").alias("n_lon")).checkpoint(eager=True)
-    found = []
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    for size in cell_levels:
-        if remaining.isEmpty():
-            break
-        cy, cx = _cells(F.col("p_lat"), F.col("p_lon"), size)
-        probe = (remaining.withColumn("_cy", cy).withColumn("_cx", cx)
-                          .withColumn("_dy", F.explode(offsets))
-                          .withColumn("_dx", F.explode(offsets))
-                          .withColumn("cell_y", F.col("_cy") + F.col("_dy"))
-                          .withColumn("cell_x", F.col("_cx") + F.col("_dx")))
-        ny, nx = _cells(F.col("n_lat"), F.col("n_lon") + F.col("_turn"), size)
-        # Nodes near the 180th meridian also stand on its other side.
-        turns = F.filter(F.array(*[F.lit(d) for d in (-360.0, 0.0, 360.0)]),
-                         lambda d: F.abs(F.col("n_lon") + d) <= 180 + 3 * size)
-        grid = node_pts.withColumn("_turn", F.explode(turns)).withColumn("cell_y", ny).withColumn("cell_x", nx)
-        cands = (probe.join(grid, ["region", "cell_y", "cell_x"])
-                      .withColumn("distance_m", haversine_m(F.col("p_lat"), F.col("p_lon"),
-                                                            F.col("n_lat"), F.col("n_lon"))))
-        best = _closest(cands, keys)
-        judged = (remaining.join(best, keys, "left")
-                  .withColumn("_safe", _safe_radius_m(F.col("p_lat"), F.col("p_lon"),
-                                                      cy, cx, size))
-                  .withColumn("_ok", F.col("node_id").isNotNull()
-                              & (F.col("distance_m") < F.col("_safe")))
-                  .checkpoint(eager=True))
-        found.append(judged.filter(F.col("_ok")).select(*keys, "node_id", "distance_m"))
-        remaining = judged.filter(~F.col("_ok")).select(*keys, "region", "p_lat", "p_lon")
-    if remaining.isEmpty():
-        return _union_all(found, keys, remaining)
-    rest = (remaining.join(node_pts, "region")
-                     .withColumn("distance_m", haversine_m(F.col("p_lat"), F.col("p_lon"),
-                                                           F.col("n_lat"), F.col("n_lon"))))
-    found.append(_closest(rest, keys))
-    return _union_all(found, keys, remaining)
-
-
-def _union_all(parts: list[DataFrame], keys: list[str], empty_source: DataFrame) -> DataFrame:
-    if not parts:
-        return empty_source.filter(F.lit(False)).select(
-            *keys, F.lit(None).cast("long").alias("node_id"),
-            F.lit(None).cast("double").alias("distance_m"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    distance = haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("n_lat"), F.col("n_lon"))
+    best = nodes_in_question(points, nodes, keys).groupBy(*keys).agg(
+        F.min(F.struct(distance.alias("distance_m"), "node_id")).alias("_b"))
+    return best.select(*keys, "_b.node_id", "_b.distance_m")

@@ -3,7 +3,7 @@
 import math
 import random
 
-from cabflow.operators.geocode import nearest_nodes
+from cabflow.operators.geocode import nearest_nodes, nodes_in_question
 from cabflow.operators.reachability import mutually_reachable
 from cabflow.operators.roads import road_edges
 
@@ -39,6 +39,19 @@ def test_nearest_node_across_the_180th_meridian(spark):
         assert abs(got[p] - min(metres(at, n[1:]) for n in nodes)) < 1e-3
 
 
+def test_a_point_far_from_any_road_meets_few_nodes(spark):
+    """A city of 40,000 nodes, with points in it, beside it and on other continents."""
+    nodes = spark.range(40_000).selectExpr("'r' AS region", "id AS node_id", "40.6 + 0.0011 * (id div 200) AS lat",
+                                           "-74.1 + 0.0013 * (id % 200) AS lon")
+    points = [(0, 40.7, -74.0), (1, 40.7, -74.22), (2, 40.5, -73.9), (3, 40.93, -73.7), (4, 10.0, 100.0), (5, -90.0, 0.0)]
+    table = spark.createDataFrame([("r", *p) for p in points], "region string, p long, lat double, lon double")
+    met = {r.p: r["count"] for r in nodes_in_question(table, nodes, ["p"]).groupBy("p").count().collect()}
+    assert sorted(met) == [0, 1, 2, 3, 4, 5] and max(met[p] for p in range(4)) < 600
+    places = [(r.lat, r.lon) for r in nodes.collect()]
+    for r in nearest_nodes(table, nodes, ["p"]).collect():
+        assert abs(r.distance_m - min(metres(points[r.p][1:], n) for n in places)) < 1e-3
+
+
 def test_mutually_reachable_nodes_match_a_search_from_every_node(spark):
     rng = random.Random(4)
     edges = {(f"r{g}", rng.randrange(-9, size), rng.randrange(-9, size)) for g in range(30)
