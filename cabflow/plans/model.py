@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cabflow import sources
 from cabflow.functions.numeric import round_half_even
 from cabflow.functions.time import calendar_parts, round_to_hour
+from cabflow.operators.drift import feature_drift
 from cabflow.operators.enrich import join_zones
 from cabflow.operators.ids import nth_smallest, permutation_key
 from cabflow.plans import features as feat
@@ -318,22 +319,42 @@ def saved_run(spark: SparkSession, data_dir: str, preset: str) -> RunPaths:
     return train_run(spark, data_dir, preset)
 
 
+def new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that have begun."""
+    rides = sources.read_table(spark, sources.table_path(data_dir, "new_trips"), NEW_TRIP_SCHEMA)
+    return rides.withColumnsRenamed(TRIP_RENAMES)
+
+
+def new_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that have begun, with the features known at pickup; unknown ones are null."""
+    rows = join_zones(new_trips(spark, data_dir), boroughs(spark, data_dir, complete_only=True), attributes=("borough",))
+    rows = rows.withColumn("weather_ts", round_to_hour(F.col("pickup_ts"))).join(
+        trip_weather(spark, data_dir, TRIP_CITY, TRIP_WEATHER), "weather_ts", "left")
+    return rows.withColumns(calendar_parts(F.col("pickup_ts"), "pickup_",
+                                           parts=("month", "day", "minutes_after_midnight")))
+
+
+def new_trip_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new rides still resemble the trips that the pickup-time model learns from.
+
+    To be read before scoring: a feature that is often missing, holds unseen
+    values or has shifted far makes predictions doubtful.
+    """
+    codes = ["ratecode_id", "pu_location_id", "do_location_id", *CATEGORICAL]
+    return feature_drift(feat.write_features_full(spark, data_dir), new_trip_features(spark, data_dir), codes,
+                         [f for f in PRE_TRIP_FEATURES if f not in codes])
+
+
 def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected duration of every ride that has begun, from the saved pickup-time model.
 
     Rides without a known borough, an hourly weather row or another feature
     get a null.  Nothing is trained if a run is saved.
     """
-    rides = sources.read_table(spark, sources.table_path(data_dir, "new_trips"), NEW_TRIP_SCHEMA)
-    rides = rides.withColumnsRenamed(TRIP_RENAMES)
-    rows = join_zones(rides, boroughs(spark, data_dir, complete_only=True), attributes=("borough",))
-    rows = rows.withColumn("weather_ts", round_to_hour(F.col("pickup_ts"))).join(
-        trip_weather(spark, data_dir, TRIP_CITY, TRIP_WEATHER, complete_only=True), "weather_ts", "left")
-    rows = rows.withColumns(calendar_parts(F.col("pickup_ts"), "pickup_",
-                                           parts=("month", "day", "minutes_after_midnight")))
     model = PipelineModel.load(saved_run(spark, data_dir, "pre_trip").model)
-    scored = model.transform(rows.dropna(subset=PRE_TRIP_FEATURES)).select("ride_id", "prediction")
-    return rides.join(scored, "ride_id", "left").select(
+    known = new_trip_features(spark, data_dir).dropna(subset=PRE_TRIP_FEATURES)
+    scored = model.transform(known).select("ride_id", "prediction")
+    return new_trips(spark, data_dir).join(scored, "ride_id", "left").select(
         "ride_id", "pickup_ts", "pu_location_id", "do_location_id", "distance_mi",
         F.col("prediction").alias("predicted_duration_h"))
 

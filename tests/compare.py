@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["taxi_trips", "taxi_zones", "zone_aliases", "weather_responses", "road_nodes",
-          "road_ways", "place_names", "route_requests"]
+          "road_ways", "place_names", "route_requests", "new_trips"]
 
 
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
