@@ -207,3 +207,31 @@ def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
               .applyInPandas(search, schema=ROUTE_SCHEMA).withColumnRenamed("pair_id", "searched"))
     return routes.join(same.select("region", "searched", "pair_id"), ["region", "searched"]).select(
         *ROUTE_SCHEMA.fieldNames())
+
+
+def shortest_distances(pairs: DataFrame, weights: DataFrame, origins_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """The distinct ``pairs`` (region, origin, destination) with ``length_m``, the length of
+    their shortest path; null if there is none.
+
+    One search from an origin answers all pairs that start there.  Every
+    ``origins_per_task`` origins of a region get a copy of its graph.
+    """
+    pairs = pairs.select("region", "origin", "destination").distinct()
+    buckets = pairs.groupBy("region").agg(
+        F.ceil(F.count_distinct("origin") / F.lit(origins_per_task)).cast("int").alias("buckets"))
+    asked = pairs.join(buckets, "region").withColumn("bucket", F.pmod(F.xxhash64("origin"), F.col("buckets")).cast("int"))
+    graphs = weights.join(buckets, "region").select(
+        "region", "u", "v", "weight", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+
+    def search(wanted: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        ahead = defaultdict(list)
+        for u, v, w in zip(edges["u"].tolist(), edges["v"].tolist(), edges["weight"].tolist()):
+            ahead[u].append((v, w))
+        parts = [wanted.iloc[:0].assign(length_m=0.0)]
+        for origin, group in wanted.groupby("origin"):
+            parts.append(group.assign(length_m=group["destination"].map(_reverse_distances(ahead, origin)).astype(float)))
+        return pd.concat(parts)[["region", "origin", "destination", "length_m"]]
+
+    found = asked.groupBy("region", "bucket").cogroup(graphs.groupBy("region", "bucket")).applyInPandas(
+        search, "region string, origin long, destination long, length_m double")
+    return found.withColumn("length_m", F.nanvl("length_m", F.lit(None).cast("double")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabflow import sources
 from cabflow.operators import roads
-from cabflow.operators.paths import k_shortest_paths
+from cabflow.operators.paths import k_shortest_paths, shortest_distances
 from cabflow.plans.routing import edges, route_addresses
 from cabflow.session import checkpoint_dir
 
@@ -81,3 +81,21 @@ def street_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """What closing the busiest street of every region costs the requests that used it."""
     checkpoint_dir(spark)
     return closure_detours(_shortest_routes(spark, data_dir), edges(spark, data_dir).checkpoint())
+
+
+def zone_distances(places: DataFrame, edge_rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Driving distance and number of trips from every zone to every other one and itself.
+
+    ``places`` puts each zone (``location_id``) on a node of a region's street
+    graph; zones of the same region are paired.  ``trips`` has
+    ``pu_location_id`` and ``do_location_id``.  The length is null where no
+    road leads, and there are 0 trips where nobody went.
+    """
+    ends = [places.select("region", F.col("location_id").alias(f"{end}_location_id"), F.col("node_id").alias(node))
+            for end, node in (("pu", "origin"), ("do", "destination"))]
+    pairs = ends[0].join(ends[1], "region")
+    lengths = shortest_distances(pairs, roads.edge_weights(edge_rows))
+    counts = trips.groupBy("pu_location_id", "do_location_id").agg(F.count("*").alias("trips"))
+    return (pairs.join(lengths, PAIR).join(counts, ["pu_location_id", "do_location_id"], "left")
+            .select("pu_location_id", "do_location_id", F.col("length_m").alias("route_length_m"),
+                    F.coalesce("trips", F.lit(0)).alias("trips")))

@@ -70,3 +70,16 @@ def test_a_request_without_another_way_keeps_its_row(spark):
                                    "path array<long>")
     found = {r.request_id: r[2:] for r in streets.closure_detours(routes, edges).collect()}
     assert found == {1: (1, 5.0, None, None), 2: (3, 5.0, 5.0, [1, 2])}
+
+
+def test_zone_distances_on_a_small_network(spark):
+    """Zones and streets made up for the test: a one-way ring, a node that nobody reaches, and a second town."""
+    edges = spark.createDataFrame([("a", 1, i, (i + 1) % 5, i + 1.0) for i in range(5)] + [("a", 2, 9, 0, 1.0), ("b", 3, 0, 1, 7.0)],
+                                  "region string, way_id long, u long, v long, length_m double")
+    places = spark.createDataFrame([("a", 10, 0), ("a", 11, 3), ("a", 12, 3), ("a", 13, 9), ("b", 20, 1)],
+                                   "region string, location_id int, node_id long")
+    trips = spark.createDataFrame([(10, 11), (10, 11), (13, 10), (10, 20)], "pu_location_id int, do_location_id int")
+    got = {r[:2]: r[2:] for r in streets.zone_distances(places, edges, trips).collect()}
+    assert len(got) == 17 and got[20, 20] == (0.0, 0)
+    assert got[10, 11] == (6.0, 2) and got[11, 10] == (9.0, 0) and got[11, 12] == (0.0, 0)
+    assert got[13, 10] == (1.0, 1) and got[10, 13] == (None, 0) and got[13, 13] == (0.0, 0)
