@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from cabflow.schemas import ROUTE_SCHEMA
 
 DEFAULT_PAIRS_PER_TASK = 64
+# Where every core has work, tasks are larger, so that fewer copies of the graph are made.
+MOST_PAIRS_PER_TASK = 2048
 
 
 def _reverse_distances(radj: dict, target: int) -> dict:
@@ -147,8 +149,9 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
     for nbrs in adj.values():
         nbrs.sort()
     rounding = 0.0 if all(float(w).is_integer() for w in weight.values()) else 1e-11
-    heuristics: dict = {}
+    known, h = None, {}  # distances to one destination at a time
     out = defaultdict(list)
+    pairs = pairs.sort_values("destination")
     for region, pair_id, origin, target in zip(pairs["region"].tolist(), pairs["pair_id"].tolist(),
                                                pairs["origin"].tolist(),
                                                pairs["destination"].tolist()):
@@ -157,10 +160,10 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
         origin, target = int(origin), int(target)
         if origin != target and (origin not in adj or target not in radj):
             continue
-        if target not in heuristics:
-            heuristics[target] = _reverse_distances(radj, target)
+        if target != known:
+            known, h = target, _reverse_distances(radj, target)
         for rank, (cost, path) in enumerate(
-                yen_k_shortest(adj, weight, heuristics[target], origin, target, k, rounding),
+                yen_k_shortest(adj, weight, h, origin, target, k, rounding),
                 start=1):
             out["region"].append(region)
             out["pair_id"].append(int(pair_id))
@@ -182,14 +185,18 @@ def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
     fewer than k rows when fewer paths exist, none when unreachable.
 
     Pairs with the same ends are searched once.  A region's pairs are spread
-    over ceil(pairs / ``pairs_per_task``) buckets, so a task holds about that
-    many, however many there are; each bucket gets a copy of its region's graph.
+    over buckets of about ``pairs_per_task``.  With four buckets for each core
+    they grow instead, up to ``MOST_PAIRS_PER_TASK``, since every bucket gets
+    a copy of its region's graph.
     """
     asked = pairs
     pairs = asked.groupBy("region", "origin", "destination").agg(F.min("pair_id").alias("pair_id"))
     same = asked.join(pairs.withColumnRenamed("pair_id", "searched"), ["region", "origin", "destination"])
+    enough = 4 * pairs.sparkSession.sparkContext.defaultParallelism
+    small, large = (F.ceil(F.count(F.lit(1)) / F.lit(size)) for size in
+                    (pairs_per_task, max(pairs_per_task, MOST_PAIRS_PER_TASK)))
     counts = (pairs.groupBy(F.col("region").alias("_r"))
-                   .agg(F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)).cast("int").alias("_nb")))
+                   .agg(F.least(small, F.greatest(large, F.lit(enough))).cast("int").alias("_nb")))
     bucketed_pairs = (pairs.join(counts, F.col("region") == F.col("_r"))
                       .withColumn("bucket", F.pmod(F.xxhash64("pair_id"), F.col("_nb")).cast("int"))
                       .select(*[F.col(c).alias(c) for c in
