@@ -2,7 +2,7 @@ WITH c AS (
   SELECT count(*) AS total,
     count(*) FILTER (WHERE fare_amount < 0) AS negative_fare,
     count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS negative_duration,
-    count(*) FILTER (WHERE extra IS NULL OR isnan(extra)) AS missing_extra,
+    count(*) FILTER (WHERE extra IS NULL) AS missing_extra,
     count(*) FILTER (WHERE extra < 0) AS negative_extra
   FROM taxi_trips
 )

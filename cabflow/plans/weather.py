@@ -36,7 +36,7 @@ def upsert_hourly(spark: SparkSession, incoming: DataFrame, table_path: str) ->
     """
     if has_partitions(spark, table_path, "city"):
         cities = incoming.select("city").distinct()
-        existing = spark.read.parquet(table_path).join(F.broadcast(cities), "city", "left_semi")
+        existing = spark.read.parquet(table_path).join(cities, "city", "left_semi")
         merged = weather.merge_hourly(existing, incoming)
     else:
         merged = incoming
