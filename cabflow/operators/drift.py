@@ -50,7 +50,8 @@ def feature_drift(old: DataFrame, new: DataFrame, codes: list[str], numbers: lis
     or a number outside the old range.  ``shift`` goes from 0 (alike) to 1
     (nothing in common): half the summed differences between the codes' shares,
     or the largest distance between the two distributions of a number.
-    Repeated rows count each time.  Without old rows, ``shift`` is null.
+    Repeated rows count each time.  Without old rows, ``shift`` is null; two
+    empty tables give no row.
     """
     keys = ["feature", "code", "text", "number"]
     counts = (_value_counts(old, codes, numbers, "old").withColumn("new", F.lit(0).cast("long"))
