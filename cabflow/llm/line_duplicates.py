@@ -1,10 +1,10 @@
 """Lines that repeat across documents, up to a few edits.
 
 Equal lines are found by their hash.  Longer lines may differ by a number of
-edits that grows with their length.  Between ``k`` edits some stretch stays as
-it was, of a length that is known beforehand.  Every line is indexed by the
-least substring hash of each window of that length, so two such lines have one
-in common; what meets is verified by its edit distance.
+edits that grows with their length.  A line that may differ by ``k`` edits is
+split into ``k + 1`` segments, one of which every such neighbour still holds,
+moved by a few characters at most.  Lines look each other's segments up by
+those substrings, and what meets is verified by its edit distance.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.buckets import bounded, cells_of, join_up, link_cells
 from cabflow.llm.components import connected_components
-from cabflow.llm.words import BLOCK_BYTES, power_tables, by_bytes, mix
+from cabflow.llm.words import BLOCK_BYTES, by_bytes, mix, power_tables
 
 CELL_CHARACTERS = 4_000_000
 
@@ -28,78 +28,77 @@ def allowed_edits(length: np.ndarray, least: int) -> np.ndarray:
     return np.maximum(least, np.minimum(length // 20, np.sqrt(length).astype(np.int64) // 2))
 
 
-def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
-    """Whether two arrays of code points are at most ``edits`` insertions, deletions or changes apart.
+def places_of(line: str) -> dict[str, int]:
+    """For each character the places where the line has it, as the bits of a number."""
+    places: dict[str, int] = {}
+    for at, character in enumerate(line):
+        places[character] = places.get(character, 0) | 1 << at
+    return places
 
-    ``reach[d]`` is how many codes of ``a`` become ``d`` codes fewer of ``b``
-    with the edits made so far, at most.
+
+def within(places: dict[str, int], length: int, other: str, edits: int) -> bool:
+    """Whether a line is at most ``edits`` insertions, deletions or changes from another.
+
+    The line is given by ``places_of`` and its length.  The distance table is
+    worked out column by column, for the ``2 * edits + 1`` rows around the
+    diagonal only.  They are the bits of a few numbers, which say where the
+    distance rises or falls from one cell to the next.
     """
-    goal = len(a) - len(b)
+    goal = length - len(other)
     if abs(goal) > edits:
         return False
-
-    def along(i: int, d: int) -> int:
-        size = 32
-        while i < len(a) and i - d < len(b):
-            step = min(size, len(a) - i, len(b) - i + d)
-            differ = a[i:i + step] != b[i - d:i - d + step]
-            first = int(differ.argmax())
-            if differ[first]:
-                return i + first
-            i, size = i + step, size * 4
-        return i
-
-    reach, none = {0: along(0, 0)}, -len(a) - len(b) - 2
-    for made in range(1, edits + 1):
-        if reach.get(goal) == len(a):
-            return True
-        left = edits - made
-        reach = {d: along(min(max(reach.get(d, none) + 1, reach.get(d - 1, none) + 1, reach.get(d + 1, none)),
-                              len(a), len(b) + d), d)
-                 for d in range(max(-made, goal - left), min(made, goal + left) + 1)}
-    return reach.get(goal) == len(a)
-
-
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over each ``width`` neighbouring values."""
-    size = 1
-    while 2 * size <= width:
-        values = pick(values[:-size], values[size:])
-        size *= 2
-    return pick(values[:len(values) - width + size], values[width - size:]) if width > size else values
+    band = (1 << 2 * edits + 1) - 1
+    rises, falls = band >> edits << edits, 0  # down the column before
+    end = 1 << edits + goal  # the diagonal that leads to the last cell
+    distance = abs(goal)
+    for column, character in enumerate(other):
+        equal = places.get(character, 0)
+        equal = (equal >> column - edits if column > edits else equal << edits - column) & band
+        level = (((equal & rises) + rises) ^ rises) | equal | falls  # as far as one cell up and back
+        if not level & end and column >= -goal:
+            distance += 1
+            if distance > edits:
+                return False
+        up, down = falls | ~(level | rises) & band, level & rises  # from the column before
+        level = (level & band) >> 1
+        rises, falls = down | ~(level | up) & band, level & up
+    return True
+
+
+def _segments(edits: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each segment, where to look for it, and whether that counts from the line's end.
+
+    Of ``edits + 1`` segments one is untouched and has as many edits before it
+    as segments.  So segment ``i`` has moved by ``i`` characters at most, and
+    by ``edits - i`` if counted from the end; the smaller of both is tried.
+    """
+    number, at, from_end = [], [], []
+    for i in range(edits + 1):
+        behind = edits - i
+        moved = np.arange(-min(i, behind), min(i, behind) + 1)
+        number.append(np.full(len(moved), i))
+        at.append(moved + (i * size if i <= behind else -(behind + 1) * size))
+        from_end.append(np.full(len(moved), i > behind))
+    return np.concatenate(number), np.concatenate(at), np.concatenate(from_end)
 
 
 def _bands(stretch, start: np.ndarray, length: np.ndarray, least: int,
-           min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Line numbers and index entries of the lines; lines within the allowed edits share one."""
+           min_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Line numbers and substrings to look up, by number of edits; lines within the edits share one."""
     own = allowed_edits(length, least)
     # The edits allowed are those of the shorter line.
     shorter = allowed_edits(np.maximum(length - own, min_length), least)
-    lines, bands = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for edits in np.unique(np.concatenate((own, shorter))).tolist():
         shortest = max(min_length, 20 * edits, 4 * edits * edits) if edits > least else min_length
-        same = -(-(shortest - edits) // (edits + 1))
-        size = min(same, max(12, same // 2))
-        width = same - size + 1
-        line = np.flatnonzero((own == edits) | (shorter == edits))
-        count = length[line] - size + 1
-        first = np.cumsum(count) - count
-        place = np.arange(count.sum()) - np.repeat(first, count)
-        at = np.repeat(start[line], count) + place
-        grams = stretch(at, at + size)
-        lowest = _sliding(grams, width, np.minimum)
-        lowest[np.repeat(count, count)[:len(lowest)] - place[:len(lowest)] < width] = 0
-        edge = np.zeros(width - 1, np.uint64)
-        chosen = np.flatnonzero(_sliding(np.concatenate((edge, lowest, edge)), width, np.maximum) == grams)
-        # A common substring moves by no more than the edits, so far-off places need not meet.
-        zone, moved = place[chosen] // (8 * edits + 8), (place[chosen] + edits) // (8 * edits + 8)
-        both = np.concatenate((chosen, chosen[moved > zone]))
-        zone = np.concatenate((zone, moved[moved > zone]))
-        lines.append(np.repeat(line, count)[both])
-        bands.append(mix(grams[both] + mix((zone * 65536 + edits).astype(np.uint64))))
-    lines, bands = np.concatenate(lines), np.concatenate(bands)
-    order = np.argsort(lines, kind="stable")
-    return lines[order], bands[order]
+        size = shortest // (edits + 1)
+        number, offset, from_end = _segments(edits, size)
+        salt = mix((number * 65536 + edits).astype(np.uint64))
+        chosen = np.flatnonzero((own == edits) | (shorter == edits))
+        step = max(1, 1_000_000 // len(number))
+        for lo in range(0, len(chosen), step):
+            line = chosen[lo:lo + step]
+            at = start[line, None] + offset + length[line, None] * from_end
+            yield np.repeat(line, len(number)), mix(stretch(at, at + size) + salt).ravel()
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -119,45 +118,57 @@ def _hashes(codes: np.ndarray):
     return lambda start, end: mix((total[end] - total[start]) * inverse[start])
 
 
-def _index(edits: int, min_length: int):
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number, key and length of every line that is not empty."""
+    for batch in batches:
+        at = 0
+        for part in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
+            codes, start, end, text = _lines(part)
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            filled = end > start
+            start, end, text, number = start[filled], end[filled], text[filled], number[filled]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(at + text)) for c in ("id", "row")), pa.array(number, pa.int32()),
+                 pa.array(_hashes(codes)(start, end).view(np.int64)), pa.array(end - start, pa.int64())],
+                ["id", "row", "line", "key", "n"])
+            at += len(part)
+
+
+def _look_ups(edits: int, min_length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Key, length and bands of every line that is not empty."""
+        """Substrings to look up for every line of some length; equal lines nearby count once."""
         for batch in batches:
-            at = 0
             for part in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
-                codes, start, end, text = _lines(part)
+                codes, start, end, _ = _lines(part)
                 stretch = _hashes(codes)
-                number = np.arange(len(text)) - np.searchsorted(text, text)
-                filled = end > start
-                start, end, text, number = start[filled], end[filled], text[filled], number[filled]
-                length = end - start
-                long = np.flatnonzero(length >= min_length)
-                line, bands = _bands(stretch, start[long], length[long], edits, min_length)
-                offsets = np.searchsorted(long[line], np.arange(len(length) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(at + text)) for c in ("id", "row")), pa.array(number, pa.int32()),
-                     pa.array(stretch(start, end).view(np.int64)), pa.array(length, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.view(np.int64)))],
-                    ["id", "row", "line", "key", "n", "bands"])
-                at += len(part)
+                long = end - start >= min_length
+                start, end = start[long], end[long]
+                key, first = np.unique(stretch(start, end), return_index=True)
+                for line, bands in _bands(stretch, start[first], (end - start)[first], edits, min_length):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(bands.view(np.int64)), pa.array(key[line].view(np.int64))], ["band", "key"])
 
     return run
 
 
 def _link(least: int):
     def link(table: pa.Table) -> list[tuple[int, int]]:
-        lines = [np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in table["content"].to_pylist()]
+        lines = table["content"].to_pylist()
         length = np.array([len(t) for t in lines])
         # Each edit changes the number of at most two characters by one.
-        bags = np.stack([np.bincount(t & 63, minlength=64) for t in lines]).astype(np.int32)
+        bags = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 63, minlength=64)
+                         for t in lines]).astype(np.int32)
 
         def compare(x: int, others: np.ndarray) -> np.ndarray:
             edits = allowed_edits(np.minimum(length[x], length[others]), least)
             near = np.abs(length[others] - length[x]) <= edits
             others, edits = others[near], edits[near]
             near = np.abs(bags[others] - bags[x]).sum(1) <= 2 * edits
-            return np.array([y for y, most in zip(others[near], edits[near].tolist())
-                             if within(lines[x], lines[y], most)], np.int64)
+            if not near.any():
+                return others[:0]
+            places = places_of(lines[x])
+            return np.array([y for y, most in zip(others[near].tolist(), edits[near].tolist())
+                             if within(places, len(lines[x]), lines[y], most)], np.int64)
 
         return join_up(len(lines), compare)
 
@@ -181,25 +192,29 @@ def find_duplicate_lines(docs: DataFrame, edits: int = 1, min_length: int = 20,
         raise ValueError("lines must be longer than twice the number of edits")
     docs = docs.select(F.col(row_id).alias("id"), F.xxhash64(row_id, text).alias("row"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    lines = docs.where(F.col("text").isNotNull()).mapInArrow(
-        _index(edits, min_length), f"id {kind}, row long, line int, key long, n long, bands array<long>").checkpoint()
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
-    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                        F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint()
-    cells = cells_of(distinct, CELL_CHARACTERS)
-    wanted = bounded(distinct.join(bounded(cells.select("key").distinct().checkpoint()), "key", "left_semi")
-                     .select("key", "first.row", "first.line").checkpoint())
+    texts = docs.where(F.col("text").isNotNull())
+    lines = texts.mapInArrow(_keys, f"id {kind}, row long, line int, key long, n long").checkpoint()
+    by_band = Window.partitionBy("band").orderBy("key")
+    met = (texts.select("text").mapInArrow(_look_ups(edits, min_length), "band long, key long")
+           .select("*", F.lag("key").over(by_band).alias("before"), F.lead("key").over(by_band).alias("after"))
+           .where("before <> key or after <> key")
+           .select("key", "band").checkpoint())
+    wanted = (lines.join(bounded(met.select("key").distinct().checkpoint()), "key", "left_semi")
+              .groupBy("key").agg(F.min(F.struct("row", "line")).alias("at"), F.first("n").alias("n"))
+              .select("key", "n", "at.*").checkpoint())
+    cells = cells_of(met.groupBy("key").agg(F.collect_set("band").alias("bands")).join(wanted, "key"), CELL_CHARACTERS)
+    wanted = bounded(wanted.join(bounded(cells.select("key").distinct().checkpoint()), "key", "left_semi")
+                     .select("key", "row", "line").checkpoint())
     content = (docs.join(bounded(wanted.select("row").distinct().checkpoint()), "row", "left_semi")
                .select("row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
                .join(wanted, ["row", "line"]).select("key", "content").dropDuplicates(["key"]))
-    joined = connected_components(link_cells(cells.join(content, "key"), _link(edits)))
-    joined = joined.union(joined.select("root", "root").distinct())
-    groups = (distinct.join(joined, F.col("key") == F.col("node"), "left").where("first <> last or root is not null")
-              .select("key", "first", F.coalesce("root", "key").alias("root")))
-    stays = groups.groupBy("root").agg(F.min("first").alias("stays"))
-    groups = bounded(groups.join(stays, "root").select("key", "stays.row", "stays.line").toDF(
-        "key", "row_stays", "line_stays").checkpoint())
-    repeated = (lines.join(groups, "key").where("row <> row_stays or line <> line_stays")
+    joined = bounded(connected_components(link_cells(cells.join(content, "key"), _link(edits))))
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
+    lines = lines.join(joined, F.col("key") == F.col("node"), "left").select(
+        "row", "line", F.coalesce("root", "key").alias("root"), place.alias("place"))
+    groups = bounded(lines.groupBy("root").agg(F.min("place").alias("stays"), F.max("place").alias("last"))
+                     .where("stays <> last").select("root", "stays").checkpoint())
+    repeated = (lines.join(groups, "root").where("place <> stays")
                 .groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("repeated_lines")).checkpoint())
     count = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0))
     return (docs.select("id", "row", count.cast("long").alias("n_lines")).join(bounded(repeated), "row", "left")

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm.line_duplicates import (_bands, _hashes, allowed_edits, find_duplicate_lines, within,
-                                         without_lines)
+from cabflow.llm.line_duplicates import (_bands, _hashes, allowed_edits, find_duplicate_lines, places_of,
+                                         within, without_lines)
 from tests.llm.test_near_duplicates import components
 from tests.llm.texts import ODD_TEXTS, documents
 
@@ -32,9 +32,8 @@ def test_banded_distance_equals_the_full_table():
     for _ in range(3000):
         a = "".join(rng.choice("ab") for _ in range(rng.randrange(12)))
         b = edited(rng, a, rng.randrange(4)) if a and rng.random() < 0.7 else "ba" * rng.randrange(5)
-        codes = [np.array([ord(c) for c in t], np.int64) for t in (a, b)]
-        for edits in range(4):
-            assert within(*codes, edits) == (distance(a, b) <= edits), (a, b, edits)
+        for edits in range(5):
+            assert within(places_of(a), len(a), b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
 @pytest.mark.parametrize("edits", [1, 2, 3])
@@ -56,17 +55,38 @@ def test_equals_comparison_of_all_lines(spark, edits):
     assert all(r.n_lines == (0 if texts[r.doc_id] is None else texts[r.doc_id].count("\n") + 1) for r in rows)
 
 
-def test_lines_within_the_allowed_edits_share_an_index_entry():
+def test_long_lines_equal_comparison_of_all_lines(spark):
+    rng = random.Random(11)
+    lines = ["".join(rng.choice("abcdefgh é") for _ in range(rng.choice((20, 39, 60, 99, 101, 144, 200, 330, 400))))
+             for _ in range(25)]
+    every = []
+    for line in lines:
+        most = int(allowed_edits(np.array([len(line)]), 1)[0])
+        every += [line, *(edited(rng, line, rng.randrange(most + 3)) for _ in range(4))]
+    rng.shuffle(every)
+    rows = find_duplicate_lines(documents(spark, every)).collect()
+
+    def linked(a, b):
+        shorter = min(len(a), len(b))
+        return a == b or shorter >= 20 and distance(a, b) <= allowed_edits(np.array([shorter]), 1)[0]
+
+    root = components(len(every), [(i, j) for j, b in enumerate(every) for i, a in enumerate(every[:j])
+                                   if abs(len(a) - len(b)) <= 10 and linked(a, b)])
+    repeated = {i for i, r in enumerate(root) if r != i}
+    assert 60 < len(repeated) < 100 and {r.doc_id for r in rows if r.repeated_lines} == repeated
+
+
+def test_lines_within_the_allowed_edits_share_a_look_up():
     rng = random.Random(7)
     for _ in range(400):
         a = "".join(rng.choice("abcdefgh é") for _ in range(rng.choice((20, 38, 41, 60, 99, 103, 145, 330, 5000))))
         b = edited(rng, a, int(allowed_edits(np.array([len(a)]), 1)[0]))
         shorter = min(len(a), len(b))
-        if shorter < 20 or not within(*(np.array([*map(ord, t)]) for t in (a, b)),
-                                      int(allowed_edits(np.array([shorter]), 1)[0])):
+        if shorter < 20 or not within(places_of(a), len(a), b, int(allowed_edits(np.array([shorter]), 1)[0])):
             continue
         codes = np.array([*map(ord, a + "\n" + b + "\n")], np.uint32)
-        line, bands = _bands(_hashes(codes), np.array([0, len(a) + 1]), np.array([len(a), len(b)]), 1, 20)
+        line, bands = map(np.concatenate, zip(*_bands(
+            _hashes(codes), np.array([0, len(a) + 1]), np.array([len(a), len(b)]), 1, 20)))
         assert set(bands[line == 0]) & set(bands[line == 1]), (a, b)
 
 
