@@ -3,8 +3,8 @@
 Equal lines are found by their hash.  Longer lines may differ by a number of
 edits that grows with their length.  A line that may differ by ``k`` edits is
 split into ``k + 1`` segments, one of which every such neighbour still holds,
-moved by a few characters at most.  Lines look each other's segments up by
-those substrings, and what meets is verified by its edit distance.
+moved by a few characters at most.  Lines look each other's segments up by a
+substring of each, and what meets is verified by its edit distance.
 """
 
 from __future__ import annotations
@@ -28,33 +28,50 @@ def allowed_edits(length: np.ndarray, least: int) -> np.ndarray:
     return np.maximum(least, np.minimum(length // 20, np.sqrt(length).astype(np.int64) // 2))
 
 
-def places_of(line: str) -> dict[str, int]:
-    """For each character the places where the line has it, as the bits of a number."""
-    places: dict[str, int] = {}
-    for at, character in enumerate(line):
-        places[character] = places.get(character, 0) | 1 << at
-    return places
+def _common_start(a: str, b: str) -> int:
+    """How many characters two strings begin with alike."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
-def within(places: dict[str, int], length: int, other: str, edits: int) -> bool:
-    """Whether a line is at most ``edits`` insertions, deletions or changes from another.
+def within(a: str, b: str, edits: int) -> bool:
+    """Whether two lines are at most ``edits`` insertions, deletions or changes apart.
 
-    The line is given by ``places_of`` and its length.  The distance table is
-    worked out column by column, for the ``2 * edits + 1`` rows around the
-    diagonal only.  They are the bits of a few numbers, which say where the
-    distance rises or falls from one cell to the next.
+    The distance table is worked out column by column, for the
+    ``2 * edits + 1`` rows around the diagonal only.  They are the bits of a
+    few numbers, which say where the distance rises or falls from one cell to
+    the next.  Time grows with the length of the lines, whatever they hold.
     """
-    goal = length - len(other)
+    goal = len(a) - len(b)
     if abs(goal) > edits:
         return False
+    same = _common_start(a, b)
+    a, b = a[same:], b[same:]
+    same = _common_start(a[::-1], b[::-1])
+    a, b = a[:len(a) - same], b[:len(b) - same]
+    if not a or not b:
+        return True
     band = (1 << 2 * edits + 1) - 1
     rises, falls = band >> edits << edits, 0  # down the column before
     end = 1 << edits + goal  # the diagonal that leads to the last cell
     distance = abs(goal)
-    for column, character in enumerate(other):
-        equal = places.get(character, 0)
-        equal = (equal >> column - edits if column > edits else equal << edits - column) & band
-        level = (((equal & rises) + rises) ^ rises) | equal | falls  # as far as one cell up and back
+    # Rows of the band that hold a character, and the column for which that was noted.
+    places: dict[str, tuple[int, int]] = {}
+    for row, character in enumerate(a[:edits]):
+        places[character] = places.get(character, (0, 0))[0] | 1 << edits + row, 0
+    for column, character in enumerate(b):
+        if column + edits < len(a):
+            held, noted = places.get(a[column + edits], (0, column))
+            places[a[column + edits]] = held >> column - noted | 1 << 2 * edits, column
+        held, noted = places.get(character, (0, column))
+        equal = held >> column - noted
+        level = (((equal & rises) + rises) ^ rises) | equal | falls  # no more than one row up and a column back
         if not level & end and column >= -goal:
             distance += 1
             if distance > edits:
@@ -65,40 +82,53 @@ def within(places: dict[str, int], length: int, other: str, edits: int) -> bool:
     return True
 
 
-def _segments(edits: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number of each segment, where to look for it, and whether that counts from the line's end.
-
-    Of ``edits + 1`` segments one is untouched and has as many edits before it
-    as segments.  So segment ``i`` has moved by ``i`` characters at most, and
-    by ``edits - i`` if counted from the end; the smaller of both is tried.
-    """
-    number, at, from_end = [], [], []
-    for i in range(edits + 1):
-        behind = edits - i
-        moved = np.arange(-min(i, behind), min(i, behind) + 1)
-        number.append(np.full(len(moved), i))
-        at.append(moved + (i * size if i <= behind else -(behind + 1) * size))
-        from_end.append(np.full(len(moved), i > behind))
-    return np.concatenate(number), np.concatenate(at), np.concatenate(from_end)
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours in a row."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:, :-size], values[:, size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(values[:, :values.shape[1] - rest], values[:, rest:])
 
 
 def _bands(stretch, start: np.ndarray, length: np.ndarray, least: int,
            min_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Line numbers and substrings to look up, by number of edits; lines within the edits share one."""
+    """Line numbers and what to look them up by; lines within the allowed edits share an entry.
+
+    Of ``k + 1`` segments one is untouched and has as many edits before it as
+    segments.  So segment ``i`` has moved by ``i`` characters at most, and by
+    ``k - i`` if counted from the line's end; the smaller of both is allowed
+    for.  Wherever it went, its substring of the least hash went along, so only
+    that one is looked up; neighbouring places mostly have it in common.
+    """
     own = allowed_edits(length, least)
     # The edits allowed are those of the shorter line.
     shorter = allowed_edits(np.maximum(length - own, min_length), least)
     for edits in np.unique(np.concatenate((own, shorter))).tolist():
         shortest = max(min_length, 20 * edits, 4 * edits * edits) if edits > least else min_length
-        size = shortest // (edits + 1)
-        number, offset, from_end = _segments(edits, size)
-        salt = mix((number * 65536 + edits).astype(np.uint64))
+        segment = shortest // (edits + 1)
+        size = max(min(segment, 12), segment // 2)
+        width = segment - size + 1  # substrings in a segment
+        number = np.arange(edits + 1)
+        moves = np.minimum(number, edits - number)
+        late = number > edits - number
+        count = 2 * moves + width  # substrings in all places of a segment
+        first = np.cumsum(count) - count
+        of = np.repeat(number, count)
+        place = np.arange(len(of)) - first[of]
+        offset = place - moves[of] + np.where(late, number - edits - 1, number)[of] * segment
+        window = np.flatnonzero(place <= 2 * moves[of])
+        salt = mix((of[window] * 65536 + edits).astype(np.uint64))
         chosen = np.flatnonzero((own == edits) | (shorter == edits))
-        step = max(1, 1_000_000 // len(number))
+        step = max(1, 1_000_000 // len(of))
         for lo in range(0, len(chosen), step):
             line = chosen[lo:lo + step]
-            at = start[line, None] + offset + length[line, None] * from_end
-            yield np.repeat(line, len(number)), mix(stretch(at, at + size) + salt).ravel()
+            at = start[line, None] + offset + length[line, None] * late[of]
+            lowest = _least(stretch(at, at + size), width)[:, window]
+            new = np.tile(place[window] == 0, (len(line), 1))
+            new[:, 1:] |= lowest[:, 1:] != lowest[:, :-1]
+            yield np.repeat(line, new.sum(1)), mix((lowest + salt)[new])
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +166,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _look_ups(edits: int, min_length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Substrings to look up for every line of some length; equal lines nearby count once."""
+        """What to look every line of some length up by; equal lines nearby count once."""
         for batch in batches:
             for part in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
                 codes, start, end, _ = _lines(part)
@@ -144,7 +174,9 @@ def _look_ups(edits: int, min_length: int):
                 long = end - start >= min_length
                 start, end = start[long], end[long]
                 key, first = np.unique(stretch(start, end), return_index=True)
-                for line, bands in _bands(stretch, start[first], (end - start)[first], edits, min_length):
+                found = [*_bands(stretch, start[first], (end - start)[first], edits, min_length)]
+                if found:
+                    line, bands = map(np.concatenate, zip(*found))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bands.view(np.int64)), pa.array(key[line].view(np.int64))], ["band", "key"])
 
@@ -155,20 +187,21 @@ def _link(least: int):
     def link(table: pa.Table) -> list[tuple[int, int]]:
         lines = table["content"].to_pylist()
         length = np.array([len(t) for t in lines])
-        # Each edit changes the number of at most two characters by one.
+        # An edit removes one character at most, and adds one at most.
         bags = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 63, minlength=64)
                          for t in lines]).astype(np.int32)
+        # Lines that meet in several cells are compared in the first of them.
+        cell = table["cell"][0].as_py()
+        before = [{c for c in cells if c < cell} for cells in table["cells"].to_pylist()]
 
         def compare(x: int, others: np.ndarray) -> np.ndarray:
             edits = allowed_edits(np.minimum(length[x], length[others]), least)
             near = np.abs(length[others] - length[x]) <= edits
             others, edits = others[near], edits[near]
-            near = np.abs(bags[others] - bags[x]).sum(1) <= 2 * edits
-            if not near.any():
-                return others[:0]
-            places = places_of(lines[x])
+            more = bags[others] - bags[x]
+            near = np.maximum(np.maximum(more, 0).sum(1), np.maximum(-more, 0).sum(1)) <= edits
             return np.array([y for y, most in zip(others[near].tolist(), edits[near].tolist())
-                             if within(places, len(lines[x]), lines[y], most)], np.int64)
+                             if before[x].isdisjoint(before[y]) and within(lines[x], lines[y], most)], np.int64)
 
         return join_up(len(lines), compare)
 
@@ -208,6 +241,7 @@ def find_duplicate_lines(docs: DataFrame, edits: int = 1, min_length: int = 20,
     content = (docs.join(bounded(wanted.select("row").distinct().checkpoint()), "row", "left_semi")
                .select("row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
                .join(wanted, ["row", "line"]).select("key", "content").dropDuplicates(["key"]))
+    content = content.join(cells.groupBy("key").agg(F.collect_set("cell").alias("cells")), "key")
     joined = bounded(connected_components(link_cells(cells.join(content, "key"), _link(edits))))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
     lines = lines.join(joined, F.col("key") == F.col("node"), "left").select(

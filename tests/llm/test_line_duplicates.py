@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm.line_duplicates import (_bands, _hashes, allowed_edits, find_duplicate_lines, places_of,
-                                         within, without_lines)
+from cabflow.llm.line_duplicates import (_bands, _hashes, allowed_edits, find_duplicate_lines, within,
+                                         without_lines)
 from tests.llm.test_near_duplicates import components
 from tests.llm.texts import ODD_TEXTS, documents
 
@@ -33,7 +33,7 @@ def test_banded_distance_equals_the_full_table():
         a = "".join(rng.choice("ab") for _ in range(rng.randrange(12)))
         b = edited(rng, a, rng.randrange(4)) if a and rng.random() < 0.7 else "ba" * rng.randrange(5)
         for edits in range(5):
-            assert within(places_of(a), len(a), b, edits) == (distance(a, b) <= edits), (a, b, edits)
+            assert within(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
 @pytest.mark.parametrize("edits", [1, 2, 3])
@@ -82,7 +82,7 @@ def test_lines_within_the_allowed_edits_share_a_look_up():
         a = "".join(rng.choice("abcdefgh é") for _ in range(rng.choice((20, 38, 41, 60, 99, 103, 145, 330, 5000))))
         b = edited(rng, a, int(allowed_edits(np.array([len(a)]), 1)[0]))
         shorter = min(len(a), len(b))
-        if shorter < 20 or not within(places_of(a), len(a), b, int(allowed_edits(np.array([shorter]), 1)[0])):
+        if shorter < 20 or not within(a, b, int(allowed_edits(np.array([shorter]), 1)[0])):
             continue
         codes = np.array([*map(ord, a + "\n" + b + "\n")], np.uint32)
         line, bands = map(np.concatenate, zip(*_bands(
