@@ -145,20 +145,17 @@ def _as_tuples(node):
             _as_tuples(node.leftChild()), _as_tuples(node.rightChild()))
 
 
-def train(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.95, trees: int = 10,
-          text: str = "text") -> SpanModel:
+def train(docs: DataFrame, precision: float = 0.95, trees: int = 10, text: str = "text") -> SpanModel:
     """Learn which proposed spans to add.
 
     Labels come from what the features don't see: a span is personal if it
-    overlaps a checked one or follows the word for a credential.  About
-    ``sample_docs`` texts are used, chosen by a hash; a quarter of them sets
-    each generator's threshold, the lowest with the wanted precision.
-    A generator that can't reach it adds nothing.
+    overlaps a checked one or follows the word for a credential.  All texts
+    are used; a quarter of them, chosen by a hash, sets each generator's
+    threshold, the lowest with the wanted precision.  A generator that can't
+    reach it adds nothing.  Spans that look alike are one row with a weight.
     """
     content = F.col(text)
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.where(content.isNotNull() & (F.pmod(F.xxhash64(content), F.lit(1 << 20)) < share * (1 << 20)))
-    proposed = sample.select(
+    proposed = docs.where(content.isNotNull()).select(
         F.pmod(F.xxhash64(content, F.lit(1)), F.lit(4)).alias("part"), base_spans(content).alias("base"),
         F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), find(content, pattern).alias("spans"))
                             for kind, pattern in GENERATORS.items()))).alias("c")).select(
@@ -166,15 +163,16 @@ def train(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.95, t
     span = F.col("span")
     personal = _overlaps(F.col("base"), span) | F.regexp_like(span["before"], F.lit(CREDENTIAL))
     rows = proposed.select("part", "kind", personal.cast("double").alias("label"),
-                           *(f(span).cast("double").alias(n) for n, f in FEATURES.items())).checkpoint()
+                           *(f(span).cast("double").alias(n) for n, f in FEATURES.items()))
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("spans")).checkpoint()
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     learn = rows.where("part > 0")
     if learn.select("label").distinct().count() < 2:
         return SpanModel()
-    fitted = GBTClassifier(maxIter=trees, maxDepth=3, seed=1).fit(learn)
+    fitted = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, weightCol="spans").fit(learn)
     votes = (fitted.transform(rows.where("part = 0"))
-             .select("kind", "label", F.round(vector_to_array("rawPrediction")[1], 2).alias("score"))
-             .groupBy("kind", "score").agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect())
+             .select("kind", "label", "spans", F.round(vector_to_array("rawPrediction")[1], 2).alias("score"))
+             .groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("spans")), F.sum("spans")).orderBy(F.desc("score")).collect())
     thresholds = {}
     for kind in GENERATORS:
         right = count = 0

@@ -67,6 +67,19 @@ def test_trees_add_credentials_and_agree_with_the_library(spark):
             assert r.clean == text
 
 
+def test_every_text_is_learned_from(spark):
+    """Among very many empty texts, the others teach the same."""
+    def rounded(node):
+        return tuple(map(rounded, node)) if isinstance(node, tuple) else round(node, 6) if isinstance(node, float) else node
+
+    rng = random.Random(2)
+    docs = documents(spark, [sample(rng) for _ in range(400)]).select("doc_id", "text")
+    among_many = docs.union(spark.range(1000, 101_000).selectExpr("id", "''"))
+    alone, together = personal_data.train(docs), personal_data.train(among_many)
+    assert alone.thresholds and alone.thresholds == together.thresholds
+    assert rounded(tuple(alone.trees)) == rounded(tuple(together.trees))
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["no data", None, ""])
     found = personal_data.find_personal_data(docs, personal_data.train(docs))
