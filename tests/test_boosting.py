@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from cabflow.operators.boosting import HistogramGBTRegressor, _limits
@@ -45,6 +45,24 @@ def test_errors_are_those_of_the_saved_model(spark, rows):
     assert all(later < earlier for earlier, later in zip(errors, errors[1:]))
 
 
+def test_parameters_are_listed_without_wrapping_trees(rows, monkeypatch):
+    """Each of hundreds of trees would take longer to wrap than to use."""
+    wrapped = []
+    create = DecisionTreeRegressionModel.__init__
+    monkeypatch.setattr(DecisionTreeRegressionModel, "__init__", lambda tree, *a: wrapped.append(1) or create(tree, *a))
+    fitted = model.build_pipeline(FEATURES, PRESET, rounds=2).fit(rows).stages[-1]
+    assert fitted.params and not wrapped
+    assert len(fitted.trees) == len(wrapped) == 2
+
+
+def test_saved_models_predict_the_same(spark, rows):
+    fitted = model.build_pipeline(FEATURES, PRESET, rounds=3).fit(rows)
+    path = f"{checkpoint_dir(spark)}/saved-trees"
+    fitted.write().overwrite().save(path)
+    found = model.predict_with_saved(path, rows).select(*rows.columns, "prediction")
+    assert found.exceptAll(fitted.transform(rows).select(found.columns)).isEmpty()
+
+
 def test_a_frequent_value_takes_one_bin():
     values = np.concatenate([np.zeros(90_000), np.arange(1, 10_001)])
     rows, limits = _limits([(part, np.ones(len(part))) for part in np.array_split(values, 7)], 256)
