@@ -3,9 +3,30 @@ none depends on the session's overwrite mode."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Partitions of which a task keeps a file open; it sorts only the rows of further ones.
+OPEN_FILES = 64
+
+
+@contextmanager
+def _unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Write partitioned tables without sorting each task's rows by partition first.
+
+    The sort holds or spills all rows of a task, which grow with the input files.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
@@ -32,16 +53,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with _unsorted_partitions(df.sparkSession):
+        w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` replacing only the partitions present in it."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
+    with _unsorted_partitions(df.sparkSession):
+        (df.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_by)
+           .parquet(path))
 
 
 def replace_partition(df: DataFrame, path: str, name: str, value: object) -> DataFrame:
