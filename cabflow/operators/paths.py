@@ -13,9 +13,10 @@ Order is exact: paths are ranked by (total length, node-id sequence).
 Lengths are always summed along the path from the origin, and every
 shortest-path search breaks equal lengths by the lexicographically
 smaller node sequence, so Yen's candidate set yields the exact order.
-Spur searches use A* with the exact distance-to-destination of the full
-graph as heuristic (admissible and consistent once edges are removed),
-computed once per destination by a reverse Dijkstra.
+Spur searches use A* with the distance-to-destination of the full graph as
+heuristic (admissible and consistent once edges are removed).  A reverse
+Dijkstra from each destination finds it as far out as the origins lie; nodes
+beyond count as lying on the edge of that area.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import math
 from collections import defaultdict
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.schemas import ROUTE_SCHEMA
@@ -33,6 +34,8 @@ from cabflow.schemas import ROUTE_SCHEMA
 DEFAULT_PAIRS_PER_TASK = 64
 # Where every core has work, tasks are larger, so that fewer copies of the graph are made.
 MOST_PAIRS_PER_TASK = 2048
+# Searches take long and their rows are few, so tasks are made for each core, not by size.
+TASKS_PER_CORE = 8
 
 
 def _reverse_distances(radj: dict, target: int) -> dict:
@@ -51,14 +54,39 @@ def _reverse_distances(radj: dict, target: int) -> dict:
     return dist
 
 
+class _DistancesTo:
+    """Shortest distances to a node, found outwards only as far as they are needed.
+
+    ``known`` has the exact ones; every other node is at least ``beyond`` away.
+    """
+
+    def __init__(self, radj: dict, target: int):
+        self.known: dict = {}
+        self.beyond = 0.0
+        self._radj, self._heap = radj, [(0.0, target)]
+
+    def reach(self, node: int) -> None:
+        """Go on until the distance of ``node`` is known, or all distances are."""
+        known, heap, radj = self.known, self._heap, self._radj
+        push, pop = heapq.heappush, heapq.heappop
+        while heap and node not in known:
+            d, x = pop(heap)
+            if x not in known:
+                known[x] = d
+                for y, w in radj.get(x, ()):
+                    if y not in known:
+                        push(heap, (d + w, y))
+        self.beyond = heap[0][0] if heap else math.inf
+
+
 def _best_path(adj: dict, h: dict, start_path: tuple, start_cost: float, target: int,
-               banned_nodes: set, banned_edges: set):
+               banned_nodes: set, banned_edges: set, beyond: float = math.inf):
     """(cost, path) minimising (cost, path) among paths extending ``start_path``
     to ``target`` that avoid banned nodes and edges; None if there is none."""
-    start = start_path[-1]
-    if start not in h:
+    ahead = h.get(start_path[-1], beyond)
+    if ahead == math.inf:
         return None
-    heap = [(start_cost + h[start], start_cost, start_path)]
+    heap = [(start_cost + ahead, start_cost, start_path)]
     settled = set()
     while heap:
         _, g, path = heapq.heappop(heap)
@@ -69,17 +97,20 @@ def _best_path(adj: dict, h: dict, start_path: tuple, start_cost: float, target:
         if x == target:
             return g, path
         for y, w in adj.get(x, ()):
-            if y in settled or y in banned_nodes or (x, y) in banned_edges or y not in h:
+            ahead = h.get(y, beyond)
+            if ahead == math.inf or y in settled or y in banned_nodes or (x, y) in banned_edges:
                 continue
             ng = g + w
-            heapq.heappush(heap, (ng + h[y], ng, path + (y,)))
+            heapq.heappush(heap, (ng + ahead, ng, path + (y,)))
     return None
 
 
 def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k: int,
-                   rounding: float = 1e-11):
+                   rounding: float = 1e-11, beyond: float = math.inf):
     """Up to k loopless (cost, path) in ascending (cost, path) order.
 
+    ``h`` has distances to the target; nodes that it lacks are at least ``beyond`` away.
+
     Sums of fractions depend on the order of adding, so all paths within
     ``rounding`` (a share of the length) of the k-th are found before the
     first k are taken by length and nodes.  Whole lengths add up exactly and
@@ -94,7 +125,7 @@ def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k
     """
     if origin == target:
         return [(0.0, (origin,))]
-    first = _best_path(adj, h, (origin,), 0.0, target, set(), set())
+    first = _best_path(adj, h, (origin,), 0.0, target, set(), set(), beyond)
     if first is None:
         return []
     found = [first]
@@ -113,8 +144,8 @@ def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k
             banned_edges = {(p[i], p[i + 1]) for _, p in found
                             if len(p) > i + 1 and p[: i + 1] == root}
             banned_nodes = set(root[:-1])
-            bound = min((w + h[y] for y, w in adj.get(last[i], ())
-                         if y in h and y not in banned_nodes and (last[i], y) not in banned_edges),
+            bound = min((w + h.get(y, beyond) for y, w in adj.get(last[i], ())
+                         if y not in banned_nodes and (last[i], y) not in banned_edges),
                         default=math.inf)
             if bound < math.inf:
                 spurs.append((root_cost + bound, i, root, root_cost, banned_nodes, banned_edges))
@@ -123,7 +154,7 @@ def yen_k_shortest(adj: dict, weight: dict, h: dict, origin: int, target: int, k
             cheaper = sum(1 for c in candidates if c[0] * (1 + rounding) < bound)
             if bound > limit or 0 < needed <= cheaper:
                 break
-            res = _best_path(adj, h, root, rc, target, banned_nodes, banned_edges)
+            res = _best_path(adj, h, root, rc, target, banned_nodes, banned_edges, beyond)
             if res is not None and res[1] not in seen:
                 seen.add(res[1])
                 heapq.heappush(candidates, res)
@@ -149,7 +180,7 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
     for nbrs in adj.values():
         nbrs.sort()
     rounding = 0.0 if all(float(w).is_integer() for w in weight.values()) else 1e-11
-    known, h = None, {}  # distances to one destination at a time
+    known, distances = None, None  # distances to one destination at a time
     out = defaultdict(list)
     pairs = pairs.sort_values("destination")
     for region, pair_id, origin, target in zip(pairs["region"].tolist(), pairs["pair_id"].tolist(),
@@ -161,9 +192,10 @@ def _search_group(pairs: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFr
         if origin != target and (origin not in adj or target not in radj):
             continue
         if target != known:
-            known, h = target, _reverse_distances(radj, target)
+            known, distances = target, _DistancesTo(radj, target)
+        distances.reach(origin)
         for rank, (cost, path) in enumerate(
-                yen_k_shortest(adj, weight, h, origin, target, k, rounding),
+                yen_k_shortest(adj, weight, distances.known, origin, target, k, rounding, distances.beyond),
                 start=1):
             out["region"].append(region)
             out["pair_id"].append(int(pair_id))
@@ -185,20 +217,24 @@ def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
     fewer than k rows when fewer paths exist, none when unreachable.
 
     Pairs with the same ends are searched once.  A region's pairs are spread
-    over buckets of about ``pairs_per_task``.  With four buckets for each core
-    they grow instead, up to ``MOST_PAIRS_PER_TASK``, since every bucket gets
-    a copy of its region's graph.
+    over buckets of about ``pairs_per_task``.  With ``TASKS_PER_CORE`` buckets
+    for each core they grow instead, up to ``MOST_PAIRS_PER_TASK``, since every
+    bucket gets a copy of its region's graph.  Pairs with the same destination
+    share a bucket, and with it the distances to that destination, unless they
+    are more than ``pairs_per_task``.
     """
     asked = pairs
     pairs = asked.groupBy("region", "origin", "destination").agg(F.min("pair_id").alias("pair_id"))
     same = asked.join(pairs.withColumnRenamed("pair_id", "searched"), ["region", "origin", "destination"])
-    enough = 4 * pairs.sparkSession.sparkContext.defaultParallelism
+    enough = TASKS_PER_CORE * pairs.sparkSession.sparkContext.defaultParallelism
     small, large = (F.ceil(F.count(F.lit(1)) / F.lit(size)) for size in
                     (pairs_per_task, max(pairs_per_task, MOST_PAIRS_PER_TASK)))
     counts = (pairs.groupBy(F.col("region").alias("_r"))
                    .agg(F.least(small, F.greatest(large, F.lit(enough))).cast("int").alias("_nb")))
-    bucketed_pairs = (pairs.join(counts, F.col("region") == F.col("_r"))
-                      .withColumn("bucket", F.pmod(F.xxhash64("pair_id"), F.col("_nb")).cast("int"))
+    alike = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("region", "destination")) / F.lit(pairs_per_task))
+    bucketed_pairs = (pairs.withColumn("_part", F.pmod(F.xxhash64("origin"), alike))
+                      .join(counts, F.col("region") == F.col("_r"))
+                      .withColumn("bucket", F.pmod(F.xxhash64("destination", "_part"), F.col("_nb")).cast("int"))
                       .select(*[F.col(c).alias(c) for c in
                                 ("region", "bucket", "pair_id", "origin", "destination")]))
     bucket_ids = counts.select("_r", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bucket"))
@@ -209,8 +245,9 @@ def k_shortest_paths(pairs: DataFrame, weights: DataFrame, k: int = 3,
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _search_group(left, right, k)
 
-    routes = (bucketed_pairs.groupBy("region", "bucket")
-              .cogroup(bucketed_edges.groupBy("region", "bucket"))
+    tasks = max(enough, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    routes = (bucketed_pairs.repartition(tasks, "region", "bucket").groupBy("region", "bucket")
+              .cogroup(bucketed_edges.repartition(tasks, "region", "bucket").groupBy("region", "bucket"))
               .applyInPandas(search, schema=ROUTE_SCHEMA).withColumnRenamed("pair_id", "searched"))
     return routes.join(same.select("region", "searched", "pair_id"), ["region", "searched"]).select(
         *ROUTE_SCHEMA.fieldNames())

@@ -7,7 +7,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cabflow.operators.paths import _reverse_distances, k_shortest_paths, yen_k_shortest
+from cabflow.operators.paths import _DistancesTo, _reverse_distances, k_shortest_paths, yen_k_shortest
 
 # Small graph with cycles, a parallel edge and a tie (u, v, length).
 SMALL_GRAPH = [(1, 2, 100), (2, 1, 100), (1, 3, 150), (2, 3, 40), (3, 2, 40), (2, 4, 200),
@@ -104,3 +104,30 @@ def test_many_pairs_of_one_region_are_spread_and_repeats_searched_once(spark):
                                   "region string, pair_id long, origin long, destination long")
     rows = k_shortest_paths(pairs, weights, 3).collect()
     assert len(rows) == 1500 and {r.pair_id for r in rows} == set(range(500))
+
+
+def test_distances_are_found_no_further_than_the_origin():
+    line = {x: [(x + 1, 1.0)] for x in range(1000)}
+    distances = _DistancesTo(line, 0)
+    distances.reach(5)
+    assert distances.known == {x: float(x) for x in range(6)} and distances.beyond == 6
+    distances.reach(-1)
+    assert len(distances.known) == 1001 and distances.beyond == float("inf")
+
+
+def test_nodes_beyond_the_known_distances_are_searched():
+    """The second and third path may leave the area in which distances are known."""
+    rng = random.Random(3)
+    for _ in range(1500):
+        edges = [(rng.randrange(8), rng.randrange(8), rng.choice([1, 2, 3, 9])) for _ in range(22)]
+        edges = [e for e in edges if e[0] != e[1]]
+        weight = {}
+        for u, v, x in edges:
+            weight[u, v] = min(float(x), weight.get((u, v), float("inf")))
+        ahead, behind = defaultdict(list), defaultdict(list)
+        for (u, v), x in weight.items():
+            ahead[u].append((v, x))
+            behind[v].append((u, x))
+        distances = _DistancesTo(behind, 6)
+        distances.reach(0)
+        assert yen_k_shortest(ahead, weight, distances.known, 0, 6, 3, beyond=distances.beyond) == brute_force(edges, 0, 6, 3)
