@@ -9,11 +9,13 @@ substring of each, and what meets is verified by its edit distance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.buckets import bounded, cells_of, join_up, link_cells
@@ -21,6 +23,10 @@ from cabflow.llm.components import connected_components
 from cabflow.llm.words import BLOCK_BYTES, by_bytes, mix, power_tables
 
 CELL_CHARACTERS = 4_000_000
+# Characters of long lines whose look-ups meet in one group.
+PART_CHARACTERS = 1 << 22
+# Marks for the keys of wanted lines; with very many keys more lines pass that are not wanted.
+MOST_MARKS = 1 << 26
 
 
 def allowed_edits(length: np.ndarray, least: int) -> np.ndarray:
@@ -164,21 +170,86 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(part)
 
 
-def _look_ups(edits: int, min_length: int):
+def _look_ups(edits: int, min_length: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What to look every line of some length up by; equal lines nearby count once."""
+        """What to look every line of some length up by; equal lines nearby count once.
+
+        A row holds all entries of a batch that belong to the same part: 32
+        bits to look up and the line's key.  Entries are by far the most that
+        is shuffled, and so they take little room.
+        """
         for batch in batches:
-            for part in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
-                codes, start, end, _ = _lines(part)
+            found = []
+            for texts in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
+                codes, start, end, _ = _lines(texts)
                 stretch = _hashes(codes)
                 long = end - start >= min_length
                 start, end = start[long], end[long]
                 key, first = np.unique(stretch(start, end), return_index=True)
-                found = [*_bands(stretch, start[first], (end - start)[first], edits, min_length)]
-                if found:
-                    line, bands = map(np.concatenate, zip(*found))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(bands.view(np.int64)), pa.array(key[line].view(np.int64))], ["band", "key"])
+                found += [(bands, key[line]) for line, bands in
+                          _bands(stretch, start[first], (end - start)[first], edits, min_length)]
+            if found:
+                bands, keys = map(np.concatenate, zip(*found))
+                part = ((bands >> np.uint64(32)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+                order = np.argsort(part, kind="stable")
+                bands, keys = bands[order].astype(np.uint32), keys[order]
+                number, at = np.unique(part[order], return_index=True)
+                cuts = [*zip(at.tolist(), [*at[1:].tolist(), len(part)])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number.astype(np.int32)), *(pa.array([values[lo:hi].tobytes() for lo, hi in cuts], pa.binary())
+                                                          for values in (bands, keys))], ["part", "bands", "keys"])
+
+    return run
+
+
+def _meetings(part: pa.Table) -> pa.Table:
+    """Entries of a part that different lines have in common."""
+    bands = np.frombuffer(b"".join(part["bands"].to_pylist()), np.uint32)
+    keys = np.frombuffer(b"".join(part["keys"].to_pylist()), np.int64)
+    order = np.argsort(bands)
+    same = np.diff(bands[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)]
+    order = order[np.lexsort((keys[order], bands[order]))]
+    bands, keys = bands[order], keys[order]
+    other = np.diff(keys) != 0
+    same = np.diff(bands) == 0
+    new = np.append(True, other | ~same)[:len(keys)]
+    bands, keys = bands[new], keys[new]
+    same = np.diff(bands) == 0
+    met = (np.append(same, False) | np.append(False, same))[:len(keys)]
+    band = bands[met].astype(np.int64) | part["part"][0].as_py() << 32
+    return pa.table({"band": band, "key": keys[met]})
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for all the keys, and for few others."""
+    size = min(MOST_MARKS, 1 << (16 * keys.count() + 8).bit_length())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(size, bool)
+        for batch in batches:
+            marked[batch.column("key").to_numpy() & size - 1] = True
+        yield pa.record_batch({"marks": [np.packbits(marked, bitorder="little").tobytes()]})
+
+    return keys.mapInArrow(run, "marks binary").rdd.map(
+        lambda r: np.frombuffer(r.marks, np.uint8)).treeAggregate(
+            np.zeros(size // 8, np.uint8), np.bitwise_or, np.bitwise_or)
+
+
+def _contents(marks: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Key and text of every line whose key is marked; equal lines nearby count once."""
+        bits = marks.value
+        for batch in batches:
+            for texts in by_bytes(batch.column("text"), BLOCK_BYTES // 2):
+                codes, start, end, _ = _lines(texts)
+                key = _hashes(codes)(start, end).view(np.int64)
+                place = key & 8 * len(bits) - 1
+                marked = np.flatnonzero((bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (end > start))
+                key, first = np.unique(key[marked], return_index=True)
+                content = [codes[lo:hi].tobytes().decode("utf-32-le")
+                           for lo, hi in zip(start[marked[first]].tolist(), end[marked[first]].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(content, pa.string())], ["key", "content"])
 
     return run
 
@@ -186,13 +257,15 @@ def _look_ups(edits: int, min_length: int):
 def _link(least: int):
     def link(table: pa.Table) -> list[tuple[int, int]]:
         lines = table["content"].to_pylist()
+        # Lines that meet in several cells are compared in the first of them.
+        before = [set(cells) for cells in table["before"].to_pylist()]
         length = np.array([len(t) for t in lines])
+        if len(lines) == 2:  # as in most cells
+            near = before[0].isdisjoint(before[1]) and within(*lines, int(allowed_edits(length.min(), least)))
+            return [(0, 1)] if near else []
         # An edit removes one character at most, and adds one at most.
         bags = np.stack([np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 63, minlength=64)
                          for t in lines]).astype(np.int32)
-        # Lines that meet in several cells are compared in the first of them.
-        cell = table["cell"][0].as_py()
-        before = [{c for c in cells if c < cell} for cells in table["cells"].to_pylist()]
 
         def compare(x: int, others: np.ndarray) -> np.ndarray:
             edits = allowed_edits(np.minimum(length[x], length[others]), least)
@@ -227,22 +300,22 @@ def find_duplicate_lines(docs: DataFrame, edits: int = 1, min_length: int = 20,
     kind = docs.schema["id"].dataType.simpleString()
     texts = docs.where(F.col("text").isNotNull())
     lines = texts.mapInArrow(_keys, f"id {kind}, row long, line int, key long, n long").checkpoint()
-    by_band = Window.partitionBy("band").orderBy("key")
-    met = (texts.select("text").mapInArrow(_look_ups(edits, min_length), "band long, key long")
-           .select("*", F.lag("key").over(by_band).alias("before"), F.lead("key").over(by_band).alias("after"))
-           .where("before <> key or after <> key")
-           .select("key", "band").checkpoint())
+    size = lines.where(F.col("n") >= min_length).agg(F.sum("n")).first()[0] or 0
+    look_ups = texts.select("text").mapInArrow(_look_ups(edits, min_length, math.ceil(size / PART_CHARACTERS) or 1),
+                                               "part int, bands binary, keys binary")
+    met = look_ups.groupBy("part").applyInArrow(_meetings, "band long, key long").checkpoint()
     wanted = (lines.join(bounded(met.select("key").distinct().checkpoint()), "key", "left_semi")
-              .groupBy("key").agg(F.min(F.struct("row", "line")).alias("at"), F.first("n").alias("n"))
-              .select("key", "n", "at.*").checkpoint())
-    cells = cells_of(met.groupBy("key").agg(F.collect_set("band").alias("bands")).join(wanted, "key"), CELL_CHARACTERS)
-    wanted = bounded(wanted.join(bounded(cells.select("key").distinct().checkpoint()), "key", "left_semi")
-                     .select("key", "row", "line").checkpoint())
-    content = (docs.join(bounded(wanted.select("row").distinct().checkpoint()), "row", "left_semi")
-               .select("row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-               .join(wanted, ["row", "line"]).select("key", "content").dropDuplicates(["key"]))
-    content = content.join(cells.groupBy("key").agg(F.collect_set("cell").alias("cells")), "key")
-    joined = bounded(connected_components(link_cells(cells.join(content, "key"), _link(edits))))
+              .groupBy("key").agg(F.first("n").alias("n")))
+    records = met.groupBy("key").agg(F.collect_set("band").alias("bands")).join(wanted, "key").checkpoint()
+    cells = cells_of(records, CELL_CHARACTERS)
+    compared = cells.groupBy("key").agg(F.collect_set("cell").alias("cells")).checkpoint()
+    # Marks keep most other lines out of the shuffle; the join is exact.
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(compared.select("key")))
+    content = (texts.select("text").mapInArrow(_contents(marks), "key long, content string")
+               .dropDuplicates(["key"]).join(compared, "key"))
+    to_compare = cells.join(content, "key").select(
+        "key", "cell", "content", F.filter("cells", lambda c: c < F.col("cell")).alias("before"))
+    joined = bounded(connected_components(link_cells(to_compare, _link(edits))))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
     lines = lines.join(joined, F.col("key") == F.col("node"), "left").select(
         "row", "line", F.coalesce("root", "key").alias("root"), place.alias("place"))

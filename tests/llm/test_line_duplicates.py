@@ -1,9 +1,12 @@
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.llm import line_duplicates
 from cabflow.llm.line_duplicates import (_bands, _hashes, allowed_edits, find_duplicate_lines, within,
                                          without_lines)
 from tests.llm.test_near_duplicates import components
@@ -107,3 +110,18 @@ def test_missing_ids_empty_table_and_removal(spark):
     clean = docs.join(found, "doc_id").select("doc_id", without_lines(F.col("text"), F.col("repeated_lines")))
     assert dict(map(tuple, clean.collect())) == {4: "x\ny", 2: line + "!"}
     assert find_duplicate_lines(docs.limit(0)).count() == 0
+
+
+def test_few_other_lines_are_shuffled(spark):
+    """Look-ups are packed by part, and lines that resemble no other line stay where they are."""
+    texts = ["\n".join(f"{mark * 3} entry {n * n} of a long list {n} {mark}" for n in range(300)) for mark in "abc"]
+    batch = pa.record_batch({"text": texts})
+    packed = [*line_duplicates._look_ups(1, 20, 4)(iter([batch]))]
+    assert sum(b.num_rows for b in packed) == 4
+    keys = np.concatenate([b["key"].to_numpy() for b in line_duplicates._keys(iter([pa.record_batch(
+        {"id": [0, 1, 2], "row": [0, 1, 2], "text": texts})]))])
+    marks = line_duplicates._marks(spark.createDataFrame([(int(k),) for k in keys[:5]], "key long"))
+    found = pa.Table.from_batches(line_duplicates._contents(SimpleNamespace(value=marks))(iter([batch])))
+    contents = dict(zip(found["key"].to_pylist(), found["content"].to_pylist()))
+    assert [contents[k] for k in keys[:5].tolist()] == texts[0].split("\n")[:5]
+    assert len(contents) < 90
