@@ -14,6 +14,15 @@ def round_half_even(x: Column, places: int) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale)
 
 
+def steady_mean(x: Column) -> Column:
+    """An aggregate: the mean of finite doubles, the same in whatever order they are added.
+
+    Multiples of 2**-20 add up without error, up to a sum of 2**33; what each value has beyond is added by itself.
+    """
+    high = F.rint(x * F.lit(2.0 ** 20)) / F.lit(2.0 ** 20)
+    return F.try_divide(F.sum(high) + F.sum(x - high), F.count(x))
+
+
 def null_if_sentinel(x: Column) -> Column:
     """NULL for 0, +inf, -inf and NaN; other values unchanged."""
     bad = F.isnan(x) | x.isin(0.0, float("inf"), float("-inf"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import sources
+from cabflow.functions.numeric import steady_mean
 from cabflow.operators.approx import approx_quantiles
 from cabflow.operators.ids import seeded_permutation
 from cabflow.plans import features as feat
@@ -32,9 +33,9 @@ def hourly_speed_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     full = feat.write_features_full(spark, data_dir)
     return full.groupBy("pu_location_id", "do_location_id").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("duration_h").alias("mean_duration_h"),
+        F.count(F.lit(1)).alias("trips"), steady_mean(F.col("duration_h")).alias("mean_duration_h"),
         F.stddev_samp("duration_h").alias("std_duration_h"),
-        F.avg("distance_mi").alias("mean_distance_mi"))
+        steady_mean(F.col("distance_mi")).alias("mean_distance_mi"))
 
 
 def weather_condition() -> F.Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.functions.geo import haversine_m, utm_projection
-from cabflow.functions.numeric import average_speed, round_half_even
+from cabflow.functions.numeric import average_speed, round_half_even, steady_mean
 from cabflow.functions.text import normalize_name
 from cabflow.functions.time import calendar_parts, round_to_hour
 from cabflow.operators.clean import drop_negative, sigma_filter
@@ -198,3 +198,11 @@ def test_lookup_files_keep_text_as_it_is(spark, tmp_path):
     found = load_lookup_files(spark, str(tmp_path / "zones.csv"), str(tmp_path / "aliases.csv"))
     assert sorted(map(tuple, found.collect())) == [
         (1, None, ' A "b", c\n;d ', None, "y; 1"), (2, "n/a", None, "é", None), (3, None, "x\\", "y", None)]
+
+
+def test_mean_does_not_depend_on_the_order_of_rows(spark):
+    values = [round(0.37 * n * n % 75, 2) for n in range(64)] + [1e6 / 3]
+    means = {spark.createDataFrame([(v,) for v in rows], "x double").coalesce(1).agg(steady_mean(F.col("x"))).first()[0]
+             for rows in (values, values[::-1], sorted(values), sorted(values, key=str))}
+    assert means == {math.fsum(values) / len(values)}
+    assert spark.range(0).select(F.lit(1.0).alias("x")).agg(steady_mean(F.col("x"))).first()[0] is None
