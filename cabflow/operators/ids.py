@@ -7,9 +7,14 @@ tiny tables, turned into offsets and joined back by broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task sorts.
+SORTED_ROWS = 1_000_000
+
 
 def _offsets(counts: DataFrame, key: str, count_col: str) -> DataFrame:
     """Exclusive running total of ``count_col`` in ``key`` order.
@@ -84,11 +89,14 @@ def seeded_permutation(df: DataFrame, key: str, seed: int,
     """Seeded random permutation: ``position`` is a permutation of 0..n-1.
 
     The order depends only on the seed and the unique ``key`` values, never
-    on how the input is partitioned.
+    on how the input is partitioned.  Large tables get more partitions than the
+    session's shuffles, so that what a task sorts does not grow with the table.
     """
     h = permutation_key(seed, key)
+    wanted = math.ceil(df.count() / SORTED_ROWS)
+    more = wanted > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return with_positions(df.withColumn("_perm", h), [F.col("_perm"), F.col(key)],
-                          position_col).drop("_perm")
+                          position_col, wanted if more else None).drop("_perm")
 
 
 def nth_smallest(df: DataFrame, column: str, n: int) -> int:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow import sources
+from cabflow.operators import ids
 from cabflow.operators.ids import nth_smallest, seeded_permutation, with_dense_ids
 from cabflow.operators.weather import check_responses, latest_hourly, decode_responses, merge_hourly
 from cabflow.plans import ingest, model, trip_rows
@@ -46,6 +47,15 @@ def test_permutation_ignores_partitioning_and_depends_on_seed(spark):
     assert a.exceptAll(c).count() > 4000
 
 
+def test_permutation_of_a_large_table_takes_more_partitions(spark, monkeypatch):
+    """What a task sorts is bounded, whatever number of partitions the session's shuffles have."""
+    monkeypatch.setattr(ids, "SORTED_ROWS", 100)
+    found = seeded_permutation(spark.range(0, 5000), "id", 11)
+    assert found.rdd.getNumPartitions() == 50
+    monkeypatch.undo()
+    assert found.exceptAll(seeded_permutation(spark.range(0, 5000), "id", 11)).isEmpty()
+
+
 def test_split_sizes(spark):
     df = spark.range(0, 1003).withColumnRenamed("id", "trip_id")
     split = model.split_rows(df)
